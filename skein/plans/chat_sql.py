@@ -164,3 +164,18 @@ HEAVY_HITTER_WORDS_SQL = CHAT_CTE + """
 , t AS (SELECT chat_splits, count(*) AS est_count FROM tok GROUP BY chat_splits)
 SELECT * FROM t WHERE est_count >= 0.01 * (SELECT sum(est_count) FROM t)
 """
+
+CHAT_TOKEN_HISTORY_SQL = CHAT_CTE + "SELECT id, chat_splits FROM tok"
+
+CHAT_RAW_LANDING_SQL = "SELECT DISTINCT kafka_partition, kafka_offset, msg_key, value, produced_at FROM chat_messages"
+
+STREAM_STOP_WORD_FILTER_SQL = CHAT_CTE + """
+SELECT kafka_partition, kafka_offset, pos, token_no, id, chat_splits FROM tok
+"""
+
+WINDOWED_WORD_COUNTS_SQL = CHAT_CTE + """
+, w AS (SELECT epoch_us(produced_at) - (epoch_us(produced_at) % 600000000) AS s, chat_splits FROM tok)
+SELECT make_timestamp(s) AS window_start, make_timestamp(s + 600000000) AS window_end, chat_splits,
+       count(*) AS cnt
+FROM w GROUP BY s, chat_splits
+"""

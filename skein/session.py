@@ -3,7 +3,9 @@
 Jobs that publish files or run streams need a folder every executor can
 reach. They take it from the session's checkpoint directory
 (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), which a
-cluster points at shared storage; the library never invents a local one.
+cluster points at shared storage, falling back to the session's warehouse
+directory where catalog tables live; the library never invents a
+machine-local folder.
 """
 
 from __future__ import annotations
@@ -14,14 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint directory."""
+    """The shared folder named by the session's checkpoint directory (else its warehouse)."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "This job writes outputs: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder shared by all executors."
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
