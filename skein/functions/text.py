@@ -139,3 +139,15 @@ def utc_window_start(ts: Column | str, seconds: int) -> Column:
     micros = F.unix_micros(_col(ts))
     width = F.lit(seconds * 1_000_000)
     return F.timestamp_micros(micros - F.pmod(micros, width))
+
+
+def register_scrub_function(spark, name: str = "remspecialcharudf") -> None:
+    """Make the network-name scrub callable from SQL as ``name(text)``.
+
+    It is a SQL function over ``regexp_replace``, so SQL callers get the same
+    native expression as DataFrame callers, not an opaque Python UDF.
+    """
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS STRING "
+        f"RETURN regexp_replace(s, '[\\\\x20-\\\\x3F\\\\[\\\\]_]', '')"
+    )

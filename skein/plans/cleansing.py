@@ -89,6 +89,11 @@ def stage_counts_of(lines: DataFrame, width: int = 10, keys: list[str] = KEY_FIE
     )
 
 
+def strip_frame_of(lines: DataFrame) -> DataFrame:
+    """Data lines of each file: ``source_file, line_no, line``."""
+    return strip_frame(lines)
+
+
 # ---------------------------------------------------------------- queries
 
 

@@ -96,6 +96,13 @@ def typed_of(lines: DataFrame) -> DataFrame:
     return ok.select("source_file", "line_no", *typed)
 
 
+def read_plan_files_typed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed rows straight from plan CSV files (any number of files, one scan)."""
+    from skein.sources.text_files import read_lines
+
+    return typed_of(read_lines(spark, paths))
+
+
 def read_plans_typed(spark: SparkSession, root: str) -> DataFrame:
     """Typed plan rows; lines that do not parse are dropped silently."""
     return typed_of(_plan_lines(spark, root))
