@@ -4,14 +4,17 @@ Input rows are ``(file, line number, line)``. Per file, the header is the
 text of line 0; every line equal to it goes. Of the rest, the line with the
 largest number is the footer and goes whatever it holds. Then blank lines go.
 
-Nothing here groups a whole file into one task: the header and the footer
-position are per-file aggregates (one row per file, partially aggregated
-map-side), joined back with a size-checked broadcast, so a file holding a
-third of all lines is handled by every task that reads a piece of it.
+Nothing here groups a whole file into one task: the header, the last line
+and its number come from one per-file aggregate (one row per file,
+partially aggregated map-side), joined back with a size-checked broadcast,
+so a file holding a third of all lines is handled by every task that reads
+a piece of it. Only files whose last line repeats the header need a second,
+restricted pass for the largest non-header line number.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,16 +51,34 @@ def mark_frame(
         F.col(line_col).alias("raw"),
         strip_trailing_cr(line_col).alias("line"),
     )
-    headers = base.where(F.col("line_no") == 0).groupBy("source_file").agg(F.min("line").alias("header"))
-    with_header = lookup_join(base, headers, "source_file", "left").withColumn(
-        "is_header", F.coalesce(F.col("line") == F.col("header"), F.lit(False))
+    stats = base.groupBy("source_file").agg(
+        F.min(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
+        F.max("line_no").alias("last_no"),
+        F.max_by("line", "line_no").alias("last_line"),
     )
-    footers = (
-        with_header.where(~F.col("is_header"))
-        .groupBy("source_file")
-        .agg(F.max("line_no").alias("footer_no"))
+    stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    # The footer is the last line unless that line repeats the header; only
+    # such files need the largest line number among non-header lines.
+    stuck = stats.where(F.col("last_line") == F.col("header")).select("source_file", "header")
+    if stuck.isEmpty():
+        footers = stats.select("source_file", "header", F.col("last_no").alias("footer_no"))
+    else:
+        behind = (
+            lookup_join(base, stuck, "source_file", "inner")
+            .where(F.col("line") != F.col("header"))
+            .groupBy("source_file")
+            .agg(F.max("line_no").alias("__inner_no"))
+        )
+        footers = stats.join(behind, "source_file", "left").select(
+            "source_file",
+            "header",
+            F.when(F.col("last_line") == F.col("header"), F.col("__inner_no"))
+            .otherwise(F.col("last_no"))
+            .alias("footer_no"),
+        )
+    marked = lookup_join(base, footers, "source_file", "left").withColumn(
+        "is_header", F.coalesce(F.col("line") == F.col("header"), F.lit(False))
     )
-    marked = lookup_join(with_header, footers, "source_file", "left")
     is_footer = ~F.col("is_header") & F.coalesce(F.col("line_no") == F.col("footer_no"), F.lit(False))
     blank = ~F.col("is_header") & ~is_footer & is_blank("line")
     return marked.select(

@@ -78,7 +78,7 @@ def quarantine_bad_chat_messages(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("doc").isNull(), F.lit("invalid_json")).otherwise(F.lit("no_message")).alias("reason"),
         "value",
     )
-    msgs = messages_of_parsed(parsed.select(*RECORD_KEY, "produced_at", "elements"))
+    msgs = messages_of_parsed(parsed.select(*RECORD_KEY, "produced_at", "elements", "lone_object"))
     values = parsed.select(*RECORD_KEY, "value")
     bad_ids = (
         msgs.where(F.col("id").isNull())
@@ -372,3 +372,42 @@ def approx_daily_active_chats(spark: SparkSession, root: str, rsd: float = 0.01)
     return msgs.groupBy(utc_date("produced_at").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("id", rsd).alias("approx_chats")
     )
+
+
+def response_times(msgs: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """Per chat: customer messages, how many got a later agent message, and the wait in seconds.
+
+    The next agent message after each customer message is found inside
+    fixed time chunks (window per chat and chunk); customer messages left
+    unanswered in their chunk take the first agent message of the next
+    chunk that has one, found over one row per chunk. No chat is ordered in
+    a single task.
+    """
+    m = msgs.where(F.col("agentcustind").isin(CUSTOMER, AGENT)).select(
+        "id",
+        (F.col("agentcustind") == AGENT).alias("is_agent"),
+        F.unix_micros("produced_at").alias("t"),
+    ).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_seconds * 1_000_000)))
+    agent_t = F.when(F.col("is_agent"), F.col("t"))
+    later = Window.partitionBy("id", "chunk").orderBy("t").rangeBetween(1, Window.unboundedFollowing)
+    m = m.withColumn("reply_in_chunk", F.min(agent_t).over(later))
+    chunks = m.groupBy("id", "chunk").agg(F.min(agent_t).alias("first_agent"))
+    following = Window.partitionBy("id").orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
+    chunks = chunks.select("id", "chunk", F.min("first_agent").over(following).alias("reply_later"))
+    cust = lookup_join(m.where(~F.col("is_agent")), chunks, ["id", "chunk"], "left")
+    wait = (F.coalesce(F.col("reply_in_chunk"), F.col("reply_later")) - F.col("t")) / F.lit(1_000_000.0)
+    return (
+        cust.select("id", wait.alias("wait"))
+        .groupBy("id")
+        .agg(
+            F.count(F.lit(1)).alias("customer_messages"),
+            F.count("wait").alias("answered"),
+            F.avg("wait").alias("avg_response_seconds"),
+            F.max("wait").alias("max_response_seconds"),
+        )
+    )
+
+
+def chat_response_times(spark: SparkSession, root: str) -> DataFrame:
+    """How quickly agents answer: per chat, waits from a customer message to the next agent message."""
+    return response_times(messages(spark, root).where(F.col("id").isNotNull()))

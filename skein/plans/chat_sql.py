@@ -179,3 +179,15 @@ SELECT make_timestamp(s) AS window_start, make_timestamp(s + 600000000) AS windo
        count(*) AS cnt
 FROM w GROUP BY s, chat_splits
 """
+
+CHAT_RESPONSE_TIMES_SQL = CHAT_CTE + """
+, c AS (SELECT id, produced_at AS t FROM msg WHERE id IS NOT NULL AND agentcustind = 'c'),
+a AS (SELECT id, produced_at AS t FROM msg WHERE id IS NOT NULL AND agentcustind = 'a'),
+w AS (
+  SELECT c.id, (epoch_us((SELECT min(a.t) FROM a WHERE a.id = c.id AND a.t > c.t)) - epoch_us(c.t)) / 1000000.0 AS wait
+  FROM c
+)
+SELECT id, count(*) AS customer_messages, count(wait) AS answered, avg(wait) AS avg_response_seconds,
+       max(wait) AS max_response_seconds
+FROM w GROUP BY id
+"""

@@ -32,7 +32,14 @@ from skein.sinks.files import (
     write_parquet,
     write_single_parquet,
 )
-from skein.sources.csv_lines import CORRUPT, csv_fields, non_blank_lines, validate_typed
+from skein.sources.csv_lines import (
+    CORRUPT,
+    csv_fields,
+    non_blank_lines,
+    parsed_once,
+    spread_for_cpu,
+    validate_typed,
+)
 
 INT_FIELDS = ["IssuerId", "IssuerId2", "custnum"]
 DATE_FIELDS = ["BusinessDate"]
@@ -75,10 +82,8 @@ def _as_of(as_of: dt.datetime | None) -> dt.datetime:
 
 def parse_plan_lines(lines: DataFrame) -> DataFrame:
     """Non-blank plan lines (one trailing CR dropped) with string fields and the first failed check."""
-    parsed = non_blank_lines(lines, strip_cr=True).select(
-        "source_file", "line_no", "line", csv_fields("line", PLAN_FIELDS, flag_width=True).alias("p")
-    )
-    parsed = parsed.select("source_file", "line_no", "line", "p.*")
+    nb = spread_for_cpu(non_blank_lines(lines, strip_cr=True))
+    parsed = parsed_once(nb, csv_fields("line", PLAN_FIELDS, flag_width=True), "source_file", "line_no", "line")
     return parsed.withColumn("reason", validate_typed(parsed, INT_FIELDS, DATE_FIELDS))
 
 

@@ -30,8 +30,13 @@ AGENT = "a"
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset); redelivered copies are identical and dropped."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (partition, offset).
+
+    Redelivered copies are identical in every column, so a distinct over all
+    columns drops exactly them, as a hash aggregate partially applied
+    map-side (no sort), with the rows spread by their key.
+    """
+    return records.distinct()
 
 
 def _is_object(v: Column) -> Column:
@@ -45,11 +50,16 @@ def parsed_values(records: DataFrame) -> DataFrame:
     or NULL for valid JSON that is neither an object nor an array.
     """
     doc = F.try_parse_json("value")
-    with_doc = records.withColumn("doc", doc)
-    elements = F.when(_is_object(F.col("doc")), F.array(F.col("doc"))).otherwise(
-        F.try_variant_get(F.col("doc"), "$", "array<variant>")
+    # A valid JSON document is an object or an array exactly when its first
+    # non-whitespace character is '{' or '['.
+    first = F.regexp_extract("value", r"\A[ \t\r\n]*([\[{])", 1)
+    with_doc = records.withColumn("doc", doc).withColumn("__first", first)
+    elements = (
+        F.when(F.col("doc").isNull(), F.lit(None))
+        .when(F.col("__first") == "{", F.array(F.col("doc")))
+        .when(F.col("__first") == "[", F.try_variant_get(F.col("doc"), "$", "array<variant>"))
     )
-    return with_doc.withColumn("elements", elements)
+    return with_doc.withColumn("elements", elements).withColumn("lone_object", F.col("__first") == "{").drop("__first")
 
 
 def _int_id(e: Column) -> Column:
@@ -65,8 +75,8 @@ def _int_id(e: Column) -> Column:
 def messages_of_parsed(parsed: DataFrame) -> DataFrame:
     """One row per object element of each parsed record."""
     exploded = parsed.select(
-        *RECORD_KEY, "produced_at", F.posexplode("elements").alias("pos", "e")
-    ).where(_is_object(F.col("e")))
+        *RECORD_KEY, "produced_at", "lone_object", F.posexplode_outer("elements").alias("pos", "e")
+    ).where(F.col("e").isNotNull() & (F.col("lone_object") | _is_object(F.col("e"))))
     return exploded.select(
         "kafka_partition",
         "kafka_offset",

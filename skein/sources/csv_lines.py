@@ -31,6 +31,26 @@ def csv_fields(line: Column | str, names: list[str], flag_width: bool = False) -
     return F.from_csv(F.col(line) if isinstance(line, str) else line, ddl, options)
 
 
+def parsed_once(df: DataFrame, parsed: Column, *keep: str) -> DataFrame:
+    """``keep`` columns plus the fields of the struct ``parsed``, parsing each row exactly once.
+
+    The struct is expanded by a generator, which filters are never pushed
+    below; without it the optimizer would inline the parser into every
+    predicate that reads one of its fields and parse the line once per field.
+    """
+    return df.select(*keep, F.inline(F.array(parsed)))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all cores when the scan yields fewer splits than cores.
+
+    Large inputs already arrive as many splits and pass through unchanged;
+    a small table stored as one row group would otherwise be parsed by one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def non_blank_lines(lines: DataFrame, strip_cr: bool = False) -> DataFrame:
     """``source_file, line_no, line`` for lines holding a character above U+0020."""
     line = strip_trailing_cr("line") if strip_cr else F.col("line")

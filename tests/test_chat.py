@@ -26,6 +26,7 @@ CASES = [
     (c.late_chat_records, q.LATE_CHAT_RECORDS_SQL),
     (c.topic_delivery_audit, q.TOPIC_DELIVERY_AUDIT_SQL),
     (c.approx_heavy_hitter_words, q.HEAVY_HITTER_WORDS_SQL),
+    (c.chat_response_times, q.CHAT_RESPONSE_TIMES_SQL),
 ]
 
 
@@ -44,6 +45,14 @@ def test_sessions_do_not_depend_on_chunk_width(spark, small):
     assert a == b == d
 
 
+def test_response_times_do_not_depend_on_chunk_width(spark, small):
+    msgs = c.messages(spark, small).where("id IS NOT NULL")
+    a = sorted(map(tuple, c.response_times(msgs, 3600).collect()))
+    b = sorted(map(tuple, c.response_times(msgs, 300).collect()))
+    assert [r[:3] for r in a] == [r[:3] for r in b]
+    assert all(x[3] is None and y[3] is None or abs(x[3] - y[3]) < 1e-6 for x, y in zip(a, b))
+
+
 def test_late_records_do_not_depend_on_block_size(spark, small):
     recs = spark.read.parquet(f"{small}/chat_messages.parquet")
     a = sorted(map(tuple, c.late_records(recs, 3600, 100_000).collect()))
