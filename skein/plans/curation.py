@@ -20,6 +20,7 @@ from skein.functions.text import classify_protocol, composite_key, parse_decimal
 from skein.functions.text import scrub_special_chars
 from skein.operators.frame import PLAN_FIELDS
 from skein.operators.joins import lookup_join
+from skein.operators.relational import cache_shared
 from skein.plans.members import customers_of, states_of
 from skein.session import run_dir, table
 from skein.sinks.files import (
@@ -364,7 +365,8 @@ def curate_and_report(
     """
     as_of = _as_of(as_of)
     typed = typed_of(plan_lines)
-    unscrubbed = curate(typed, as_of, scrub=False)
+    # Curated rows feed five outputs: keep them instead of parsing the files five times.
+    unscrubbed = cache_shared(curate(typed, as_of, scrub=False))
     curated = unscrubbed.withColumn("NetworkName", scrub_special_chars("NetworkName"))
 
     write_json(curated, f"{out_dir}/curated_json")
@@ -381,6 +383,7 @@ def curate_and_report(
         write_jdbc(kpi, jdbc_url, jdbc_table, jdbc_properties)
     else:
         kpi.write.mode("append").parquet(f"{out_dir}/kpi_export")
+    unscrubbed.unpersist()
     return kpi
 
 
