@@ -78,16 +78,11 @@ def quarantine_bad_chat_messages(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("doc").isNull(), F.lit("invalid_json")).otherwise(F.lit("no_message")).alias("reason"),
         "value",
     )
-    msgs = messages_of_parsed(parsed.select(*RECORD_KEY, "produced_at", "elements", "lone_object"))
-    values = parsed.select(*RECORD_KEY, "value")
-    bad_ids = (
-        msgs.where(F.col("id").isNull())
-        .join(values, RECORD_KEY)
-        .select(*RECORD_KEY, "pos", F.lit("bad_id").alias("reason"), "value")
-    )
+    msgs = messages_of_parsed(parsed, "value")
+    bad_ids = msgs.where(F.col("id").isNull()).select(*RECORD_KEY, "pos", F.lit("bad_id").alias("reason"), "value")
     quarantine = record_level.unionByName(bad_ids)
     out = run_dir(spark, "quarantine_bad_chat_messages")
-    write_parquet(msgs.where(F.col("id").isNotNull()), f"{out}/messages")
+    write_parquet(msgs.where(F.col("id").isNotNull()).drop("value"), f"{out}/messages")
     write_parquet(quarantine, f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 

@@ -20,6 +20,7 @@ from skein.functions.text import first_field, join_fields
 from skein.operators.frame import PLAN_FIELDS, bind_fields, has_keys, mark_frame, strip_frame, with_fields
 from skein.session import run_dir, table
 from skein.sinks.files import write_json, write_lines
+from skein.sources.text_files import read_lines
 
 # Business dates that get an output of their own.
 DEFAULT_DATES = ["2019-10-01", "2019-10-02"]
@@ -103,8 +104,10 @@ def strip_plan_file_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_plan_records(spark: SparkSession, root: str) -> DataFrame:
-    """Every kept plan record of every file, repeats included, with its origin."""
-    return merged_of(records_of(_lines(spark, root)))
+    """Every kept plan record of every file, repeats included, with its origin; also written as lines."""
+    merged = merged_of(records_of(_lines(spark, root)))
+    write_lines(merged, PLAN_FIELDS, run_dir(spark, "merged_plan_records"))
+    return merged
 
 
 def quarantine_plan_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -276,6 +279,17 @@ def cleanse_files(
     return distinct
 
 
+def cleanse_plan_file_paths(
+    spark: SparkSession,
+    paths: str | list[str],
+    out_dir: str,
+    width: int = 10,
+    dates: list[str] | None = None,
+) -> DataFrame:
+    """The cleansing job over plan CSV files at ``paths`` (all read in one scan)."""
+    return cleanse_files(read_lines(spark, paths), out_dir, width, dates)
+
+
 def cleanse_plan_files(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole cleansing job into a fresh folder and return the distinct records."""
     return cleanse_files(_lines(spark, root), run_dir(spark, "cleanse_plan_files"))

@@ -33,6 +33,7 @@ from skein.sinks.files import (
     write_parquet,
     write_single_parquet,
 )
+from skein.sources.text_files import read_lines
 from skein.sources.csv_lines import (
     CORRUPT,
     csv_fields,
@@ -104,8 +105,6 @@ def typed_of(lines: DataFrame) -> DataFrame:
 
 def read_plan_files_typed(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Typed rows straight from plan CSV files (any number of files, one scan)."""
-    from skein.sources.text_files import read_lines
-
     return typed_of(read_lines(spark, paths))
 
 
@@ -387,6 +386,20 @@ def curate_and_report(
     return kpi
 
 
+def curate_and_report_files(
+    spark: SparkSession,
+    plan_paths: str | list[str],
+    member_paths: str | list[str],
+    out_dir: str,
+    as_of: dt.datetime | None = None,
+    **publish: str,
+) -> DataFrame:
+    """The curation job over plan CSV files and member files at the given paths."""
+    return curate_and_report(
+        spark, read_lines(spark, plan_paths), read_lines(spark, member_paths), out_dir, as_of, **publish
+    )
+
+
 def run_curate_and_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole curation job into a fresh folder and return the KPI rows."""
     return curate_and_report(

@@ -72,12 +72,13 @@ def _int_id(e: Column) -> Column:
     )
 
 
-def messages_of_parsed(parsed: DataFrame) -> DataFrame:
-    """One row per object element of each parsed record."""
+def messages_of_parsed(parsed: DataFrame, *extra: str) -> DataFrame:
+    """One row per object element of each parsed record (plus the ``extra`` record columns)."""
     exploded = parsed.select(
-        *RECORD_KEY, "produced_at", "lone_object", F.posexplode_outer("elements").alias("pos", "e")
+        *RECORD_KEY, "produced_at", "lone_object", *extra, F.posexplode_outer("elements").alias("pos", "e")
     ).where(F.col("e").isNotNull() & (F.col("lone_object") | _is_object(F.col("e"))))
     return exploded.select(
+        *extra,
         "kafka_partition",
         "kafka_offset",
         F.col("pos").cast("int").alias("pos"),

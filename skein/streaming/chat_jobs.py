@@ -14,6 +14,7 @@ count state live on local disk with incremental checkpoints.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +73,12 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def await_queries(queries: list[StreamingQuery], run_seconds: float | None) -> None:
     """Wait until every query ends or the run limit passes, then stop the rest."""
+    deadline = None if run_seconds is None else time.monotonic() + run_seconds
     for q in queries:
-        q.awaitTermination(run_seconds) if run_seconds is not None else q.awaitTermination()
+        if deadline is None:
+            q.awaitTermination()
+        else:
+            q.awaitTermination(max(0.0, deadline - time.monotonic()))
     for q in queries:
         if q.isActive:
             q.stop()

@@ -160,3 +160,13 @@ def test_chat_batch_semantics(spark):
         (2, "bill"): 1,
     }
     assert parse_messages(records).count() == 5
+
+
+def test_cleanse_job_from_file_paths(spark, scratch):
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    for name, lines in {"insuranceinfo1.csv": PLAN_FILE, "insuranceinfo2.csv": [HEADER, PLAN_FILE[1], "footer count is 1"]}.items():
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    distinct = cleansing.cleanse_plan_file_paths(spark, folder, os.path.join(scratch, "out"))
+    assert distinct.count() == 3
