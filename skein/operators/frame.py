@@ -4,11 +4,11 @@ Input rows are ``(file, line number, line)``. Per file, the header is the
 text of line 0; every line equal to it goes. Of the rest, the line with the
 largest number is the footer and goes whatever it holds. Then blank lines go.
 
-Nothing here groups a whole file into one task: the header, the last line
-and its number come from one per-file aggregate (one row per file,
-partially aggregated map-side), joined back with a size-checked broadcast,
-so a file holding a third of all lines is handled by every task that reads
-a piece of it. Only files whose last line repeats the header need a second,
+Nothing here groups a whole file into one task: the last line number is a
+per-file hash aggregate (partially aggregated map-side), the header and last
+line are fetched for it, and the per-file row is joined back with a
+size-checked broadcast, so a file holding a third of all lines is handled
+by every task that reads a piece of it. Only files whose last line repeats the header need a second,
 restricted pass for the largest non-header line number.
 """
 
@@ -51,10 +51,17 @@ def mark_frame(
         F.col(line_col).alias("raw"),
         strip_trailing_cr(line_col).alias("line"),
     )
-    stats = base.groupBy("source_file").agg(
+    # Only numbers are aggregated over all lines (a hash aggregate); the two
+    # texts each file needs, its line 0 and its last line, are then fetched
+    # with a broadcast join and aggregated over at most two rows per file.
+    last = base.groupBy("source_file").agg(F.max("line_no").alias("last_no"))
+    ends = lookup_join(base, last, "source_file", "inner").where(
+        (F.col("line_no") == 0) | (F.col("line_no") == F.col("last_no"))
+    )
+    stats = ends.groupBy("source_file").agg(
         F.min(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
-        F.max("line_no").alias("last_no"),
-        F.max_by("line", "line_no").alias("last_line"),
+        F.max("last_no").alias("last_no"),
+        F.min(F.when(F.col("line_no") == F.col("last_no"), F.col("line"))).alias("last_line"),
     )
     stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
     # The footer is the last line unless that line repeats the header; only
