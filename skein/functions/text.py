@@ -141,7 +141,7 @@ def utc_window_start(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, width))
 
 
-def register_scrub_function(spark, name: str = "remspecialcharudf") -> None:
+def register_scrub_function(spark, name: str = "scrub_network_name") -> None:
     """Make the network-name scrub callable from SQL as ``name(text)``.
 
     It is a SQL function over ``regexp_replace``, so SQL callers get the same

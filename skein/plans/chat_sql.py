@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the chat queries return.
+"""Result SQL (DuckDB dialect) stating what the chat queries return.
 
 ``produced_at`` is a UTC instant; hours, days and windows are taken in UTC.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cleansing queries return.
+"""Result SQL (DuckDB dialect) stating what the cleansing queries return.
 
 Each constant reads the ``plan_lines`` view and states one query's result
 independently of the Spark plan; tests compare the two row for row.

@@ -348,7 +348,7 @@ def curate_and_report(
     as_of: dt.datetime | None = None,
     database: str = "skein_curation",
     jdbc_url: str | None = None,
-    jdbc_table: str = "insureaggregated",
+    jdbc_table: str = "age_kpi",
     jdbc_properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Whole curation job: typed load, curation, four publications, enrichment and the KPI export.

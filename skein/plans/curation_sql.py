@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the typed-read, curation and KPI queries return.
+"""Result SQL (DuckDB dialect) stating what the typed-read, curation and KPI queries return.
 
 The load stamp depends on the run, so queries returning ``sysdt``/``systs``
 take it from a ``{as_of}`` placeholder that tests fill with a fixed time.

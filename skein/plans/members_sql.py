@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the member-file queries return.
+"""Result SQL (DuckDB dialect) stating what the member-file queries return.
 
 CSV fields are taken with a tokenizer that splits at commas outside double
 quotes and strips the enclosing quotes, which is how the Spark CSV reader

@@ -1,0 +1 @@
+"""Structured Streaming jobs (chat word counts, raw landing, stop-word filter, windowed counts, file ingest)."""

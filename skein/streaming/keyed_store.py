@@ -17,32 +17,48 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skein.operators.joins import lookup_join
+
 VERSION = "_version"
 
 
+def _same_key(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(right[f"{prefix}{k}"])
+        cond = part if cond is None else cond & part
+    return cond
+
+
 def upsert_by_key(updates: DataFrame, table: str, keys: list[str], root: str, version: int) -> DataFrame:
     """Merge ``updates`` into the store ``table`` under ``root``, replacing equal keys.
 
-    Keys compare with NULL equal to NULL. Creates the table if absent.
-    Returns the store as published.
+    Keys compare with NULL equal to NULL. Creates the table if absent. The
+    updates of one upsert (one micro-batch) are the size-checked broadcast
+    side; the store is read in place and never shuffled. Returns the store
+    as published.
     """
     spark = updates.sparkSession
-    incoming = updates.withColumn(VERSION, F.lit(version).cast("bigint")).withColumn("__new", F.lit(1))
-    values = [c for c in updates.columns if c not in keys]
+    incoming = updates.withColumn(VERSION, F.lit(version).cast("bigint"))
+    columns = [*updates.columns, VERSION]
     if spark.catalog.tableExists(table):
-        current = spark.table(table).withColumn("__new", F.lit(0)).select(*incoming.columns)
-        both = current.unionByName(incoming)
-        newest = both.groupBy(*keys).agg(
-            F.max_by(F.struct(*values, VERSION), F.struct(VERSION, "__new")).alias("__row")
+        current = spark.table(table).select(*columns)
+        probe = incoming.select(*[F.col(k).alias(f"__u_{k}") for k in keys], F.col(VERSION).alias("__uv"))
+        matched = lookup_join(current, probe, _same_key(current, probe, keys, "__u_"), "left")
+        newer_kept = F.col(VERSION) > F.col("__uv")
+        kept = matched.where(F.col("__uv").isNull() | newer_kept).select(*columns)
+        stale = matched.where(F.col("__uv").isNotNull() & newer_kept).select(
+            *[F.col(k).alias(f"__s_{k}") for k in keys]
         )
-        merged = newest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in [*values, VERSION]])
+        fresh = lookup_join(incoming, stale, _same_key(incoming, stale, keys, "__s_"), "left_anti")
+        merged = kept.unionByName(fresh.select(*columns))
     else:
-        merged = incoming.drop("__new")
+        merged = incoming
     snapshot = f"{root.rstrip('/')}/snapshot-{version}-{uuid.uuid4().hex}"
-    merged.select(*updates.columns, VERSION).write.parquet(snapshot)
+    merged.select(*columns).write.parquet(snapshot)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{snapshot}'")
         spark.catalog.refreshTable(table)

@@ -1,4 +1,4 @@
-"""Chat queries against reference SQL, plus error bounds of the estimating queries."""
+"""Chat queries against result SQL, plus error bounds of the estimating queries."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_result_sql(spark, request, which, query, sql):
     root = request.getfixturevalue(which)
     assert_same(query(spark, root), root, sql)
 

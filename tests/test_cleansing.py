@@ -1,4 +1,4 @@
-"""Plan-file cleansing queries against their reference SQL, on generated and odd tables."""
+"""Plan-file cleansing queries against their result SQL, on generated and odd tables."""
 
 from __future__ import annotations
 
@@ -27,6 +27,6 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_result_sql(spark, request, which, query, sql):
     root = request.getfixturevalue(which)
     assert_same(query(spark, root), root, sql)

@@ -1,4 +1,4 @@
-"""Member routing, typed plan read, curation, enrichment and KPI queries against reference SQL."""
+"""Member routing, typed plan read, curation, enrichment and KPI queries against result SQL."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ AS_OF = dt.datetime(2024, 1, 1, 12, 30, tzinfo=dt.timezone.utc)
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, query, sql):
+def test_matches_result_sql(spark, request, which, query, sql):
     root = request.getfixturevalue(which)
     assert_same(query(spark, root), root, sql)
 

@@ -36,10 +36,10 @@ def lines_df(spark, files: dict[str, list[str]]):
 
 
 def test_plan_file_stages(spark):
-    lines = lines_df(spark, {"insuranceinfo1.csv": PLAN_FILE})
+    lines = lines_df(spark, {"planfeed_a.csv": PLAN_FILE})
     counts = cleansing.stage_counts_of(lines).first().asDict()
     assert counts == {
-        "source_file": "insuranceinfo1.csv",
+        "source_file": "planfeed_a.csv",
         "lines_read": 11,
         "after_header": 9,
         "after_footer": 8,
@@ -77,7 +77,7 @@ def test_frame_variants(spark):
 
 
 def test_cleanse_job_writes_and_reruns(spark, scratch):
-    lines = lines_df(spark, {"insuranceinfo1.csv": PLAN_FILE, "insuranceinfo2.csv": [HEADER, PLAN_FILE[1], "footer count is 1"]})
+    lines = lines_df(spark, {"planfeed_a.csv": PLAN_FILE, "planfeed_b.csv": [HEADER, PLAN_FILE[1], "footer count is 1"]})
     out = os.path.join(scratch, "cleanse")
     for _ in range(2):
         distinct = cleansing.cleanse_files(lines, out)
@@ -90,7 +90,7 @@ def test_cleanse_job_writes_and_reruns(spark, scratch):
             "2019-10-02",
         ]
         sources = {r["source"] for r in spark.read.json(f"{out}/rejects").select("source").distinct().collect()}
-        assert sources == {"insuranceinfo1"}
+        assert sources == {"planfeed_a"}
 
 
 def test_typed_read_and_reasons(spark):
@@ -165,7 +165,7 @@ def test_chat_batch_semantics(spark):
 def test_cleanse_job_from_file_paths(spark, scratch):
     folder = os.path.join(scratch, "landing")
     os.makedirs(folder)
-    for name, lines in {"insuranceinfo1.csv": PLAN_FILE, "insuranceinfo2.csv": [HEADER, PLAN_FILE[1], "footer count is 1"]}.items():
+    for name, lines in {"planfeed_a.csv": PLAN_FILE, "planfeed_b.csv": [HEADER, PLAN_FILE[1], "footer count is 1"]}.items():
         with open(os.path.join(folder, name), "w", newline="") as fh:
             fh.write("".join(line + "\n" for line in lines))
     distinct = cleansing.cleanse_plan_file_paths(spark, folder, os.path.join(scratch, "out"))
