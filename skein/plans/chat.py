@@ -208,19 +208,15 @@ def chat_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def sessionize(msgs: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
-    """Split each chat's messages into sessions separated by more than ``gap_seconds`` of silence.
+def session_pieces(msgs: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
+    """Sessions cut inside fixed time chunks: ``id, start, end`` (epoch microseconds), counts.
 
-    A hot chat is never ordered in one task: messages are first cut into
-    sessions inside fixed time chunks (window per chat and chunk), the
-    per-chunk sessions are aggregated, and only those few rows per chat are
-    stitched across chunk borders. A chat has at most (time span / gap +
-    chunks) such rows, however many messages it holds.
+    Each (chat, chunk) is ordered by a window of its own, so a hot chat is
+    spread over as many tasks as it has chunks.
     """
     gap = F.lit(gap_seconds * 1_000_000)
     m = msgs.select(
         "id",
-        "produced_at",
         (F.col("agentcustind") == CUSTOMER).alias("is_c"),
         F.unix_micros("produced_at").alias("t"),
     ).withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_seconds * 1_000_000)))
@@ -228,23 +224,36 @@ def sessionize(msgs: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 36
     prev = F.lag("t").over(in_chunk)
     starts = F.when(prev.isNull() | (F.col("t") - prev > gap), 1).otherwise(0)
     local = m.withColumn("local", F.sum(starts).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = local.groupBy("id", "chunk", "local").agg(
+    return local.groupBy("id", "chunk", "local").agg(
         F.min("t").alias("start"),
         F.max("t").alias("end"),
         F.count(F.lit(1)).alias("messages"),
         F.count_if("is_c").alias("customer_messages"),
-    )
-    per_chat = Window.partitionBy("id").orderBy("start", "chunk", "local")
+    ).select("id", "start", "end", "messages", "customer_messages")
+
+
+def stitch_sessions(pieces: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Merge time-ordered pieces of each chat whose gap is at most ``gap_seconds``.
+
+    A chat has at most (time span / gap + chunks) pieces, so ordering them
+    per chat stays small however many messages the chat holds.
+    """
+    gap = F.lit(gap_seconds * 1_000_000)
+    per_chat = Window.partitionBy("id").orderBy("start", "end")
     prev_end = F.max("end").over(per_chat.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(prev_end.isNull() | (F.col("start") - prev_end > gap), 1).otherwise(0)
     numbered = pieces.withColumn("session", F.sum(new).over(per_chat.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = numbered.groupBy("id", "session").agg(
+    return numbered.groupBy("id", "session").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
         F.sum("messages").cast("bigint").alias("messages"),
         F.sum("customer_messages").cast("bigint").alias("customer_messages"),
-    )
-    return sessions.select(
+    ).select("id", "start", "end", "messages", "customer_messages")
+
+
+def as_sessions(stitched: DataFrame) -> DataFrame:
+    """Stitched sessions with their bounds as timestamps."""
+    return stitched.select(
         "id",
         F.timestamp_micros("start").alias("session_start"),
         F.timestamp_micros("end").alias("session_end"),
@@ -253,6 +262,17 @@ def sessionize(msgs: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 36
     )
 
 
+def sessionize(msgs: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
+    """Split each chat's messages into sessions separated by more than ``gap_seconds`` of silence.
+
+    A hot chat is never ordered in one task: messages are first cut into
+    sessions inside fixed time chunks (window per chat and chunk), the
+    per-chunk sessions are aggregated, and only those few rows per chat are
+    stitched across chunk borders.
+    """
+    return as_sessions(stitch_sessions(session_pieces(msgs, gap_seconds, chunk_seconds), gap_seconds))
+
+
 def chat_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each chat, separated by more than thirty minutes of silence."""
     return sessionize(messages(spark, root).where(F.col("id").isNotNull()), gap_seconds)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skein.functions.text import utc_date
 from skein.operators.frame import PLAN_FIELDS
 from skein.plans.cleansing import merged_of, records_of, rejects_of
 from skein.sources.chat import (
@@ -32,7 +33,9 @@ from skein.sources.chat import (
     stop_list,
 )
 from skein.sources.text_files import number_lines
-from skein.streaming.keyed_store import upsert_by_key
+from skein.operators.joins import lookup_join
+from skein.plans.chat import as_sessions, session_pieces, stitch_sessions
+from skein.streaming.keyed_store import last_version, replace_groups, upsert_by_key
 
 HISTORY_DDL = "kafka_partition INT, kafka_offset BIGINT, pos INT, token_no INT, id INT, chat_splits STRING"
 
@@ -247,3 +250,85 @@ def run_plan_file_ingest(
 def read_merged_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The kept plan records of every ingested file."""
     return read_batches(spark, f"{out_dir}/merged").select("source_file", "line_no", *PLAN_FIELDS)
+
+
+def run_daily_active_chats(
+    records: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    store_table: str = "daily_active_chats_store",
+    rsd: float = 0.01,
+    trigger: Trigger | None = None,
+    run_seconds: float | None = None,
+) -> None:
+    """Messages and estimated active chats per UTC day, kept by a stream.
+
+    Each day's count and HyperLogLog sketch live in checkpointed state with
+    no watermark, so a late record updates its own day and the new absolute
+    values are upserted into ``store_table``.
+    """
+    trigger = trigger or Trigger(available_now=True)
+    msgs = messages_of_parsed(parsed_values(unique_records(records))).where(F.col("id").isNotNull())
+    daily = msgs.groupBy(utc_date("produced_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("id", rsd).alias("approx_chats")
+    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        upsert_by_key(batch, store_table, ["day"], out_dir, batch_id)
+        batch.unpersist()
+
+    query = trigger.apply(
+        daily.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+    ).start()
+    await_queries([query], run_seconds)
+
+
+def run_chat_sessions(
+    records: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    store_table: str = "chat_sessions_store",
+    gap_seconds: int = 1800,
+    trigger: Trigger | None = None,
+    run_seconds: float | None = None,
+) -> None:
+    """Chat sessions kept by a stream; a late record may merge two stored sessions.
+
+    Each micro-batch cuts its messages into session pieces, takes the stored
+    sessions of only the chats it touches, and stitches both again with the
+    same gap rule: stored sessions are already maximal, so the result equals
+    sessionizing all messages of those chats. The touched chats' sessions
+    are then replaced in ``store_table``. A batch whose version is already
+    in the store (a replay after a failure) is skipped, so no message counts
+    twice.
+    """
+    trigger = trigger or Trigger(available_now=True)
+    msgs = messages_of_parsed(parsed_values(unique_records(records))).where(F.col("id").isNotNull())
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        applied = last_version(spark, store_table)
+        if applied is not None and applied >= batch_id:
+            return
+        batch = batch.persist()
+        pieces = session_pieces(batch, gap_seconds)
+        if spark.catalog.tableExists(store_table):
+            touched = batch.select(F.col("id").alias("__t")).distinct()
+            stored = lookup_join(spark.table(store_table), touched, F.col("id") == F.col("__t"), "left_semi")
+            pieces = pieces.unionByName(
+                stored.select(
+                    "id",
+                    F.unix_micros("session_start").alias("start"),
+                    F.unix_micros("session_end").alias("end"),
+                    "messages",
+                    "customer_messages",
+                )
+            )
+        sessions = as_sessions(stitch_sessions(pieces, gap_seconds))
+        if not batch.isEmpty():
+            replace_groups(sessions, store_table, ["id"], out_dir, batch_id)
+        batch.unpersist()
+
+    query = trigger.apply(msgs.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)).start()
+    await_queries([query], run_seconds)

@@ -17,10 +17,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.joins import lookup_join
+from skein.operators.joins import fits_broadcast, lookup_join
 
 VERSION = "_version"
 
@@ -47,18 +48,29 @@ def upsert_by_key(updates: DataFrame, table: str, keys: list[str], root: str, ve
     if spark.catalog.tableExists(table):
         current = spark.table(table).select(*columns)
         probe = incoming.select(*[F.col(k).alias(f"__u_{k}") for k in keys], F.col(VERSION).alias("__uv"))
-        matched = lookup_join(current, probe, _same_key(current, probe, keys, "__u_"), "left")
+        probe = probe.persist(StorageLevel.MEMORY_AND_DISK)
+        small = fits_broadcast(probe)
+        matched = current.join(F.broadcast(probe) if small else probe, _same_key(current, probe, keys, "__u_"), "left")
         newer_kept = F.col(VERSION) > F.col("__uv")
         kept = matched.where(F.col("__uv").isNull() | newer_kept).select(*columns)
+        # Stored rows newer than their update (a replayed older batch) are a
+        # subset of the update keys, so they are at most as large as ``probe``.
         stale = matched.where(F.col("__uv").isNotNull() & newer_kept).select(
             *[F.col(k).alias(f"__s_{k}") for k in keys]
         )
-        fresh = lookup_join(incoming, stale, _same_key(incoming, stale, keys, "__s_"), "left_anti")
+        fresh = incoming.join(
+            F.broadcast(stale) if small else stale, _same_key(incoming, stale, keys, "__s_"), "left_anti"
+        )
         merged = kept.unionByName(fresh.select(*columns))
     else:
         merged = incoming
+    return _publish(spark, merged.select(*columns), table, root, version)
+
+
+def _publish(spark, merged: DataFrame, table: str, root: str, version: int) -> DataFrame:
+    """Write a complete snapshot folder, then point the table at it in one catalog update."""
     snapshot = f"{root.rstrip('/')}/snapshot-{version}-{uuid.uuid4().hex}"
-    merged.select(*columns).write.parquet(snapshot)
+    merged.write.parquet(snapshot)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{snapshot}'")
         spark.catalog.refreshTable(table)
@@ -70,3 +82,41 @@ def upsert_by_key(updates: DataFrame, table: str, keys: list[str], root: str, ve
 def read_store(table: DataFrame) -> DataFrame:
     """The store's rows without the version column."""
     return table.drop(VERSION)
+
+
+def current_store(spark, table: str) -> DataFrame:
+    """The store as last published, seen from any session.
+
+    Streaming batches publish from the query's own session; refreshing drops
+    this session's cached location of the table first.
+    """
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop(VERSION)
+
+
+def replace_groups(rows: DataFrame, table: str, group_keys: list[str], root: str, version: int) -> DataFrame:
+    """Replace every stored row of the groups present in ``rows`` by ``rows`` (creating the table if absent).
+
+    Used when one update can change a group's keys, such as sessions that
+    merge. The groups touched are the size-checked broadcast side; the store
+    is read in place. Published atomically like ``upsert_by_key``.
+    """
+    spark = rows.sparkSession
+    incoming = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+    columns = [*rows.columns, VERSION]
+    if spark.catalog.tableExists(table):
+        current = spark.table(table).select(*columns)
+        touched = incoming.select(*[F.col(k).alias(f"__g_{k}") for k in group_keys]).distinct()
+        kept = lookup_join(current, touched, _same_key(current, touched, group_keys, "__g_"), "left_anti")
+        merged = kept.unionByName(incoming.select(*columns))
+    else:
+        merged = incoming
+    return _publish(spark, merged.select(*columns), table, root, version)
+
+
+def last_version(spark, table: str) -> int | None:
+    """The newest version written to the store, or None when it does not exist yet."""
+    if not spark.catalog.tableExists(table):
+        return None
+    value = spark.table(table).agg(F.max(VERSION)).first()[0]
+    return None if value is None else int(value)

@@ -7,7 +7,7 @@ import os
 
 from skein.sources.chat import customer_tokens, word_counts
 from skein.streaming import chat_jobs as jobs
-from skein.streaming.keyed_store import read_store, upsert_by_key
+from skein.streaming.keyed_store import current_store, upsert_by_key
 from skein.streaming.sources import RECORD_SCHEMA, file_records
 
 T0 = dt.datetime(2021, 6, 1, tzinfo=dt.timezone.utc)
@@ -56,10 +56,11 @@ def test_chat_job_survives_restart_and_redelivery(spark, scratch):
             history_table=history,
             counts_table=counts,
         )
-    got = {(r["id"], r["chat_splits"]): r["cnt"] for r in read_store(spark.table(counts)).collect()}
+    got = {(r["id"], r["chat_splits"]): r["cnt"] for r in current_store(spark, counts).collect()}
     assert got == {(1, "bill"): 2, (1, "late"): 2, (1, "bill,"): 1, (2, "The"): 1, (2, ""): 1, (2, "bill"): 1}
     expected = {(r["id"], r["chat_splits"]): r["cnt"] for r in word_counts(customer_tokens(all_rows(spark), stops)).collect()}
     assert got == expected
+    spark.catalog.refreshTable(history)
     hist = sorted((r["id"], r["chat_splits"]) for r in spark.table(history).collect())
     assert len(hist) == sum(expected.values())
 
@@ -82,7 +83,7 @@ def test_windowed_counts_accept_late_records(spark, scratch):
         jobs.run_windowed_word_counts(
             file_records(spark, landing, files_per_trigger=1), stops, out, ckpt, store_table="windowed_test"
         )
-    got = {(r["window_start"], r["chat_splits"]): r["cnt"] for r in read_store(spark.table("windowed_test")).collect()}
+    got = {(r["window_start"], r["chat_splits"]): r["cnt"] for r in current_store(spark, "windowed_test").collect()}
     first = dt.datetime(2021, 6, 1, 0, 0)
     assert got[(first, "bill")] == 2
     assert got[(first, "is")] == 1
@@ -98,5 +99,40 @@ def test_keyed_store_keeps_newest_version(spark, scratch):
     upsert_by_key(v1, name, ["id", "chat_splits"], scratch, 1)
     upsert_by_key(v2, name, ["id", "chat_splits"], scratch, 2)
     upsert_by_key(v1, name, ["id", "chat_splits"], scratch, 1)
-    got = sorted(map(tuple, read_store(spark.table(name)).collect()), key=str)
+    got = sorted(map(tuple, current_store(spark, name).collect()), key=str)
     assert got == sorted([(1, "a", 5), (None, "b", 3), (2, "c", 1)], key=str)
+
+
+def test_daily_active_chats_stream_equals_batch(spark, scratch):
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "ckpt"))
+    for batch in BATCHES + [BATCHES[0]]:
+        land(spark, landing, batch)
+        jobs.run_daily_active_chats(file_records(spark, landing, files_per_trigger=1), out, ckpt, "daily_test")
+    got = {r["day"]: (r["messages"], r["approx_chats"]) for r in current_store(spark, "daily_test").collect()}
+    assert got == {dt.date(2021, 6, 1): (5, 2)}
+
+
+def test_stream_sessions_merge_on_late_record_and_skip_replays(spark, scratch):
+    from skein.plans.chat import sessionize
+    from skein.sources.chat import parse_messages
+
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "ckpt"))
+    # Made-up messages of chat 7: two sessions 50 minutes apart, then a late
+    # message in between that joins them into one.
+    waves = [
+        [(0, 0, "7", '{"id": 7, "chattext": "hi", "agentcustind": "c"}', 0),
+         (0, 1, "7", '{"id": 7, "chattext": "hello", "agentcustind": "a"}', 600)],
+        [(0, 2, "7", '{"id": 7, "chattext": "again", "agentcustind": "c"}', 3600),
+         (0, 1, "7", '{"id": 7, "chattext": "hello", "agentcustind": "a"}', 600)],
+        [(0, 3, "7", '{"id": 7, "chattext": "late", "agentcustind": "c"}', 2000)],
+    ]
+    seen = []
+    for wave in waves:
+        land(spark, landing, wave)
+        seen += wave
+        jobs.run_chat_sessions(file_records(spark, landing, files_per_trigger=1), out, ckpt, "sessions_test")
+        got = sorted(map(tuple, current_store(spark, "sessions_test").collect()))
+        data = [(p, o, k, v, T0 + dt.timedelta(seconds=s)) for p, o, k, v, s in seen]
+        msgs = parse_messages(spark.createDataFrame(data, RECORD_SCHEMA)).where("id IS NOT NULL")
+        assert got == sorted(map(tuple, sessionize(msgs).collect()))
+    assert len(got) == 1 and got[0][3] == 4 and got[0][4] == 3
