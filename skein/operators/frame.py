@@ -37,13 +37,18 @@ PLAN_FIELDS = [
 
 
 def mark_frame(
-    lines: DataFrame, file_col: str = "source_file", pos_col: str = "line_no", line_col: str = "line"
+    lines: DataFrame,
+    file_col: str = "source_file",
+    pos_col: str = "line_no",
+    line_col: str = "line",
+    held: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Annotate every line with its frame role.
 
     Output columns: ``source_file, line_no, raw, line`` (one trailing CR
     dropped), ``header`` (the file's line 0), ``is_header``, ``is_footer``,
     ``is_blank`` (blank and neither header nor footer) and ``is_data``.
+    Per-file lookups it persists are appended to ``held`` when given.
     """
     base = lines.select(
         F.col(file_col).alias("source_file"),
@@ -55,7 +60,7 @@ def mark_frame(
     # texts each file needs, its line 0 and its last line, are then fetched
     # with a broadcast join and aggregated over at most two rows per file.
     last = base.groupBy("source_file").agg(F.max("line_no").alias("last_no"))
-    ends = lookup_join(base, last, "source_file", "inner").where(
+    ends = lookup_join(base, last, "source_file", "inner", held=held).where(
         (F.col("line_no") == 0) | (F.col("line_no") == F.col("last_no"))
     )
     stats = ends.groupBy("source_file").agg(
@@ -64,6 +69,8 @@ def mark_frame(
         F.min(F.when(F.col("line_no") == F.col("last_no"), F.col("line"))).alias("last_line"),
     )
     stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+    if held is not None:
+        held.append(stats)
     # The footer is the last line unless that line repeats the header; only
     # such files need the largest line number among non-header lines.
     stuck = stats.where(F.col("last_line") == F.col("header")).select("source_file", "header")
@@ -71,7 +78,7 @@ def mark_frame(
         footers = stats.select("source_file", "header", F.col("last_no").alias("footer_no"))
     else:
         behind = (
-            lookup_join(base, stuck, "source_file", "inner")
+            lookup_join(base, stuck, "source_file", "inner", held=held)
             .where(F.col("line") != F.col("header"))
             .groupBy("source_file")
             .agg(F.max("line_no").alias("__inner_no"))
@@ -83,7 +90,7 @@ def mark_frame(
             .otherwise(F.col("last_no"))
             .alias("footer_no"),
         )
-    marked = lookup_join(base, footers, "source_file", "left").withColumn(
+    marked = lookup_join(base, footers, "source_file", "left", held=held).withColumn(
         "is_header", F.coalesce(F.col("line") == F.col("header"), F.lit(False))
     )
     is_footer = ~F.col("is_header") & F.coalesce(F.col("line_no") == F.col("footer_no"), F.lit(False))
@@ -101,9 +108,9 @@ def mark_frame(
     )
 
 
-def strip_frame(lines: DataFrame, **cols: str) -> DataFrame:
+def strip_frame(lines: DataFrame, held: list[DataFrame] | None = None, **cols: str) -> DataFrame:
     """The data lines of each file: ``source_file, line_no, line``."""
-    return mark_frame(lines, **cols).where("is_data").select("source_file", "line_no", "line")
+    return mark_frame(lines, held=held, **cols).where("is_data").select("source_file", "line_no", "line")
 
 
 def with_fields(framed: DataFrame, width: int = 10) -> DataFrame:

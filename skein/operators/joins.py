@@ -31,20 +31,36 @@ def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> b
     return size <= max_bytes
 
 
+def measured_lookup(lookup: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
+    """Persist a lookup side and say whether it may be broadcast.
+
+    For callers that run once per micro-batch: they join with the returned
+    frame and ``unpersist()`` it when the batch is written, so long-running
+    streams do not accumulate cached lookups.
+    """
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    return lookup, fits_broadcast(lookup, max_bytes)
+
+
 def lookup_join(
     fact: DataFrame,
     lookup: DataFrame,
     on: str | list[str] | Column,
     how: str = "inner",
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    held: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``lookup``, broadcasting the lookup only when it is measured small.
 
     The lookup side is persisted (memory, spilling to disk) so measuring it and
-    joining it compute it once. The large side is never shuffled when the
-    broadcast applies, so a key holding a third of the rows costs nothing extra.
+    joining it compute it once; it is appended to ``held`` when given, for
+    callers that release it after writing. The large side is never shuffled
+    when the broadcast applies, so a key holding a third of the rows costs
+    nothing extra.
     """
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    if held is not None:
+        held.append(lookup)
     if fits_broadcast(lookup, max_bytes):
         return fact.join(F.broadcast(lookup), on, how)
     return fact.join(lookup, on, how)

@@ -40,9 +40,9 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- building blocks
 
 
-def records_of(lines: DataFrame, width: int = 10) -> DataFrame:
+def records_of(lines: DataFrame, width: int = 10, held: list[DataFrame] | None = None) -> DataFrame:
     """Data lines split into fields, with ``field_count`` and ``is_record``."""
-    return with_fields(strip_frame(lines), width)
+    return with_fields(strip_frame(lines, held=held), width)
 
 
 def merged_of(split: DataFrame, keys: list[str] = KEY_FIELDS) -> DataFrame:

@@ -31,7 +31,7 @@ def scan_lines(spark: SparkSession, paths: str | list[str], line_sep: str = "\n"
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, held: list[DataFrame] | None = None) -> DataFrame:
     """Add zero-based ``line_no`` per file to rows of ``path, source_file, block, line``.
 
     The rows must come straight from a file scan (row order inside each read
@@ -46,7 +46,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     splits = splits.select(
         "path", "block", "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")
     )
-    numbered = lookup_join(with_id, splits, ["path", "block"], "inner")
+    numbered = lookup_join(with_id, splits, ["path", "block"], "inner", held=held)
     return numbered.select(
         "source_file",
         (F.col("__before") + F.col("__id") - F.col("__first")).cast("bigint").alias("line_no"),

@@ -33,7 +33,7 @@ from skein.sources.chat import (
     stop_list,
 )
 from skein.sources.text_files import number_lines
-from skein.operators.joins import lookup_join
+from skein.operators.joins import measured_lookup
 from skein.plans.chat import as_sessions, session_pieces, stitch_sessions
 from skein.streaming.keyed_store import last_version, replace_groups, upsert_by_key
 
@@ -237,11 +237,14 @@ def run_plan_file_ingest(
     trigger = trigger or Trigger(available_now=True)
 
     def cleanse(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(batch)
-        split = records_of(numbered).persist()
+        held: list[DataFrame] = []
+        numbered = number_lines(batch, held)
+        split = records_of(numbered, held=held).persist()
         write_batch_partition(merged_of(split), f"{out_dir}/merged", batch_id)
         write_batch_partition(rejects_of(split), f"{out_dir}/rejects", batch_id)
         split.unpersist()
+        for frame in held:
+            frame.unpersist()
 
     query = trigger.apply(lines.writeStream.foreachBatch(cleanse).option("checkpointLocation", checkpoint_dir)).start()
     await_queries([query], run_seconds)
@@ -313,9 +316,12 @@ def run_chat_sessions(
             return
         batch = batch.persist()
         pieces = session_pieces(batch, gap_seconds)
+        touched = None
         if spark.catalog.tableExists(store_table):
-            touched = batch.select(F.col("id").alias("__t")).distinct()
-            stored = lookup_join(spark.table(store_table), touched, F.col("id") == F.col("__t"), "left_semi")
+            touched, small = measured_lookup(batch.select(F.col("id").alias("__t")).distinct())
+            stored = spark.table(store_table).join(
+                F.broadcast(touched) if small else touched, F.col("id") == F.col("__t"), "left_semi"
+            )
             pieces = pieces.unionByName(
                 stored.select(
                     "id",
@@ -328,6 +334,8 @@ def run_chat_sessions(
         sessions = as_sessions(stitch_sessions(pieces, gap_seconds))
         if not batch.isEmpty():
             replace_groups(sessions, store_table, ["id"], out_dir, batch_id)
+        if touched is not None:
+            touched.unpersist()
         batch.unpersist()
 
     query = trigger.apply(msgs.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)).start()

@@ -17,11 +17,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.joins import fits_broadcast, lookup_join
+from skein.operators.joins import measured_lookup
 
 VERSION = "_version"
 
@@ -47,24 +46,30 @@ def upsert_by_key(updates: DataFrame, table: str, keys: list[str], root: str, ve
     columns = [*updates.columns, VERSION]
     if spark.catalog.tableExists(table):
         current = spark.table(table).select(*columns)
-        probe = incoming.select(*[F.col(k).alias(f"__u_{k}") for k in keys], F.col(VERSION).alias("__uv"))
-        probe = probe.persist(StorageLevel.MEMORY_AND_DISK)
-        small = fits_broadcast(probe)
+        probe, small = measured_lookup(
+            incoming.select(*[F.col(k).alias(f"__u_{k}") for k in keys], F.col(VERSION).alias("__uv"))
+        )
         matched = current.join(F.broadcast(probe) if small else probe, _same_key(current, probe, keys, "__u_"), "left")
         newer_kept = F.col(VERSION) > F.col("__uv")
         kept = matched.where(F.col("__uv").isNull() | newer_kept).select(*columns)
-        # Stored rows newer than their update (a replayed older batch) are a
-        # subset of the update keys, so they are at most as large as ``probe``.
-        stale = matched.where(F.col("__uv").isNotNull() & newer_kept).select(
-            *[F.col(k).alias(f"__s_{k}") for k in keys]
-        )
-        fresh = incoming.join(
-            F.broadcast(stale) if small else stale, _same_key(incoming, stale, keys, "__s_"), "left_anti"
-        )
+        newest = last_version(spark, table)
+        if newest is not None and newest > version:
+            # A replay of an older upsert: stored rows that are newer than
+            # their update win. They are a subset of the update keys, so at
+            # most as large as ``probe``.
+            stale = matched.where(F.col("__uv").isNotNull() & newer_kept).select(
+                *[F.col(k).alias(f"__s_{k}") for k in keys]
+            )
+            fresh = incoming.join(
+                F.broadcast(stale) if small else stale, _same_key(incoming, stale, keys, "__s_"), "left_anti"
+            )
+        else:
+            fresh = incoming
         merged = kept.unionByName(fresh.select(*columns))
-    else:
-        merged = incoming
-    return _publish(spark, merged.select(*columns), table, root, version)
+        published = _publish(spark, merged.select(*columns), table, root, version)
+        probe.unpersist()
+        return published
+    return _publish(spark, incoming.select(*columns), table, root, version)
 
 
 def _publish(spark, merged: DataFrame, table: str, root: str, version: int) -> DataFrame:
@@ -106,12 +111,15 @@ def replace_groups(rows: DataFrame, table: str, group_keys: list[str], root: str
     columns = [*rows.columns, VERSION]
     if spark.catalog.tableExists(table):
         current = spark.table(table).select(*columns)
-        touched = incoming.select(*[F.col(k).alias(f"__g_{k}") for k in group_keys]).distinct()
-        kept = lookup_join(current, touched, _same_key(current, touched, group_keys, "__g_"), "left_anti")
-        merged = kept.unionByName(incoming.select(*columns))
-    else:
-        merged = incoming
-    return _publish(spark, merged.select(*columns), table, root, version)
+        touched, small = measured_lookup(
+            incoming.select(*[F.col(k).alias(f"__g_{k}") for k in group_keys]).distinct()
+        )
+        side = F.broadcast(touched) if small else touched
+        kept = current.join(side, _same_key(current, touched, group_keys, "__g_"), "left_anti")
+        published = _publish(spark, kept.unionByName(incoming.select(*columns)), table, root, version)
+        touched.unpersist()
+        return published
+    return _publish(spark, incoming.select(*columns), table, root, version)
 
 
 def last_version(spark, table: str) -> int | None:
