@@ -406,3 +406,19 @@ def run_curate_and_report(spark: SparkSession, root: str) -> DataFrame:
         spark, _plan_lines(spark, root), _member_lines(spark, root), run_dir(spark, "curate_and_report")
     )
 
+
+
+def plans_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer among enriched plans: plan rows, distinct states and protocols, and the date range.
+
+    A customer referenced by most files is partially aggregated map-side, so
+    it never sends all its rows to one task.
+    """
+    e = enriched_of(spark, root)
+    return e.groupBy("custid").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.count_distinct("statedesc").alias("states"),
+        F.count_distinct("protocol").alias("protocols"),
+        F.min("BusinessDate").alias("first_date"),
+        F.max("BusinessDate").alias("last_date"),
+    )

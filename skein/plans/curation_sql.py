@@ -130,3 +130,9 @@ FROM curated p
 WHERE NOT EXISTS (SELECT 1 FROM states s WHERE s.stated = p.stcd)
    OR NOT EXISTS (SELECT 1 FROM cust_keyed c WHERE c.custid_int = p.custnum)
 """
+
+PLANS_PER_CUSTOMER_SQL = BASE + """
+SELECT custid, count(*) AS plans, count(DISTINCT statedesc) AS states, count(DISTINCT protocol) AS protocols,
+       min(BusinessDate) AS first_date, max(BusinessDate) AS last_date
+FROM enriched GROUP BY custid
+"""

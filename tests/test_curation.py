@@ -31,6 +31,7 @@ CASES = [
     (cu.second_oldest_profession, cq.SECOND_OLDEST_PROFESSION_SQL),
     (cu.protocol_share_by_state, cq.PROTOCOL_SHARE_BY_STATE_SQL),
     (cu.orphan_plan_references, cq.ORPHAN_PLAN_REFERENCES_SQL),
+    (cu.plans_per_customer, cq.PLANS_PER_CUSTOMER_SQL),
 ]
 
 AS_OF = dt.datetime(2024, 1, 1, 12, 30, tzinfo=dt.timezone.utc)
