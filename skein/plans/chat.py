@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import tokenize, utc_date, utc_hour
 from skein.operators.joins import lookup_join
+from skein.operators.relational import cache_shared
 from skein.session import run_dir, table
 from skein.sinks.files import write_parquet
 from skein.sources.chat import (
@@ -68,7 +69,8 @@ def quarantine_bad_chat_messages(spark: SparkSession, root: str) -> DataFrame:
     'invalid_json': the value does not parse; 'no_message': valid JSON with
     no object in it; 'bad_id': a message whose id is not an integer.
     """
-    parsed = parsed_values(distinct_records(_records(spark, root)))
+    # Parsed records feed both outputs: keep them instead of parsing twice.
+    parsed = cache_shared(parsed_values(distinct_records(_records(spark, root))))
     has_object = F.exists(
         F.col("elements"), lambda e: F.try_variant_get(e, "$", "map<string,variant>").isNotNull()
     )
@@ -84,6 +86,7 @@ def quarantine_bad_chat_messages(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "quarantine_bad_chat_messages")
     write_parquet(msgs.where(F.col("id").isNotNull()).drop("value"), f"{out}/messages")
     write_parquet(quarantine, f"{out}/quarantine")
+    parsed.unpersist()
     return spark.read.parquet(f"{out}/quarantine")
 
 
