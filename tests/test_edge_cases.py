@@ -170,3 +170,66 @@ def test_cleanse_job_from_file_paths(spark, scratch):
             fh.write("".join(line + "\n" for line in lines))
     distinct = cleansing.cleanse_plan_file_paths(spark, folder, os.path.join(scratch, "out"))
     assert distinct.count() == 3
+
+
+def test_chat_parsing_edge_cases(spark, scratch):
+    from skein.plans import chat
+    from skein.sources.chat import parse_messages
+
+    # Made-up topic records covering each parsing rule.
+    values = [
+        '[{"id": 1}, 5, "x", {"id": "2", "chattext": null}]',
+        "{}",
+        "null",
+        "[]",
+        "5",
+        "ping",
+        "",
+        '{"id": 1, "ch',
+        '{"id": 12.0, "chattext": "a", "agentcustind": "c"}',
+        '{"id": "-4", "chattext": "b"}',
+        '{\n  "id": 9,\n  "chattext": "multi\\nline",\n  "agentcustind": "C"\n}',
+        '{"id": 99999999999}',
+    ]
+    records = spark.createDataFrame(
+        [(0, i, None, v, None) for i, v in enumerate(values)],
+        "kafka_partition int, kafka_offset long, msg_key string, value string, produced_at timestamp",
+    )
+    got = sorted(
+        ((r["kafka_offset"], r["pos"], r["id"], r["chattext"], r["agentcustind"]) for r in parse_messages(records).collect()),
+        key=str,
+    )
+    assert got == sorted(
+        [
+            (0, 0, 1, None, None),
+            (0, 3, 2, None, None),
+            (1, 0, None, None, None),
+            (8, 0, None, "a", "c"),
+            (9, 0, None, "b", None),
+            (10, 0, 9, "multi\nline", "C"),
+            (11, 0, None, None, None),
+        ],
+        key=str,
+    )
+    root = os.path.join(scratch, "chat_root")
+    os.makedirs(root)
+    records.write.parquet(os.path.join(root, "chat_messages.parquet"))
+    reasons = sorted(
+        ((r["kafka_offset"], r["pos"], r["reason"]) for r in chat.quarantine_bad_chat_messages(spark, root).collect()),
+        key=str,
+    )
+    assert reasons == sorted(
+        [
+            (1, 0, "bad_id"),
+            (2, None, "no_message"),
+            (3, None, "no_message"),
+            (4, None, "no_message"),
+            (5, None, "invalid_json"),
+            (6, None, "invalid_json"),
+            (7, None, "invalid_json"),
+            (8, 0, "bad_id"),
+            (9, 0, "bad_id"),
+            (11, 0, "bad_id"),
+        ],
+        key=str,
+    )
