@@ -1,9 +1,10 @@
 """Joins against lookup tables whose size is checked before broadcasting.
 
 A lookup side (per-file statistics, states, stop words, customers) is
-broadcast only after an aggregate over it proves it small; beyond the limit
-the join falls back to a shuffle join, where adaptive execution splits hot
-keys of the large side (skew join) instead of sending them to one task.
+broadcast only after an aggregate over it proves it small. Beyond the limit
+the join shuffles, except for hot keys of the large side: their rows join a
+broadcast of just their lookup rows, so no task receives a key holding a
+large share of the data.
 """
 
 from __future__ import annotations
@@ -63,9 +64,52 @@ def lookup_join(
         held.append(lookup)
     if fits_broadcast(lookup, max_bytes):
         return fact.join(F.broadcast(lookup), on, how)
+    if isinstance(on, (str, list)) and how in SPLITTABLE:
+        return split_hot_keys_join(fact, lookup, [on] if isinstance(on, str) else on, how, max_bytes)
     return fact.join(lookup, on, how)
 
 
+# Join types whose result is the union of the results for any split of the large side.
+SPLITTABLE = ("inner", "left", "left_outer", "left_semi", "left_anti")
+
+# A key is hot when the large side holds more rows for it than one task should take.
+HOT_KEY_ROWS = 1_000_000
+
+
+def split_hot_keys_join(
+    fact: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Join a large side to a lookup too big to broadcast, without sending a hot key to one task.
+
+    Keys with more than ``hot_key_rows`` rows on the large side are found by
+    a count per key (partially aggregated map-side); there are at most
+    rows / ``hot_key_rows`` of them. Rows of those keys join the lookup rows
+    of just those keys by broadcast, so they are never shuffled; the other
+    rows take a shuffle join. When even the hot keys' lookup rows are too
+    big to broadcast, adaptive skew handling is left to split them.
+    """
+    hot = (
+        fact.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") > hot_key_rows)
+        .select(*keys)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    if hot.isEmpty():
+        return fact.join(lookup, keys, how)
+    hot_lookup = lookup.join(F.broadcast(hot), keys, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    if not fits_broadcast(hot_lookup, max_bytes):
+        return fact.join(lookup, keys, how)
+    hot_rows = fact.join(F.broadcast(hot), keys, "left_semi").join(F.broadcast(hot_lookup), keys, how)
+    cold_rows = fact.join(F.broadcast(hot), keys, "left_anti").join(lookup, keys, how)
+    return hot_rows.unionByName(cold_rows)
+
+
 def anti_join_values(
     df: DataFrame, column: str, values: DataFrame, value_column: str, max_bytes: int = DEFAULT_BROADCAST_BYTES
 ) -> DataFrame:

@@ -213,12 +213,12 @@ def enrich(curated: DataFrame, states: DataFrame, customers: DataFrame) -> DataF
     shuffled by those keys when the lookups fit; beyond the limit the shuffle
     join relies on adaptive skew handling.
     """
-    st = states.select("stated", "statedesc").where(F.col("stated").isNotNull())
+    st = states.select(F.col("stated").alias("stcd"), "stated", "statedesc").where(F.col("stcd").isNotNull())
     cu = customers.select(
-        "custid", F.col("custid").try_cast("int").alias("__custid_int"), "age", "profession"
-    ).where(F.col("__custid_int").isNotNull())
-    joined = lookup_join(curated, st, curated["stcd"] == st["stated"], "inner")
-    joined = lookup_join(joined, cu, joined["custnum"] == F.col("__custid_int"), "inner")
+        F.col("custid").try_cast("int").alias("custnum"), "custid", "age", "profession"
+    ).where(F.col("custnum").isNotNull())
+    joined = lookup_join(curated, st, "stcd", "inner")
+    joined = lookup_join(joined, cu, "custnum", "inner")
     return joined.select(
         "custid",
         "BusinessDate",
@@ -285,23 +285,28 @@ def orphan_plan_references(spark: SparkSession, root: str) -> DataFrame:
     members = _member_lines(spark, root)
     plans = curate_plans(spark, root)
     state_keys = (
-        states_of(members).select(F.col("stated").alias("__s")).where(F.col("__s").isNotNull()).distinct()
+        states_of(members)
+        .select(F.col("stated").alias("stcd"))
+        .where(F.col("stcd").isNotNull())
+        .distinct()
+        .withColumn("__state", F.lit(True))
     )
     cust_keys = (
         customers_of(members)
-        .select(F.col("custid").try_cast("int").alias("__c"))
-        .where(F.col("__c").isNotNull())
+        .select(F.col("custid").try_cast("int").alias("custnum"))
+        .where(F.col("custnum").isNotNull())
         .distinct()
+        .withColumn("__customer", F.lit(True))
     )
-    flagged = lookup_join(plans, state_keys, plans["stcd"] == F.col("__s"), "left")
-    flagged = lookup_join(flagged, cust_keys, flagged["custnum"] == F.col("__c"), "left")
+    flagged = lookup_join(plans, state_keys, "stcd", "left")
+    flagged = lookup_join(flagged, cust_keys, "custnum", "left")
     return flagged.select(
         "stcd",
         "custnum",
         "issueridcomposite",
         "BusinessDate",
-        F.col("__s").isNull().alias("missing_state"),
-        F.col("__c").isNull().alias("missing_customer"),
+        F.col("__state").isNull().alias("missing_state"),
+        F.col("__customer").isNull().alias("missing_customer"),
     ).where(F.col("missing_state") | F.col("missing_customer"))
 
 
