@@ -15,6 +15,7 @@ from skein.sources.text_files import read_lines
 
 HEADER = "IssuerId,IssuerId2,BusinessDate,StateCode,SourceName,NetworkName,NetworkURL,custnum,MarketCoverage,DentalOnlyPlan"
 
+# Made-up plan file for the test, with deliberately malformed lines.
 PLAN_FILE = [
     HEADER,
     "101,201,2019-10-01,AK,SRC,Blue Net-1 (East),https://example.com/a,13,Individual,Yes",
@@ -61,6 +62,7 @@ def test_plan_file_stages(spark):
 
 
 def test_frame_variants(spark):
+    # Made-up plan files for the test: no footer, header only, blank after footer, CR LF endings.
     files = {
         "empty_footerless.csv": [HEADER, "1,2,2019-10-01,AK,S,N,u,3,M,D", "4,5,2019-10-01,AK,S,N,u,6,M,D"],
         "header_only.csv": [HEADER],
@@ -110,6 +112,7 @@ def test_typed_read_and_reasons(spark):
 
 
 def test_member_routing(spark):
+    # Made-up member lines for the test, some deliberately malformed.
     rows = ["13,Ada,Lee,40,Pilot", "AK,Alaska", "14,Bo,Kim,35,", "15,,Roy,50,Chef", "16,Cy,Fox,n/a,Pilot", "ZZ", " \t", ""]
     routed = {r["line_no"]: r for r in route_by_nulls(lines_df(spark, {"m.csv": rows})).collect()}
     assert {k: v["kind"] for k, v in routed.items()} == {0: "customer", 1: "state", 4: "customer", 5: "state"}
