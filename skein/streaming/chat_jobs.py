@@ -139,7 +139,7 @@ def run_chat_word_counts(
 
     def upsert_counts(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert_by_key(batch, counts_table, ["id", "chat_splits"], f"{out_dir}/counts", batch_id)
+        upsert_by_key(batch, counts_table, ["id", "chat_splits"], f"{out_dir}/counts", batch_id, increasing=True)
         batch.unpersist()
 
     history = trigger.apply(
@@ -214,7 +214,7 @@ def run_windowed_word_counts(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert_by_key(batch, store_table, ["window_start", "chat_splits"], out_dir, batch_id)
+        upsert_by_key(batch, store_table, ["window_start", "chat_splits"], out_dir, batch_id, increasing=True)
         batch.unpersist()
 
     query = trigger.apply(
@@ -278,7 +278,7 @@ def run_daily_active_chats(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert_by_key(batch, store_table, ["day"], out_dir, batch_id)
+        upsert_by_key(batch, store_table, ["day"], out_dir, batch_id, increasing=True)
         batch.unpersist()
 
     query = trigger.apply(

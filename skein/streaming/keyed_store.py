@@ -33,13 +33,17 @@ def _same_key(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -
     return cond
 
 
-def upsert_by_key(updates: DataFrame, table: str, keys: list[str], root: str, version: int) -> DataFrame:
+def upsert_by_key(
+    updates: DataFrame, table: str, keys: list[str], root: str, version: int, increasing: bool = False
+) -> DataFrame:
     """Merge ``updates`` into the store ``table`` under ``root``, replacing equal keys.
 
     Keys compare with NULL equal to NULL. Creates the table if absent. The
     updates of one upsert (one micro-batch) are the size-checked broadcast
-    side; the store is read in place and never shuffled. Returns the store
-    as published.
+    side; the store is read in place and never shuffled. With ``increasing``
+    (micro-batch ids, which only grow; a replay repeats the same id) the
+    check for rows newer than the update is skipped. Returns the store as
+    published.
     """
     spark = updates.sparkSession
     incoming = updates.withColumn(VERSION, F.lit(version).cast("bigint"))
@@ -52,7 +56,7 @@ def upsert_by_key(updates: DataFrame, table: str, keys: list[str], root: str, ve
         matched = current.join(F.broadcast(probe) if small else probe, _same_key(current, probe, keys, "__u_"), "left")
         newer_kept = F.col(VERSION) > F.col("__uv")
         kept = matched.where(F.col("__uv").isNull() | newer_kept).select(*columns)
-        newest = last_version(spark, table)
+        newest = None if increasing else last_version(spark, table)
         if newest is not None and newest > version:
             # A replay of an older upsert: stored rows that are newer than
             # their update win. They are a subset of the update keys, so at

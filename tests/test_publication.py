@@ -36,3 +36,27 @@ def test_curate_and_report_publishes_each_output(spark, small, scratch):
     assert spark.read.parquet(f"{out}/enriched").count() == curation.enriched_of(spark, small).count()
 
     assert spark.read.parquet(f"{out}/kpi_export").count() == 2 * kpi_rows
+
+
+def test_curation_job_from_file_paths_matches_table_input(spark, small, scratch):
+    plans = spark.read.parquet(f"{small}/plan_lines.parquet")
+    members = spark.read.parquet(f"{small}/member_lines.parquet")
+    folders = {}
+    for name, table in (("plans", plans), ("members", members)):
+        folder = os.path.join(scratch, name)
+        os.makedirs(folder)
+        for row in table.groupBy("source_file").count().collect():
+            lines = table.where(table.source_file == row["source_file"]).orderBy("line_no").select("line").collect()
+            with open(os.path.join(folder, row["source_file"]), "w", encoding="utf-8", newline="") as fh:
+                fh.write("".join(r["line"] + "\n" for r in lines))
+        folders[name] = folder
+    from_files = curation.curate_and_report_files(
+        spark, folders["plans"], folders["members"], os.path.join(scratch, "out"), as_of=AS_OF,
+        database="publication_files_test",
+    )
+    from_tables = curation.kpi_of(curation.enrich(
+        curation.curate(curation.typed_of(plans), AS_OF, scrub=False),
+        curation.states_of(members),
+        curation.customers_of(members),
+    ))
+    assert sorted(map(tuple, from_files.collect()), key=str) == sorted(map(tuple, from_tables.collect()), key=str)
