@@ -107,6 +107,7 @@ def top_chat_words(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """
     order = [F.col("cnt").desc(), F.col("id").asc_nulls_last(), F.col("chat_splits").asc()]
     top = counts(spark, root).orderBy(*order).limit(n)
+    # The rank window runs over the n rows left after the limit, never over all counts.
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id", "chat_splits", "cnt"
     )

@@ -263,6 +263,8 @@ def kpi_with_protocol_seqno(spark: SparkSession, root: str) -> DataFrame:
         F.col("count_age").desc(), F.col("statedesc").asc_nulls_first(), F.col("profession").asc_nulls_first()
     )
     kpi = age_kpi(spark, root)
+    # KPI rows are bounded by states x protocols x professions, so three window
+    # partitions (one per protocol) stay small however many plans there are.
     return kpi.select(F.row_number().over(order).cast("int").alias("seqno"), *kpi.columns)
 
 
