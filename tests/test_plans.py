@@ -61,3 +61,20 @@ def test_header_lookup_pushes_its_filter_to_the_scan(spark, small):
     headers = lines.where("line_no = 0")
     assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,0)]" in plan_text(headers)
     assert mark_frame(lines) is not None
+
+
+def test_enrichment_joins_are_broadcast(spark, small):
+    text = plan_text(curation.enriched_of(spark, small))
+    assert text.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in text
+
+
+def test_chat_dedup_is_a_hash_aggregate(spark, small):
+    text = plan_text(chat.parse_chat_messages(spark, small))
+    assert "HashAggregate" in text
+    assert "SortAggregate" not in text
+
+
+def test_typed_read_parses_each_line_once(spark, small):
+    text = plan_text(curation.read_plans_typed(spark, small))
+    assert text.count("from_csv(") == 1
