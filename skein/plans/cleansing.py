@@ -45,9 +45,9 @@ def records_of(lines: DataFrame, width: int = 10, held: list[DataFrame] | None =
     return with_fields(strip_frame(lines, held=held), width)
 
 
-def merged_of(split: DataFrame, keys: list[str] = KEY_FIELDS) -> DataFrame:
-    """Ten-field records with non-empty keys: ``source_file, line_no`` and the ten fields."""
-    return bind_fields(split.where("is_record")).where(has_keys(keys)).select("source_file", "line_no", *PLAN_FIELDS)
+def merged_of(split: DataFrame, keys: list[str] = KEY_FIELDS, fields: list[str] = PLAN_FIELDS) -> DataFrame:
+    """Whole records with non-empty keys: ``source_file, line_no`` and the named fields."""
+    return bind_fields(split.where("is_record"), fields).where(has_keys(keys)).select("source_file", "line_no", *fields)
 
 
 def rejects_of(split: DataFrame) -> DataFrame:
@@ -61,14 +61,14 @@ def rejects_of(split: DataFrame) -> DataFrame:
     )
 
 
-def stage_counts_of(lines: DataFrame, width: int = 10, keys: list[str] = KEY_FIELDS) -> DataFrame:
+def stage_counts_of(lines: DataFrame, names: list[str] = PLAN_FIELDS, keys: list[str] = KEY_FIELDS) -> DataFrame:
     """Per file, lines left after each cleansing stage, in one aggregate pass."""
     marked = mark_frame(lines)
     fields = F.split("line", ",", -1)
-    is_record = F.col("is_data") & (F.size(fields) == width)
+    is_record = F.col("is_data") & (F.size(fields) == len(names))
     kept = is_record
-    for i, _ in enumerate(keys):
-        kept = kept & (F.get(fields, i) != "")
+    for key in keys:
+        kept = kept & (F.get(fields, names.index(key)) != "")
     counts = marked.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines_read"),
         F.count_if(~F.col("is_header")).alias("after_header"),
@@ -242,7 +242,7 @@ def plan_file_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def cleanse_files(
     lines: DataFrame,
     out_dir: str,
-    width: int = 10,
+    fields: list[str] = PLAN_FIELDS,
     dates: list[str] | None = None,
     keys: list[str] = KEY_FIELDS,
 ) -> DataFrame:
@@ -253,17 +253,20 @@ def cleanse_files(
     each listed date) and ``rejects/source=<file>`` (wrong field counts, only
     for files that have some). Checks that per-file kept counts add up to
     the merged count and returns the distinct records. Every output is
-    overwritten, so a rerun gives the same files.
+    overwritten, so a rerun gives the same files. Records have ``fields``,
+    which include BusinessDate and the ``keys``.
     """
+    if missing := {"BusinessDate", *keys} - {*fields}:
+        raise ValueError(f"no such fields: {sorted(missing)}")
     dates = dates or DEFAULT_DATES
-    split = records_of(lines, width).persist(StorageLevel.MEMORY_AND_DISK)
-    merged = merged_of(split, keys)
-    write_lines(merged, PLAN_FIELDS, f"{out_dir}/merged")
+    split = records_of(lines, len(fields)).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = merged_of(split, keys, fields)
+    write_lines(merged, fields, f"{out_dir}/merged")
     write_json(rejects_of(split), f"{out_dir}/rejects", partition_by="source")
 
     kept = F.col("is_record")
-    for i, _ in enumerate(keys):
-        kept = kept & (F.get(F.col("fields"), i) != "")
+    for key in keys:
+        kept = kept & (F.get(F.col("fields"), fields.index(key)) != "")
     check = (
         split.groupBy("source_file")
         .agg(F.count_if(kept).alias("kept"))
@@ -274,8 +277,8 @@ def cleanse_files(
     if int(check["expected"]) != actual:
         raise AssertionError(f"per-file kept records {check['expected']} do not add up to merged {actual}")
 
-    distinct = merged.select(*PLAN_FIELDS).distinct()
-    write_lines(distinct.where(F.col("BusinessDate").isin(dates)), PLAN_FIELDS, f"{out_dir}/by_date", partition_by="BusinessDate")
+    distinct = merged.select(*fields).distinct()
+    write_lines(distinct.where(F.col("BusinessDate").isin(dates)), fields, f"{out_dir}/by_date", partition_by="BusinessDate")
     return distinct
 
 
@@ -283,11 +286,11 @@ def cleanse_plan_file_paths(
     spark: SparkSession,
     paths: str | list[str],
     out_dir: str,
-    width: int = 10,
+    fields: list[str] = PLAN_FIELDS,
     dates: list[str] | None = None,
 ) -> DataFrame:
     """The cleansing job over plan CSV files at ``paths`` (all read in one scan)."""
-    return cleanse_files(read_lines(spark, paths), out_dir, width, dates)
+    return cleanse_files(read_lines(spark, paths), out_dir, fields, dates)
 
 
 def cleanse_plan_files(spark: SparkSession, root: str) -> DataFrame:

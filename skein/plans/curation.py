@@ -12,6 +12,8 @@ files, catalog tables and a database.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ from skein.sources.text_files import read_lines
 from skein.sources.csv_lines import (
     CORRUPT,
     csv_fields,
+    most_fields,
     non_blank_lines,
     parsed_once,
     spread_for_cpu,
@@ -85,7 +88,7 @@ def _as_of(as_of: dt.datetime | None) -> dt.datetime:
 def parse_plan_lines(lines: DataFrame) -> DataFrame:
     """Non-blank plan lines (one trailing CR dropped) with string fields and the first failed check."""
     nb = spread_for_cpu(non_blank_lines(lines, strip_cr=True))
-    parsed = parsed_once(nb, csv_fields("line", PLAN_FIELDS, flag_width=True), "source_file", "line_no", "line")
+    parsed = parsed_once(nb, csv_fields("line", PLAN_FIELDS, flag_width=True, most=most_fields(lines)), "source_file", "line_no", "line")
     return parsed.withColumn("reason", validate_typed(parsed, INT_FIELDS, DATE_FIELDS))
 
 
@@ -340,8 +343,8 @@ def approx_distinct_customers_per_state(spark: SparkSession, root: str, rsd: flo
 def curated_table_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Curated rows written to a comma-delimited external table and read back unchanged."""
     as_of = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    location = f"{run_dir(spark, 'curated_table_round_trip')}/table"
-    name = "skein_curated_round_trip"
+    folder = run_dir(spark, "curated_table_round_trip")
+    location, name = f"{folder}/table", f"skein_curated_{folder.rpartition('/')[2]}"
     create_external_table(spark, name, CURATED_DDL, location)
     overwrite_table(curate(read_plans_typed(spark, root), as_of), name)
     return spark.table(name)
@@ -353,7 +356,7 @@ def curate_and_report(
     member_lines: DataFrame,
     out_dir: str,
     as_of: dt.datetime | None = None,
-    database: str = "skein_curation",
+    database: str | None = None,
     jdbc_url: str | None = None,
     jdbc_table: str = "age_kpi",
     jdbc_properties: dict[str, str] | None = None,
@@ -368,7 +371,11 @@ def curate_and_report(
     rows are appended to ``jdbc_table`` at ``jdbc_url``; without a URL they
     are appended to Parquet under ``kpi_export``, so a rerun appends again in
     both cases. One ``as_of`` stamps every output. Returns the KPI.
+
+    Without a ``database`` the tables go to one that belongs to ``out_dir``. A
+    given one has to lie in ``out_dir``, so that no run changes another's tables.
     """
+    database = database or f"skein_curation_{hashlib.sha256(out_dir.encode()).hexdigest()[:12]}"
     as_of = _as_of(as_of)
     typed = typed_of(plan_lines)
     # Curated rows feed five outputs: keep them instead of parsing the files five times.
@@ -378,6 +385,9 @@ def curate_and_report(
     write_json(curated, f"{out_dir}/curated_json")
     write_delimited(curated, f"{out_dir}/curated_csv", sep="~", header=True)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{out_dir}/warehouse'")
+    stored = spark.catalog.getDatabase(database).locationUri
+    if not urlsplit(stored).path.endswith(urlsplit(f"{out_dir}/warehouse").path):
+        raise ValueError(f"database {database} lies in {stored}, not in {out_dir}")
     create_external_table(spark, f"{database}.curated_plans", CURATED_DDL, f"{out_dir}/curated_table")
     overwrite_table(curated, f"{database}.curated_plans")
     save_managed_table(curated, f"{database}.curated_plans_managed")

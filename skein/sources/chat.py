@@ -25,6 +25,8 @@ MESSAGE_COLUMNS = ["kafka_partition", "kafka_offset", "pos", "id", "chattext", "
 
 TOKEN_COLUMNS = ["kafka_partition", "kafka_offset", "pos", "token_no", "id", "chat_splits", "produced_at"]
 
+MESSAGE = "struct<id: variant, chattext: string, agentcustind: string>"
+
 CUSTOMER = "c"
 AGENT = "a"
 
@@ -49,7 +51,14 @@ def parsed_values(records: DataFrame) -> DataFrame:
     ``elements`` is the lone object as a one-element array, the array itself,
     or NULL for valid JSON that is neither an object nor an array.
     """
-    doc = F.try_parse_json("value")
+    # The parser stops after the first value, so what follows it shows only inside another object.
+    # It also refuses objects that repeat a name; of those the declared members are read, the last one of each.
+    whole = F.json_object_keys(F.concat(F.lit('{"v":'), "value", F.lit(',"end_of_value":0}')))
+    valid = whole == F.array(F.lit("v"), F.lit("end_of_value"))
+    repeated = F.when(
+        F.col("value").rlike(r"\A[ \t\r\n]*\["), F.to_variant_object(F.from_json("value", f"array<{MESSAGE}>"))
+    ).otherwise(F.to_variant_object(F.from_json("value", MESSAGE)))
+    doc = F.when(valid, F.coalesce(F.try_parse_json("value"), repeated))
     # A valid JSON document is an object or an array exactly when its first
     # non-whitespace character is '{' or '['.
     first = F.regexp_extract("value", r"\A[ \t\r\n]*([\[{])", 1)

@@ -16,15 +16,22 @@ from skein.functions.text import is_blank, parse_int32, parse_ymd_date, strip_tr
 CORRUPT = "_corrupt"
 
 
-def csv_fields(line: Column | str, names: list[str], flag_width: bool = False) -> Column:
+def most_fields(lines: DataFrame, line: str = "line") -> int:
+    """The largest number of fields that any line can have, by its commas; the parser needs room for them."""
+    commas = F.length(line) - F.length(F.replace(F.col(line), F.lit(",")))
+    return int(lines.agg(F.coalesce(F.max(commas), F.lit(0))).first()[0]) + 1
+
+
+def csv_fields(line: Column | str, names: list[str], flag_width: bool = False, most: int = 0) -> Column:
     """Parse a line into a struct of string fields named ``names``.
 
     Missing fields are NULL and fields past the last name are ignored. With
     ``flag_width`` the struct also holds ``_corrupt``, the raw line whenever
-    the line does not have exactly ``len(names)`` fields.
+    the line does not have exactly ``len(names)`` fields. A line of more than
+    20,480 fields fails unless ``most`` says how many there can be.
     """
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    options = {"mode": "PERMISSIVE"}
+    options = {"mode": "PERMISSIVE", "maxColumns": str(max(20480, most))}
     if flag_width:
         ddl += f", `{CORRUPT}` STRING"
         options["columnNameOfCorruptRecord"] = CORRUPT

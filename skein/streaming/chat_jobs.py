@@ -75,13 +75,12 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def await_queries(queries: list[StreamingQuery], run_seconds: float | None) -> None:
-    """Wait until every query ends or the run limit passes, then stop the rest."""
+    """Wait until every query ends, one fails or the run limit passes, then stop the rest."""
     deadline = None if run_seconds is None else time.monotonic() + run_seconds
-    for q in queries:
-        if deadline is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(max(0.0, deadline - time.monotonic()))
+    while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+        if deadline is not None and time.monotonic() >= deadline:
+            break
+        time.sleep(0.1)
     for q in queries:
         if q.isActive:
             q.stop()
@@ -312,7 +311,9 @@ def run_chat_sessions(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         applied = last_version(spark, store_table)
-        if applied is not None and applied >= batch_id:
+        if applied is not None and applied > batch_id:
+            raise ValueError(f"{store_table} holds batch {applied}, but batch {batch_id} comes: it belongs to another checkpoint")
+        if applied == batch_id:
             return
         batch = batch.persist()
         pieces = session_pieces(batch, gap_seconds)

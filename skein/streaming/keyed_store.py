@@ -41,9 +41,9 @@ def upsert_by_key(
     Keys compare with NULL equal to NULL. Creates the table if absent. The
     updates of one upsert (one micro-batch) are the size-checked broadcast
     side; the store is read in place and never shuffled. With ``increasing``
-    (micro-batch ids, which only grow; a replay repeats the same id) the
-    check for rows newer than the update is skipped. Returns the store as
-    published.
+    (micro-batch ids, which only grow; a replay repeats the same id) an
+    older version than the store's is refused: it comes from a query with a
+    new checkpoint, whose counts start anew. Returns the store as published.
     """
     spark = updates.sparkSession
     incoming = updates.withColumn(VERSION, F.lit(version).cast("bigint"))
@@ -56,7 +56,10 @@ def upsert_by_key(
         matched = current.join(F.broadcast(probe) if small else probe, _same_key(current, probe, keys, "__u_"), "left")
         newer_kept = F.col(VERSION) > F.col("__uv")
         kept = matched.where(F.col("__uv").isNull() | newer_kept).select(*columns)
-        newest = None if increasing else last_version(spark, table)
+        newest = last_version(spark, table)
+        if increasing and newest is not None and newest > version:
+            probe.unpersist()
+            raise ValueError(f"{table} holds version {newest}, but {version} comes: it belongs to another checkpoint")
         if newest is not None and newest > version:
             # A replay of an older upsert: stored rows that are newer than
             # their update win. They are a subset of the update keys, so at

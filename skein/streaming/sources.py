@@ -19,6 +19,7 @@ def kafka_records(
 ) -> DataFrame:
     """Subscribe to ``topic`` from ``starting_offsets``; offsets are tracked by the query checkpoint.
 
+    A stream whose next offsets are gone from the topic fails rather than skip the lost records.
     Needs the Kafka connector on the classpath.
     """
     reader = (
@@ -26,7 +27,6 @@ def kafka_records(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     for k, v in options.items():
         reader = reader.option(k, v)
