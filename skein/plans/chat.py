@@ -18,7 +18,7 @@ from skein.functions.text import tokenize, utc_date, utc_hour
 from skein.operators.joins import lookup_join
 from skein.operators.relational import cache_shared
 from skein.session import run_dir, table
-from skein.sinks.files import write_parquet
+from skein.sinks.files import read_bulk_documents, write_bulk_documents, write_parquet
 from skein.sources.chat import (
     AGENT,
     CUSTOMER,
@@ -47,6 +47,11 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     return parse_messages(_records(spark, root))
 
 
+def turns(spark: SparkSession, root: str) -> DataFrame:
+    """Who wrote when in which chat, without the texts."""
+    return parse_messages(_records(spark, root), ["id", "agentcustind", "produced_at"])
+
+
 def tokens(spark: SparkSession, root: str) -> DataFrame:
     return remove_stop_words(all_customer_tokens(messages(spark, root)), _stops(spark, root))
 
@@ -140,14 +145,10 @@ def user_word_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_word_hit_rate(spark: SparkSession, root: str) -> DataFrame:
     """Tokens each stop word removes and its share of all customer tokens before removal."""
-    every = all_customer_tokens(messages(spark, root)).select("chat_splits")
+    words = all_customer_tokens(messages(spark, root)).groupBy("chat_splits").agg(F.count(F.lit(1)).alias("removed"))
     stops = _stops(spark, root)
-    total = every.agg(F.count(F.lit(1))).scalar()
-    hits = (
-        lookup_join(every, stops, every["chat_splits"] == stops["stopword"], "inner")
-        .groupBy("stopword")
-        .agg(F.count(F.lit(1)).alias("removed"))
-    )
+    total = words.agg(F.sum("removed")).scalar()
+    hits = lookup_join(words.withColumnRenamed("chat_splits", "stopword"), stops, "stopword", "left_semi")
     per_word = stops.join(hits, "stopword", "left").select(
         "stopword", F.coalesce(F.col("removed"), F.lit(0)).cast("bigint").alias("removed")
     )
@@ -188,12 +189,32 @@ def chat_text_length_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def chat_keywords(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that set each chat apart: frequent in it and found in few others."""
+    words = counts(spark, root).where("id is not null and chat_splits != ''")
+    chats = words.agg(F.count_distinct("id")).scalar()
+    spread = words.groupBy("chat_splits").agg(F.count(F.lit(1)).alias("df"))
+    scored = lookup_join(words, spread.where(F.col("df") < chats), "chat_splits").withColumn(
+        "score", F.round(F.col("cnt") * F.ln(chats / F.col("df")), 6)
+    )
+    best_first = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("chat_splits"))
+    ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n)
+    return ranked.select("id", "rank", "chat_splits", "cnt", "score")
+
+
+def chat_index_documents(spark: SparkSession, root: str, index: str = "chatidx/freqwords") -> DataFrame:
+    """The word counts as bulk-load files of the dashboard's search index, read back from them."""
+    out = run_dir(spark, "chat_index_documents")
+    write_bulk_documents(counts(spark, root), index, ["id", "chat_splits"], out)
+    return read_bulk_documents(spark, out, "id int, chat_splits string, cnt bigint")
+
+
 # ---------------------------------------------------------------- activity
 
 
 def agent_customer_turns(spark: SparkSession, root: str) -> DataFrame:
     """Per chat: customer, agent and other messages, and when the chat was active."""
-    msgs = messages(spark, root).where(F.col("id").isNotNull())
+    msgs = turns(spark, root).where(F.col("id").isNotNull())
     who = F.col("agentcustind")
     return msgs.groupBy("id").agg(
         F.count_if(who == CUSTOMER).alias("customer_messages"),
@@ -206,7 +227,7 @@ def agent_customer_turns(spark: SparkSession, root: str) -> DataFrame:
 
 def chat_activity_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Messages and distinct chats per UTC hour and speaker indicator."""
-    msgs = messages(spark, root)
+    msgs = turns(spark, root)
     return msgs.groupBy(utc_hour("produced_at").alias("hour"), "agentcustind").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("id").alias("chats")
     )
@@ -279,7 +300,7 @@ def sessionize(msgs: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 36
 
 def chat_sessions(spark: SparkSession, root: str, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each chat, separated by more than thirty minutes of silence."""
-    return sessionize(messages(spark, root).where(F.col("id").isNotNull()), gap_seconds)
+    return sessionize(turns(spark, root).where(F.col("id").isNotNull()), gap_seconds)
 
 
 # ---------------------------------------------------------------- delivery
@@ -387,7 +408,7 @@ def approx_heavy_hitter_words(spark: SparkSession, root: str, phi: float = 0.01)
 
 def approx_daily_active_chats(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Messages per UTC day (exact) and an estimate of the distinct chats active that day."""
-    msgs = messages(spark, root).where(F.col("id").isNotNull())
+    msgs = turns(spark, root).where(F.col("id").isNotNull())
     return msgs.groupBy(utc_date("produced_at").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("id", rsd).alias("approx_chats")
     )
@@ -429,4 +450,4 @@ def response_times(msgs: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
 
 def chat_response_times(spark: SparkSession, root: str) -> DataFrame:
     """How quickly agents answer: per chat, waits from a customer message to the next agent message."""
-    return response_times(messages(spark, root).where(F.col("id").isNotNull()))
+    return response_times(turns(spark, root).where(F.col("id").isNotNull()))

@@ -191,3 +191,15 @@ SELECT id, count(*) AS customer_messages, count(wait) AS answered, avg(wait) AS
        max(wait) AS max_response_seconds
 FROM w GROUP BY id
 """
+
+CHAT_KEYWORDS_SQL = f"""
+WITH words AS (
+  SELECT * FROM ({CHAT_WORD_COUNTS_SQL}) WHERE id IS NOT NULL AND chat_splits <> ''
+), spread AS (
+  SELECT chat_splits, count(*) AS df, (SELECT count(DISTINCT id) FROM words) AS chats FROM words GROUP BY 1
+), scored AS (
+  SELECT id, chat_splits, cnt, round(cnt * ln(chats / df), 6) AS score
+  FROM words JOIN spread USING (chat_splits) WHERE df < chats
+)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY score DESC, chat_splits) AS rank, chat_splits, cnt, score
+FROM scored QUALIFY rank <= 10"""

@@ -16,8 +16,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.functions.text import first_field, join_fields
+from skein.functions.text import first_field, join_fields, parse_int32, parse_ymd_date
 from skein.operators.frame import PLAN_FIELDS, bind_fields, has_keys, mark_frame, strip_frame, with_fields
+from skein.operators.joins import lookup_join
 from skein.session import run_dir, table
 from skein.sinks.files import write_json, write_lines
 from skein.sources.text_files import read_lines
@@ -200,10 +201,13 @@ def plan_file_boundaries(spark: SparkSession, root: str) -> DataFrame:
     """Each file's header and its first and last data lines after cleansing."""
     marked = mark_frame(_lines(spark, root))
     data = F.when(F.col("is_data"), F.col("line_no"))
-    return marked.groupBy("source_file").agg(
+    ends = marked.groupBy("source_file").agg(F.min(data).alias("first_no"), F.max(data).alias("last_no"))
+    # Texts are taken only from the three lines of each file that are wanted.
+    wanted = lookup_join(marked, ends, "source_file").where("line_no = 0 or line_no = first_no or line_no = last_no")
+    return wanted.groupBy("source_file").agg(
         F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
-        F.min_by(F.when(F.col("is_data"), F.col("line")), data).alias("first_line"),
-        F.max_by(F.when(F.col("is_data"), F.col("line")), data).alias("last_line"),
+        F.max(F.when(F.col("line_no") == F.col("first_no"), F.col("line"))).alias("first_line"),
+        F.max(F.when(F.col("line_no") == F.col("last_no"), F.col("line"))).alias("last_line"),
     )
 
 
@@ -236,6 +240,37 @@ def plan_file_quality_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def plan_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per plan field: gaps, padding, distinct values, how many fit a type, and the most frequent value.
+
+    Values are counted first, so a frequent one reaches the later steps as one row.
+    """
+    merged = merged_of(records_of(_lines(spark, root)))
+    values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in PLAN_FIELDS])
+    counted = merged.select(F.inline(values)).groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_with(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    value = F.col("value")
+    profile = {
+        "records": F.sum("n"),
+        "empty": rows_with(value == ""),
+        "padded": rows_with(value.startswith(" ") | value.endswith(" ")),
+        "distinct_values": F.count(F.lit(1)),
+        "integers": rows_with(parse_int32(value).isNotNull()),
+        "dates": rows_with(parse_ymd_date(value).isNotNull()),
+    }
+    found = counted.groupBy("field").agg(
+        *[c.alias(name) for name, c in profile.items()],
+        F.max(F.length(value)).alias("max_length"),
+        F.min_by(value, F.struct(-F.col("n"), value)).alias("top_value"),
+        F.max("n").alias("top_count"),
+    )
+    every = spark.range(1).select(F.explode(F.array(*[F.lit(f) for f in PLAN_FIELDS])).alias("field"))
+    return every.join(found, "field", "left").fillna(0, [*profile, "top_count"])
+
+
 # ---------------------------------------------------------------- the whole job
 
 

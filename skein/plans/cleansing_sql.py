@@ -131,3 +131,17 @@ SELECT source_file, header_ok, header_repeats, footer_declared, data_lines,
        coalesce(footer_declared = data_lines, false) AS footer_ok, blank_lines, crlf
 FROM r
 """
+
+PLAN_COLUMN_PROFILE_SQL = f"""
+WITH held AS (
+  UNPIVOT (SELECT * EXCLUDE (source_file, line_no) FROM ({MERGED_PLAN_RECORDS_SQL})) ON * INTO NAME field VALUE value
+), counted AS (SELECT field, value, count(*) AS n FROM held GROUP BY ALL)
+SELECT field, sum(n)::BIGINT AS records, coalesce(sum(n) FILTER (value = ''), 0)::BIGINT AS empty,
+       coalesce(sum(n) FILTER (value LIKE ' %' OR value LIKE '% '), 0)::BIGINT AS padded,
+       count(*) AS distinct_values,
+       coalesce(sum(n) FILTER (regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS INT) IS NOT NULL), 0)::BIGINT
+         AS integers,
+       coalesce(sum(n) FILTER (regexp_full_match(value, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+         AND try_cast(value AS DATE) IS NOT NULL), 0)::BIGINT AS dates,
+       max(length(value)) AS max_length, first(value ORDER BY n DESC, value) AS top_value, max(n) AS top_count
+FROM counted GROUP BY field"""

@@ -249,11 +249,11 @@ def enrich_plans(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def kpi_of(enriched: DataFrame) -> DataFrame:
+def kpi_of(enriched: DataFrame, keys: list[str] = KPI_KEYS) -> DataFrame:
     """Mean numeric age and count of set ages per state, protocol and profession."""
-    return enriched.groupBy(*KPI_KEYS).agg(
+    return enriched.groupBy(*keys).agg(
         F.avg(parse_decimal("age")).alias("avg_age"), F.count("age").alias("count_age")
-    ).select("avg_age", "count_age", *KPI_KEYS)
+    ).select("avg_age", "count_age", *keys)
 
 
 def age_kpi(spark: SparkSession, root: str) -> DataFrame:
@@ -393,12 +393,14 @@ def curate_and_report(
     save_managed_table(curated, f"{database}.curated_plans_managed")
 
     enriched = enrich(unscrubbed, states_of(member_lines), customers_of(member_lines))
-    write_single_parquet(enriched, f"{out_dir}/enriched")
-    kpi = kpi_of(spark.read.parquet(f"{out_dir}/enriched"))
+    write_parquet(kpi_of(enriched), f"{out_dir}/kpi")
+    kpi = spark.read.parquet(f"{out_dir}/kpi")
     if jdbc_url:
         write_jdbc(kpi, jdbc_url, jdbc_table, jdbc_properties)
     else:
         kpi.write.mode("append").parquet(f"{out_dir}/kpi_export")
+    # One file means one writer, so nothing waits for it.
+    write_single_parquet(enriched, f"{out_dir}/enriched")
     unscrubbed.unpersist()
     return kpi
 

@@ -23,14 +23,14 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "member_lines")
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Every line with its parsed fields ``c0..c4`` and ``kind``.
+def classify(lines: DataFrame, *keep: str) -> DataFrame:
+    """Every line with its parsed fields ``c0..c4``, ``kind`` and the columns ``keep``.
 
     ``kind`` is 'blank' for lines of characters up to U+0020, 'customer' when
     all five fields are set, 'state' when the last three are NULL, and NULL
     (neither) otherwise.
     """
-    p = parsed_once(lines, csv_fields("line", [f"c{i}" for i in range(5)], most=most_fields(lines)), "source_file", "line_no", "line")
+    p = parsed_once(lines, csv_fields("line", [f"c{i}" for i in range(5)], most=most_fields(lines)), "source_file", "line_no", "line", *keep)
     c = [F.col(f"c{i}") for i in range(5)]
     is_customer = c[0].isNotNull() & c[1].isNotNull() & c[2].isNotNull() & c[3].isNotNull() & c[4].isNotNull()
     is_state = c[2].isNull() & c[3].isNull() & c[4].isNull()
@@ -39,25 +39,27 @@ def classify(lines: DataFrame) -> DataFrame:
         .when(is_customer, F.lit("customer"))
         .when(is_state, F.lit("state"))
     )
-    return p.select("source_file", "line_no", "line", kind.alias("kind"), *[x.alias(f"c{i}") for i, x in enumerate(c)])
+    return p.select("source_file", "line_no", "line", *keep, kind.alias("kind"), *[x.alias(f"c{i}") for i, x in enumerate(c)])
 
 
-def route_by_nulls(lines: DataFrame) -> DataFrame:
+def route_by_nulls(lines: DataFrame, *keep: str) -> DataFrame:
     """Customers (five set fields) and states (last three fields NULL), tagged by ``kind``."""
-    routed = classify(lines).where(F.col("kind").isin("customer", "state"))
+    routed = classify(lines, *keep).where(F.col("kind").isin("customer", "state"))
     cust = F.col("kind") == "customer"
     return routed.select(
         "kind",
         "source_file",
         "line_no",
+        *keep,
         *[F.when(cust, F.col(f"c{i}")).alias(n) for i, n in enumerate(CUSTOMER_FIELDS)],
         F.when(~cust, F.col("c0")).alias("stated"),
         F.when(~cust, F.col("c1")).alias("statedesc"),
     )
 
 
-def customers_of(lines: DataFrame) -> DataFrame:
-    return route_by_nulls(lines).where(F.col("kind") == "customer").select("source_file", "line_no", *CUSTOMER_FIELDS)
+def customers_of(lines: DataFrame, *keep: str) -> DataFrame:
+    customers = route_by_nulls(lines, *keep).where(F.col("kind") == "customer")
+    return customers.select("source_file", "line_no", *keep, *CUSTOMER_FIELDS)
 
 
 def states_of(lines: DataFrame) -> DataFrame:

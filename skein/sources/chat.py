@@ -98,10 +98,16 @@ def messages_of_parsed(parsed: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def parse_messages(records: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Messages of chat records: ``kafka_partition, kafka_offset, pos, id, chattext, agentcustind, produced_at``."""
-    src = distinct_records(records) if dedupe else records
-    return messages_of_parsed(parsed_values(src))
+def parse_messages(records: DataFrame, columns: list[str] = MESSAGE_COLUMNS) -> DataFrame:
+    """Messages of chat records, each delivered record counted once.
+
+    Copies of a record give equal messages, so they are dropped after parsing,
+    when only the wanted ``columns`` and the message's place in the topic are
+    left to shuffle.
+    """
+    place = [*RECORD_KEY, "pos"]
+    rows = messages_of_parsed(parsed_values(records)).select(*place, *[c for c in columns if c not in place])
+    return rows.distinct().select(*columns)
 
 
 def stop_list(stop_words: DataFrame, column: str = "stopword") -> DataFrame:

@@ -4,8 +4,12 @@ Every job checkpoints its source offsets and operator state, so a restart
 resumes where it stopped, and every sink is idempotent per micro-batch:
 batch outputs go to a ``batch_id=<n>`` partition that a replay overwrites,
 and keyed results are upserted as absolute values with the batch id as
-version. A redelivered record is dropped by streaming de-duplication on its
-(partition, offset) key, whose state is checkpointed with the offsets.
+version. Batch ids start anew with a new checkpoint, so a job refuses one when
+its target already holds output.
+
+A source of landed files may hold a record twice; such copies are dropped by
+their (partition, offset) key, whose state is checkpointed with the offsets. A
+topic never gives an offset twice, so with ``copies=False`` no such state is kept.
 
 At scale, run with the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``) so de-duplication and
@@ -15,6 +19,7 @@ count state live on local disk with incremental checkpoints.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +40,7 @@ from skein.sources.chat import (
 from skein.sources.text_files import number_lines
 from skein.operators.joins import measured_lookup
 from skein.plans.chat import as_sessions, session_pieces, stitch_sessions
-from skein.streaming.keyed_store import last_version, replace_groups, upsert_by_key
+from skein.streaming.keyed_store import current_store, last_version, upsert_by_key
 
 HISTORY_DDL = "kafka_partition INT, kafka_offset BIGINT, pos INT, token_no INT, id INT, chat_splits STRING"
 
@@ -53,14 +58,26 @@ class Trigger:
         return writer.trigger(processingTime=f"{self.seconds} seconds")
 
 
-def unique_records(records: DataFrame) -> DataFrame:
+def unique_records(records: DataFrame, copies: bool = True) -> DataFrame:
     """Each (partition, offset) once across all micro-batches (checkpointed state)."""
-    return records.dropDuplicates(RECORD_KEY)
+    return records.dropDuplicates(RECORD_KEY) if copies else records
+
+
+def refuse_new_checkpoint(spark: SparkSession, checkpoint_dir: str, target: str) -> None:
+    """Fail when ``target`` holds files but ``checkpoint_dir`` none: new batches would mix with or replace old ones."""
+
+    def holds_files(folder: str) -> bool:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        return files.exists(path) and files.listFiles(path, True).hasNext()
+
+    if holds_files(target) and not holds_files(checkpoint_dir):
+        raise ValueError(f"{target} holds output of another checkpoint than {checkpoint_dir}")
 
 
-def token_stream(records: DataFrame, stops: DataFrame) -> DataFrame:
+def token_stream(records: DataFrame, stops: DataFrame, copies: bool = True) -> DataFrame:
     """Kept customer tokens of a record stream, against a static stop list."""
-    msgs = messages_of_parsed(parsed_values(unique_records(records)))
+    msgs = messages_of_parsed(parsed_values(unique_records(records, copies)))
     return remove_stop_words(all_customer_tokens(msgs), stops)
 
 
@@ -106,6 +123,8 @@ def run_chat_word_counts(
     run_seconds: float | None = 300,
     history_table: str = "chat_token_history",
     counts_table: str = "chat_word_counts_store",
+    copies: bool = True,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """The whole streaming chat job.
 
@@ -118,10 +137,15 @@ def run_chat_word_counts(
     into the keyed store ``counts_table``. History and counts are separate
     queries with separate checkpoints. Runs until the source is drained
     (``Trigger(available_now=True)``) or for ``run_seconds``.
+
+    ``publish``, a function of the changed counts and the batch id, takes the
+    place of the keyed store, such as ``skein.sinks.files.upsert_documents``
+    for a search index.
     """
     trigger = trigger or Trigger()
+    refuse_new_checkpoint(spark, checkpoint_dir, out_dir)
     stops = stop_list(stop_words)
-    tokens = token_stream(records, stops)
+    tokens = token_stream(records, stops, copies)
     create_history_table(spark, history_table, f"{out_dir}/history")
 
     def append_history(batch: DataFrame, batch_id: int) -> None:
@@ -137,9 +161,7 @@ def run_chat_word_counts(
         batch.sparkSession.catalog.refreshTable(history_table)
 
     def upsert_counts(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         upsert_by_key(batch, counts_table, ["id", "chat_splits"], f"{out_dir}/counts", batch_id, increasing=True)
-        batch.unpersist()
 
     history = trigger.apply(
         tokens.writeStream.foreachBatch(append_history).option("checkpointLocation", f"{checkpoint_dir}/history")
@@ -147,19 +169,25 @@ def run_chat_word_counts(
     counts = tokens.groupBy("id", "chat_splits").agg(F.count(F.lit(1)).alias("cnt"))
     counter = trigger.apply(
         counts.writeStream.outputMode("update")
-        .foreachBatch(upsert_counts)
+        .foreachBatch(publish or upsert_counts)
         .option("checkpointLocation", f"{checkpoint_dir}/counts")
     ).start()
     await_queries([history, counter], run_seconds)
 
 
 def run_raw_landing(
-    records: DataFrame, out_dir: str, checkpoint_dir: str, trigger: Trigger | None = None, run_seconds: float | None = None
+    records: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    trigger: Trigger | None = None,
+    run_seconds: float | None = None,
+    copies: bool = True,
 ) -> None:
     """Land each (partition, offset) of the topic exactly once as raw Parquet under ``out_dir``."""
     trigger = trigger or Trigger(available_now=True)
+    refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
     query = trigger.apply(
-        unique_records(records)
+        unique_records(records, copies)
         .writeStream.foreachBatch(lambda df, bid: write_batch_partition(df, out_dir, bid))
         .option("checkpointLocation", checkpoint_dir)
     ).start()
@@ -173,10 +201,12 @@ def run_stop_word_filter(
     checkpoint_dir: str,
     trigger: Trigger | None = None,
     run_seconds: float | None = None,
+    copies: bool = True,
 ) -> None:
     """Land the surviving customer tokens of the live stream, per micro-batch, under ``out_dir``."""
     trigger = trigger or Trigger(available_now=True)
-    tokens = token_stream(records, stop_list(stop_words)).select(
+    refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
+    tokens = token_stream(records, stop_list(stop_words), copies).select(
         "kafka_partition", "kafka_offset", "pos", "token_no", "id", "chat_splits"
     )
     query = trigger.apply(
@@ -196,6 +226,7 @@ def run_windowed_word_counts(
     window: str = "10 minutes",
     trigger: Trigger | None = None,
     run_seconds: float | None = None,
+    copies: bool = True,
 ) -> None:
     """Customer word counts per event-time window, accepting late records.
 
@@ -203,7 +234,8 @@ def run_windowed_word_counts(
     window's state stays open and the updated count is upserted again.
     """
     trigger = trigger or Trigger(available_now=True)
-    tokens = token_stream(records, stop_list(stop_words))
+    refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
+    tokens = token_stream(records, stop_list(stop_words), copies)
     counts = tokens.groupBy(F.window("produced_at", window).alias("w"), "chat_splits").agg(
         F.count(F.lit(1)).alias("cnt")
     )
@@ -212,9 +244,7 @@ def run_windowed_word_counts(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         upsert_by_key(batch, store_table, ["window_start", "chat_splits"], out_dir, batch_id, increasing=True)
-        batch.unpersist()
 
     query = trigger.apply(
         rows.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
@@ -234,6 +264,7 @@ def run_plan_file_ingest(
     ``rejects``, both per batch and overwritten on replay.
     """
     trigger = trigger or Trigger(available_now=True)
+    refuse_new_checkpoint(lines.sparkSession, checkpoint_dir, out_dir)
 
     def cleanse(batch: DataFrame, batch_id: int) -> None:
         held: list[DataFrame] = []
@@ -262,6 +293,7 @@ def run_daily_active_chats(
     rsd: float = 0.01,
     trigger: Trigger | None = None,
     run_seconds: float | None = None,
+    copies: bool = True,
 ) -> None:
     """Messages and estimated active chats per UTC day, kept by a stream.
 
@@ -270,15 +302,14 @@ def run_daily_active_chats(
     values are upserted into ``store_table``.
     """
     trigger = trigger or Trigger(available_now=True)
-    msgs = messages_of_parsed(parsed_values(unique_records(records))).where(F.col("id").isNotNull())
+    refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
+    msgs = messages_of_parsed(parsed_values(unique_records(records, copies))).where(F.col("id").isNotNull())
     daily = msgs.groupBy(utc_date("produced_at").alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("id", rsd).alias("approx_chats")
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         upsert_by_key(batch, store_table, ["day"], out_dir, batch_id, increasing=True)
-        batch.unpersist()
 
     query = trigger.apply(
         daily.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
@@ -294,6 +325,7 @@ def run_chat_sessions(
     gap_seconds: int = 1800,
     trigger: Trigger | None = None,
     run_seconds: float | None = None,
+    copies: bool = True,
 ) -> None:
     """Chat sessions kept by a stream; a late record may merge two stored sessions.
 
@@ -306,7 +338,8 @@ def run_chat_sessions(
     twice.
     """
     trigger = trigger or Trigger(available_now=True)
-    msgs = messages_of_parsed(parsed_values(unique_records(records))).where(F.col("id").isNotNull())
+    refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
+    msgs = messages_of_parsed(parsed_values(unique_records(records, copies))).where(F.col("id").isNotNull())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -320,7 +353,7 @@ def run_chat_sessions(
         touched = None
         if spark.catalog.tableExists(store_table):
             touched, small = measured_lookup(batch.select(F.col("id").alias("__t")).distinct())
-            stored = spark.table(store_table).join(
+            stored = current_store(spark, store_table).join(
                 F.broadcast(touched) if small else touched, F.col("id") == F.col("__t"), "left_semi"
             )
             pieces = pieces.unionByName(
@@ -334,7 +367,7 @@ def run_chat_sessions(
             )
         sessions = as_sessions(stitch_sessions(pieces, gap_seconds))
         if not batch.isEmpty():
-            replace_groups(sessions, store_table, ["id"], out_dir, batch_id)
+            upsert_by_key(sessions, store_table, ["id"], out_dir, batch_id)
         if touched is not None:
             touched.unpersist()
         batch.unpersist()

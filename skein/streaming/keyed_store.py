@@ -1,137 +1,112 @@
-"""A keyed document store on Parquet with atomic snapshot publication.
-
-The store is a catalog table. Each upsert writes a complete new snapshot
-folder (the old rows whose keys were not updated, plus the updated rows)
-and only then points the table at it with ``ALTER TABLE ... SET LOCATION``,
-a single catalog update. Readers therefore see the previous snapshot or the
-new one, never a half-written one, and a failed upsert leaves the store as
-it was.
-
-Every row carries the ``_version`` of the upsert that wrote it (such as a
-micro-batch id). A key keeps the row of the highest version, so replaying an
-older upsert after a newer one changes nothing, and replaying the same
-upsert gives the same store: writes are idempotent.
+"""A keyed document store on Parquet that takes upserts without rewriting what it holds.
+
+The store is a catalog table with one partition per upsert. An upsert writes
+only its own rows to a new folder and then names that folder in the catalog,
+a single update, so readers see all of an upsert or nothing of it. Of each
+key, readers take the rows of the highest version. An older upsert may
+therefore arrive late, and one that is repeated replaces itself.
+
+Every so many upserts the partitions are folded into one. The folded rows
+keep their versions and are named before the old partitions go, so readers
+see the same rows throughout. Folders that were folded are deleted at the
+next fold, which leaves running reads time to end, and only if this process
+wrote them; those of an earlier process stay for whoever owns the storage.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.operators.joins import measured_lookup
-
 VERSION = "_version"
+PART = "_part"
+KEYS = "store.keys"
 
+FOLD_AFTER = 50
 
-def _same_key(left: DataFrame, right: DataFrame, keys: list[str], prefix: str) -> Column:
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[f"{prefix}{k}"])
-        cond = part if cond is None else cond & part
-    return cond
+# Folders written by this process, by table and partition, and those that the last fold replaced.
+_written: dict[str, dict[str, str]] = {}
+_replaced: dict[str, list[str]] = {}
 
 
 def upsert_by_key(
-    updates: DataFrame, table: str, keys: list[str], root: str, version: int, increasing: bool = False
-) -> DataFrame:
-    """Merge ``updates`` into the store ``table`` under ``root``, replacing equal keys.
-
-    Keys compare with NULL equal to NULL. Creates the table if absent. The
-    updates of one upsert (one micro-batch) are the size-checked broadcast
-    side; the store is read in place and never shuffled. With ``increasing``
+    updates: DataFrame,
+    table: str,
+    keys: list[str],
+    root: str,
+    version: int,
+    increasing: bool = False,
+    fold_after: int = FOLD_AFTER,
+) -> None:
+    """Replace the rows of every key in ``updates`` in the store ``table`` under ``root``.
+
+    Keys compare with NULL equal to NULL; a key may have several rows, which
+    are replaced together. Creates the table if absent. With ``increasing``
     (micro-batch ids, which only grow; a replay repeats the same id) an
     older version than the store's is refused: it comes from a query with a
-    new checkpoint, whose counts start anew. Returns the store as published.
+    new checkpoint, whose counts start anew.
     """
     spark = updates.sparkSession
-    incoming = updates.withColumn(VERSION, F.lit(version).cast("bigint"))
-    columns = [*updates.columns, VERSION]
-    if spark.catalog.tableExists(table):
-        current = spark.table(table).select(*columns)
-        probe, small = measured_lookup(
-            incoming.select(*[F.col(k).alias(f"__u_{k}") for k in keys], F.col(VERSION).alias("__uv"))
+    newest = last_version(spark, table)
+    if increasing and newest is not None and newest > version:
+        raise ValueError(f"{table} holds version {newest}, but {version} comes: it belongs to another checkpoint")
+    rows = updates.withColumn(VERSION, F.lit(version).cast("bigint"))
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+        spark.sql(
+            f"CREATE TABLE {table} ({columns}, {PART} STRING) USING parquet PARTITIONED BY ({PART}) "
+            f"LOCATION '{root.rstrip('/')}' TBLPROPERTIES ('{KEYS}' = '{','.join(keys)}')"
         )
-        matched = current.join(F.broadcast(probe) if small else probe, _same_key(current, probe, keys, "__u_"), "left")
-        newer_kept = F.col(VERSION) > F.col("__uv")
-        kept = matched.where(F.col("__uv").isNull() | newer_kept).select(*columns)
-        newest = last_version(spark, table)
-        if increasing and newest is not None and newest > version:
-            probe.unpersist()
-            raise ValueError(f"{table} holds version {newest}, but {version} comes: it belongs to another checkpoint")
-        if newest is not None and newest > version:
-            # A replay of an older upsert: stored rows that are newer than
-            # their update win. They are a subset of the update keys, so at
-            # most as large as ``probe``.
-            stale = matched.where(F.col("__uv").isNotNull() & newer_kept).select(
-                *[F.col(k).alias(f"__s_{k}") for k in keys]
-            )
-            fresh = incoming.join(
-                F.broadcast(stale) if small else stale, _same_key(incoming, stale, keys, "__s_"), "left_anti"
-            )
-        else:
-            fresh = incoming
-        merged = kept.unionByName(fresh.select(*columns))
-        published = _publish(spark, merged.select(*columns), table, root, version)
-        probe.unpersist()
-        return published
-    return _publish(spark, incoming.select(*columns), table, root, version)
-
-
-def _publish(spark, merged: DataFrame, table: str, root: str, version: int) -> DataFrame:
-    """Write a complete snapshot folder, then point the table at it in one catalog update."""
-    snapshot = f"{root.rstrip('/')}/snapshot-{version}-{uuid.uuid4().hex}"
-    merged.write.parquet(snapshot)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{snapshot}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{snapshot}'")
-    return spark.table(table)
+    _publish(rows, table, root, str(version))
+    if len(_parts(spark, table)) > fold_after:
+        fold(spark, table, root)
 
 
-def read_store(table: DataFrame) -> DataFrame:
-    """The store's rows without the version column."""
-    return table.drop(VERSION)
+def fold(spark: SparkSession, table: str, root: str) -> None:
+    """Write the store's current rows as one partition, which takes the place of all others."""
+    old = _parts(spark, table)
+    _publish(_current(spark, table), table, root, f"{last_version(spark, table)}-{uuid.uuid4().hex}")
+    spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION ({PART} = '{p}')" for p in old))
+    for folder in _replaced.pop(table, []):
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    mine = _written[table]
+    _replaced[table] = [mine.pop(p) for p in old if p in mine]
 
 
-def current_store(spark, table: str) -> DataFrame:
-    """The store as last published, seen from any session.
+def current_store(spark: SparkSession, table: str) -> DataFrame:
+    """The store's rows as last published, seen from any session."""
+    return _current(spark, table).drop(VERSION)
 
-    Streaming batches publish from the query's own session; refreshing drops
-    this session's cached location of the table first.
-    """
-    spark.catalog.refreshTable(table)
-    return spark.table(table).drop(VERSION)
+
+def last_version(spark: SparkSession, table: str) -> int | None:
+    """The newest version written to the store, or None when it does not exist yet."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return max((int(p.split("-")[0]) for p in _parts(spark, table)), default=None)
 
 
-def replace_groups(rows: DataFrame, table: str, group_keys: list[str], root: str, version: int) -> DataFrame:
-    """Replace every stored row of the groups present in ``rows`` by ``rows`` (creating the table if absent).
+def _parts(spark: SparkSession, table: str) -> list[str]:
+    return [row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
-    Used when one update can change a group's keys, such as sessions that
-    merge. The groups touched are the size-checked broadcast side; the store
-    is read in place. Published atomically like ``upsert_by_key``.
-    """
+
+def _publish(rows: DataFrame, table: str, root: str, part: str) -> None:
+    """Write ``rows`` to a new folder, then make it the partition ``part`` in one catalog update."""
     spark = rows.sparkSession
-    incoming = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
-    columns = [*rows.columns, VERSION]
-    if spark.catalog.tableExists(table):
-        current = spark.table(table).select(*columns)
-        touched, small = measured_lookup(
-            incoming.select(*[F.col(k).alias(f"__g_{k}") for k in group_keys]).distinct()
-        )
-        side = F.broadcast(touched) if small else touched
-        kept = current.join(side, _same_key(current, touched, group_keys, "__g_"), "left_anti")
-        published = _publish(spark, kept.unionByName(incoming.select(*columns)), table, root, version)
-        touched.unpersist()
-        return published
-    return _publish(spark, incoming.select(*columns), table, root, version)
+    folder = f"{root.rstrip('/')}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    if part in _parts(spark, table):
+        spark.sql(f"ALTER TABLE {table} PARTITION ({PART} = '{part}') SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({PART} = '{part}') LOCATION '{folder}'")
+    _written.setdefault(table, {})[part] = folder
 
 
-def last_version(spark, table: str) -> int | None:
-    """The newest version written to the store, or None when it does not exist yet."""
-    if not spark.catalog.tableExists(table):
-        return None
-    value = spark.table(table).agg(F.max(VERSION)).first()[0]
-    return None if value is None else int(value)
+def _current(spark: SparkSession, table: str) -> DataFrame:
+    # Streaming batches publish from the query's own session, so this one may hold an older state.
+    spark.catalog.refreshTable(table)
+    keys = spark.sql(f"SHOW TBLPROPERTIES {table} ('{KEYS}')").first()["value"].split(",")
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc(), F.col(PART).desc())
+    return spark.table(table).withColumn("__age", F.rank().over(newest_first)).where("__age = 1").drop("__age", PART)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["plan_lines", "member_lines", "chat_messages", "stop_words"]
+TABLES = ["plan_lines", "member_lines", "member_deliveries", "chat_messages", "stop_words"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
