@@ -84,4 +84,4 @@ def validate_typed(
 def read_positional_csv(spark, paths: str | list[str], width: int) -> DataFrame:
     """Headerless CSV files as ``width`` string columns ``_c0..``; short rows are padded with NULL."""
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
-    return spark.read.schema(schema).option("header", False).csv(paths)
+    return spark.read.schema(schema).option("header", False).option("lineSep", "\n").csv(paths)

@@ -78,3 +78,14 @@ def test_chat_dedup_is_a_hash_aggregate(spark, small):
 def test_typed_read_parses_each_line_once(spark, small):
     text = plan_text(curation.read_plans_typed(spark, small))
     assert text.count("from_csv(") == 1
+
+
+def test_message_texts_stay_out_of_the_shuffle_when_unused(spark, small):
+    text = plan_text(chat.agent_customer_turns(spark, small))
+    grouped = [line for line in text.splitlines() if line.startswith(("Keys", "Arguments: hashpartitioning"))]
+    assert grouped and not any("chattext" in line or "value" in line for line in grouped)
+
+
+def test_file_boundaries_sort_no_lines_but_those_wanted(spark, small):
+    text = plan_text(cleansing.plan_file_boundaries(spark, small))
+    assert "min_by" not in text and "max_by" not in text

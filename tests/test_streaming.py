@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from skein.sources.chat import customer_tokens, word_counts
 from skein.streaming import chat_jobs as jobs
 from skein.streaming.keyed_store import current_store, upsert_by_key
@@ -136,3 +138,44 @@ def test_stream_sessions_merge_on_late_record_and_skip_replays(spark, scratch):
         msgs = parse_messages(spark.createDataFrame(data, RECORD_SCHEMA)).where("id IS NOT NULL")
         assert got == sorted(map(tuple, sessionize(msgs).collect()))
     assert len(got) == 1 and got[0][3] == 4 and got[0][4] == 3
+
+
+def test_folding_keeps_the_rows_and_removes_what_it_replaced(spark, scratch):
+    name, schema = "store_fold_test", "id int, cnt long"
+    for version in range(12):
+        rows = spark.createDataFrame([(version % 3, version), (None, version)], schema)
+        upsert_by_key(rows, name, ["id"], scratch, version, increasing=True, fold_after=3)
+    assert sorted(map(tuple, current_store(spark, name).collect()), key=str) == [(0, 9), (1, 10), (2, 11), (None, 11)]
+    upsert_by_key(spark.createDataFrame([(5, 1)], schema), name, ["id"], scratch, 11, increasing=True)
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() <= 4
+    assert len([f for f in os.listdir(scratch) if f.startswith("rows-")]) < 12
+
+
+def test_a_new_checkpoint_over_old_output_is_refused(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    land(spark, landing, BATCHES[0])
+    records = file_records(spark, landing, files_per_trigger=1)
+    jobs.run_raw_landing(records, out, os.path.join(scratch, "first"))
+    jobs.run_raw_landing(records, out, os.path.join(scratch, "first"))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.run_raw_landing(records, out, os.path.join(scratch, "second"))
+    assert jobs.read_batches(spark, out).count() == len(BATCHES[0])
+
+
+def test_counts_can_go_to_another_sink(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    land(spark, landing, BATCHES[0])
+    sent = []
+    jobs.run_chat_word_counts(
+        spark,
+        file_records(spark, landing),
+        spark.createDataFrame([("the",)], "stopword string"),
+        f"{scratch}/out",
+        f"{scratch}/checkpoint",
+        trigger=jobs.Trigger(available_now=True),
+        history_table="history_other_sink",
+        copies=False,
+        publish=lambda counts, batch: sent.extend(counts.collect()),
+    )
+    assert {(r["id"], r["chat_splits"]): r["cnt"] for r in sent}[(1, "bill")] == 1
+    assert not spark.catalog.tableExists("chat_word_counts_store")
