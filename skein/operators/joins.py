@@ -90,7 +90,7 @@ def split_hot_keys_join(
     a count per key (partially aggregated map-side); there are at most
     rows / ``hot_key_rows`` of them. Rows of those keys join the lookup rows
     of just those keys by broadcast, so they are never shuffled; the other
-    rows take a shuffle join. When even the hot keys' lookup rows are too
+    rows take a shuffle join. When the hot keys or their lookup rows are too
     big to broadcast, adaptive skew handling is left to split them.
     """
     hot = (
@@ -100,7 +100,7 @@ def split_hot_keys_join(
         .select(*keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    if hot.isEmpty():
+    if hot.isEmpty() or not fits_broadcast(hot, max_bytes):
         return fact.join(lookup, keys, how)
     hot_lookup = lookup.join(F.broadcast(hot), keys, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     if not fits_broadcast(hot_lookup, max_bytes):

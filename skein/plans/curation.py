@@ -15,7 +15,7 @@ import datetime as dt
 import hashlib
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import classify_protocol, composite_key, parse_decimal, parse_int32, parse_ymd_date
@@ -23,6 +23,7 @@ from skein.functions.text import scrub_special_chars
 from skein.operators.frame import PLAN_FIELDS
 from skein.operators.joins import lookup_join
 from skein.operators.relational import cache_shared
+from skein.plans.cleansing import records_of, rejects_of
 from skein.plans.members import customers_of, states_of
 from skein.session import run_dir, table
 from skein.sinks.files import (
@@ -129,6 +130,44 @@ def typed_plan_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def without_surplus_fields(line: str, width: int) -> Column:
+    """A CSV line less the empty fields at its end, as long as it has more than ``width`` fields."""
+    text = F.regexp_replace(line, r'(?<![^,])""(?![^,])', "")
+    separators = F.regexp_replace(text, r'(?<![^,])"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    surplus = F.length(separators) - F.length(F.replace(separators, F.lit(","))) + 1 - width
+    empty = F.length(text) - F.length(F.rtrim(text, F.lit(",")))
+    return F.left(text, F.length(text) - F.greatest(F.lit(0), F.least(surplus, empty)))
+
+
+def recover_rejects(rejects: DataFrame, out_dir: str) -> DataFrame:
+    """Quarantined plan lines that are whole records once quotes and surplus commas are minded.
+
+    A line counts as one if it has ten fields then, both issuer ids, and integers and a date that the
+    typed read accepts. Returns ``source``, ``line_no`` and the ten fields as text, an empty field as
+    empty text. The other rejects are written to ``lost`` under ``out_dir``, those recovered to
+    ``recovered``; both are replaced.
+    """
+    fields = csv_fields("line", PLAN_FIELDS, flag_width=True, most=most_fields(rejects, "raw_line"))
+    parsed = parsed_once(rejects.withColumn("line", without_surplus_fields("raw_line", len(PLAN_FIELDS))), fields, *rejects.columns)
+    whole = validate_typed(parsed, INT_FIELDS, DATE_FIELDS).isNull() & F.col("IssuerId").isNotNull() & F.col("IssuerId2").isNotNull()
+    judged = cache_shared(parsed.withColumn("whole", whole))
+    write_json(judged.where("not whole").select(*rejects.columns), f"{out_dir}/lost", partition_by="source")
+    write_parquet(
+        judged.where("whole").select("source", "line_no", *[F.coalesce(f, F.lit("")).alias(f) for f in PLAN_FIELDS]),
+        f"{out_dir}/recovered",
+    )
+    judged.unpersist()
+    return rejects.sparkSession.read.parquet(f"{out_dir}/recovered")
+
+
+def recover_plan_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Plan records that only a quoted comma or surplus trailing commas had sent to quarantine."""
+    rejects = cache_shared(rejects_of(records_of(_plan_lines(spark, root))))
+    recovered = recover_rejects(rejects, run_dir(spark, "recover_plan_rejects"))
+    rejects.unpersist()
+    return recovered
+
+
 # ---------------------------------------------------------------- curation
 
 
@@ -243,10 +282,15 @@ def enriched_of(spark: SparkSession, root: str, as_of: dt.datetime | None = None
 
 
 def enrich_plans(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched plans, published as exactly one Parquet file and read back from it."""
+    """Enriched plans, also published as exactly one Parquet file.
+
+    The rows are written in parallel first; the one file is a copy of them, so no reader waits on its single writer.
+    """
     out = run_dir(spark, "enrich_plans")
-    write_single_parquet(enriched_of(spark, root), out)
-    return spark.read.parquet(out)
+    write_parquet(enriched_of(spark, root), f"{out}/rows")
+    enriched = spark.read.parquet(f"{out}/rows")
+    write_single_parquet(enriched, f"{out}/published")
+    return enriched
 
 
 def kpi_of(enriched: DataFrame, keys: list[str] = KPI_KEYS) -> DataFrame:

@@ -4,6 +4,7 @@ The load stamp depends on the run, so queries returning ``sysdt``/``systs``
 take it from a ``{as_of}`` placeholder that tests fill with a fixed time.
 """
 
+from skein.plans.cleansing_sql import PLAN_FRAME_CTE
 from skein.plans.members_sql import DECIMAL_AGE, MEMBER_CTE
 
 # Plan lines parsed as CSV, with the first failed check of each non-blank line.
@@ -136,3 +137,21 @@ SELECT custid, count(*) AS plans, count(DISTINCT statedesc) AS states, count(DIS
        min(BusinessDate) AS first_date, max(BusinessDate) AS last_date
 FROM enriched GROUP BY custid
 """
+
+# Quarantined lines split with quotes minded; past the tenth field only empty ones may follow.
+RECOVER_PLAN_REJECTS_SQL = PLAN_FRAME_CTE + r"""
+, parsed AS (
+  SELECT source, line_no,
+         list_transform(regexp_extract_all(',' || raw_line, ',("[^"]*"|[^,]*)', 1),
+                        lambda f: CASE WHEN len(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"') THEN f[2:-2] ELSE f END) AS f
+  FROM rejects
+)
+SELECT source, line_no, f[1] AS IssuerId, f[2] AS IssuerId2, f[3] AS BusinessDate, f[4] AS StateCode, f[5] AS SourceName,
+       f[6] AS NetworkName, f[7] AS NetworkURL, f[8] AS custnum, f[9] AS MarketCoverage, f[10] AS DentalOnlyPlan
+FROM parsed
+WHERE len(f) >= 10 AND len(list_filter(f[11:], lambda x: x <> '')) = 0
+  AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+  AND (f[8] = '' OR (regexp_full_match(f[8], '[+-]?[0-9]+') AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL))
+  AND (f[3] = '' OR (regexp_full_match(f[3], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND try_strptime(f[3], '%Y-%m-%d') IS NOT NULL))
+"""

@@ -20,6 +20,7 @@ CASES = [
     (m.member_file_quality_report, mq.MEMBER_FILE_QUALITY_REPORT_SQL),
     (cu.read_plans_typed, cq.READ_PLANS_TYPED_SQL),
     (cu.typed_plan_rejects, cq.TYPED_PLAN_REJECTS_SQL),
+    (cu.recover_plan_rejects, cq.RECOVER_PLAN_REJECTS_SQL),
     (cu.select_columns_by_type, cq.SELECT_COLUMNS_BY_TYPE_SQL),
     (cu.network_name_catalog, cq.NETWORK_NAME_CATALOG_SQL),
     (cu.issuer_network_summary, cq.ISSUER_NETWORK_SUMMARY_SQL),

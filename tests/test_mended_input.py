@@ -70,3 +70,25 @@ def test_a_failed_stream_ends_the_others(spark):
     with pytest.raises(Exception, match="made to fail"):
         await_queries(queries, 120)
     assert time.monotonic() - began < 60 and not queries[0].isActive
+
+
+def test_rejects_recovered_by_quotes_and_surplus_commas(spark, scratch):
+    lines = {
+        1: '1,2,2019-10-01,TX,s,"Gold, Inc",http://a,7,m,n',
+        2: RECORD.format(7) + ",,",
+        3: '1,2,,TX,"a, b",Net,http://a,,,,"",',
+        4: "1,2,2019-10-01,TX,s,Net,http://a,b,7,m,n",
+        5: RECORD.format(7) + "," * 30_000,
+        6: ',2,2019-10-01,TX,s,"Gold, Inc",http://a,7,m,n',
+        7: "1,2,2019-10-01",
+        8: RECORD.format(7) + ",,x",
+    }
+    rejects = spark.createDataFrame(
+        [("f", no, 0, line.split(",")[0], line) for no, line in lines.items()],
+        "source string, line_no long, field_count int, first_field string, raw_line string",
+    )
+    found = {r["line_no"]: r for r in curation.recover_rejects(rejects, f"{scratch}/out").collect()}
+    assert sorted(found) == [1, 2, 3, 5]
+    assert found[1]["NetworkName"] == "Gold, Inc" and found[2]["DentalOnlyPlan"] == "n"
+    assert tuple(found[3])[2:] == ("1", "2", "", "TX", "a, b", "Net", "http://a", "", "", "")
+    assert {r["line_no"] for r in spark.read.json(f"{scratch}/out/lost").collect()} == {4, 6, 7, 8}
