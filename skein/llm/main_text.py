@@ -34,6 +34,10 @@ _INLINE = frozenset(
     "time tt u var wbr".split()
 )
 _NEVER_CLOSED = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Where one of these begins or ends, an open paragraph ends, too.
+_ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote body div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
+)
 _DIVISIONS = frozenset("article body div main section td".split())
 _SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
@@ -60,6 +64,8 @@ class _Lines(HTMLParser):
         self.divisions = 0
 
     def handle_starttag(self, tag, attrs):
+        if self.passing == "p" and tag in _ENDS_PARAGRAPH:
+            self.passing = None
         if self.passing:
             self.depth += tag == self.passing
             return
@@ -85,6 +91,8 @@ class _Lines(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if self.passing == "p" and tag in _ENDS_PARAGRAPH - {"p"}:
+            self.passing = None
         if self.passing:
             self.depth -= tag == self.passing
             if not self.depth:
@@ -112,7 +120,7 @@ class _Lines(HTMLParser):
 
 
 def main_text(html: str | None) -> str:
-    """The main text of a page, its blocks joined by line ends; empty if there is none."""
+    """The main text of a page, its blocks apart by an empty line; empty if there is none."""
     page = _Lines()
     page.feed(html or "")
     page.close()
@@ -123,7 +131,7 @@ def main_text(html: str | None) -> str:
     ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
     smooth = np.convolve(ratios, _SMOOTHING / _SMOOTHING.sum())[2:-2]
     content = {line.division for line, ratio in zip(lines, smooth) if ratio >= min(smooth.std() or smooth.max(), smooth.max())}
-    return "\n".join(line.text for line in lines if line.division in content)
+    return "\n\n".join(line.text for line in lines if line.division in content)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "main_text") -> DataFrame:
