@@ -140,7 +140,8 @@ class _Scorer(dict):
 
     def __call__(self, text: str | None) -> tuple[str, float]:
         words = _WORD.findall((text or "").lower())
-        if not words or not self.model.languages:
+        # Numerals such as one half make words, but aren't letters.
+        if not self.model.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         if len(self) > REMEMBERED_WORDS:
             self.clear()

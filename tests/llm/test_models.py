@@ -60,7 +60,7 @@ def test_language_of_known_and_unseen_words(spark):
 
     labelled = rows(spark, 90, made, "lang string").unionByName(rows(spark, 3, lambda i: ("zz", None), "lang string"))
     model = language.fit_language(labelled)
-    held = [made(i) for i in range(100, 160)] + [("qqqheit Qqheit", "bb"), ("12 -", "und"), (None, "und")]
+    held = [made(i) for i in range(100, 160)] + [("qqqheit Qqheit", "bb"), ("12 - ½ ²", "und"), (None, "und")]
     found = language.predict_language(documents(spark, [t for t, _ in held]), model)
     assert accuracy(found, {i: y for i, (_, y) in enumerate(held, 1)}, lambda r: r["lang"]) == 1
     odd = language.predict_language(documents(spark, ODD_TEXTS), model).collect()
