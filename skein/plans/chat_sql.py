@@ -201,5 +201,5 @@ WITH words AS (
   SELECT id, chat_splits, cnt, round(cnt * ln(chats / df), 6) AS score
   FROM words JOIN spread USING (chat_splits) WHERE df < chats
 )
-SELECT id, row_number() OVER (PARTITION BY id ORDER BY score DESC, chat_splits) AS rank, chat_splits, cnt, score
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY score DESC, chat_splits) AS INTEGER) AS rank, chat_splits, cnt, score
 FROM scored QUALIFY rank <= 10"""

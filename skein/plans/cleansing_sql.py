@@ -143,5 +143,5 @@ SELECT field, sum(n)::BIGINT AS records, coalesce(sum(n) FILTER (value = ''), 0)
          AS integers,
        coalesce(sum(n) FILTER (regexp_full_match(value, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
          AND try_cast(value AS DATE) IS NOT NULL), 0)::BIGINT AS dates,
-       max(length(value)) AS max_length, first(value ORDER BY n DESC, value) AS top_value, max(n) AS top_count
+       max(length(value))::INT AS max_length, first(value ORDER BY n DESC, value) AS top_value, max(n) AS top_count
 FROM counted GROUP BY field"""

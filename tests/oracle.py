@@ -9,6 +9,18 @@ import os
 
 import duckdb
 
+# Spark's names of DuckDB's column types.
+TYPES = {
+    "VARCHAR": "string",
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
 TABLES = ["plan_lines", "member_lines", "member_deliveries", "chat_messages", "stop_words"]
 
 
@@ -44,14 +56,16 @@ def rows_of_spark(df) -> list[tuple]:
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=_key)
 
 
-def rows_of_sql(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+def rows_of_sql(root: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Name and Spark type of each column, and the rows."""
     rel = duck(root).sql(sql)
-    return rel.columns, sorted((tuple(norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    columns = [(name.lower(), TYPES[str(kind)]) for name, kind in zip(rel.columns, rel.types)]
+    return columns, sorted((tuple(norm(v) for v in r) for r in rel.fetchall()), key=_key)
 
 
 def assert_same(df, root: str, sql: str) -> None:
-    cols, expected = rows_of_sql(root, sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    columns, expected = rows_of_sql(root, sql)
+    assert [(name.lower(), kind) for name, kind in df.dtypes] == columns
     got = rows_of_spark(df)
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
