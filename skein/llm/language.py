@@ -14,19 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.llm.shared import labelled_sample
 
-# Labelled documents that frequencies are taken from, at most about, and the words and n-grams kept.
+# For each language: labelled documents that frequencies are taken from, at most about, and the words and n-grams kept.
 TRAINING_ROWS = 4_000
-VOCABULARY = 200_000
+VOCABULARY = 50_000
 GRAM_SIZES = (4, 3, 2, 1)
 BACKOFF = 0.4
 UNKNOWN = "und"
-# Words whose scores a worker remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+# Scores, one for each word and language, that a worker remembers before it starts anew.
+REMEMBERED_SCORES = 2_000_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -39,27 +39,34 @@ def _grams(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequency of words and of n-grams (keyed by ``size:gram``) in each language."""
+    """Scores of words and of n-grams (keyed by ``size:gram``) in the languages that have them.
+
+    A score is the log frequency, less that of what a language doesn't have; so the others score 0.
+    """
 
     languages: list[str]
-    frequencies: dict[str, list[float]]
+    frequencies: dict[str, tuple[list[int], list[float]]]
 
     def scores(self, word: str) -> np.ndarray:
-        """Log frequencies of a word, less their mean over the languages."""
-        if (known := self.frequencies.get(f"0:{word}")) is not None:
-            return np.array(known)
-        for weight, size in enumerate(GRAM_SIZES, 1):
-            known = [x for g in _grams(word, size) if (x := self.frequencies.get(f"{size}:{g}")) is not None]
+        """The score of a word in each language."""
+        total = [0.0] * len(self.languages)
+        for weight, size in enumerate((0, *GRAM_SIZES)):
+            grams = _grams(word, size) if size else [word]
+            known = [x for g in grams if (x := self.frequencies.get(f"{size}:{g}")) is not None]
             if known:
-                return BACKOFF**weight * np.sum(known, axis=0)
-        return np.zeros(len(self.languages))
+                for places, scores in known:
+                    for place, score in zip(places, scores):
+                        total[place] += score
+                return BACKOFF**weight * np.array(total)
+        return np.array(total)
 
 
 def fit_language(labelled: DataFrame, training_rows: int = TRAINING_ROWS, vocabulary: int = VOCABULARY) -> LanguageModel:
     """Fit on rows of ``id``, ``text`` and ``lang``; rows without a language are left out.
 
-    Frequencies come from about ``training_rows`` rows at most; the ``vocabulary`` most frequent words
-    and n-grams are kept.
+    Each language counts for itself, however rare it is: its frequencies come from about
+    ``training_rows`` of its rows at most (all if there are fewer), and its ``vocabulary`` most frequent
+    words and n-grams are kept.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,30 +85,38 @@ def fit_language(labelled: DataFrame, training_rows: int = TRAINING_ROWS, vocabu
                     ["lang", "gram", "n"],
                 )
 
-    rows = labelled_sample(labelled.where("lang is not null"), "id", training_rows).select("text", "lang")
+    rows = labelled_sample(labelled.where("lang is not null"), "id", training_rows, "lang").select("text", "lang")
+    most_frequent = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     counted = (
         rows.mapInArrow(count, "lang string, gram string, n long")
         .groupBy("gram", "lang")
         .agg(F.sum("n").alias("n"))
+        .withColumn("rank", F.row_number().over(most_frequent))
         .groupBy("gram")
-        .agg(F.sum("n").alias("n"), F.collect_list(F.struct("lang", "n")).alias("by"))
-        .where("n > 1")
-        .orderBy(F.desc("n"), "gram")
-        .limit(vocabulary)
+        .agg(F.min("rank").alias("rank"), F.collect_list(F.struct("lang", "n")).alias("by"))
+        .where(F.col("rank") <= vocabulary)
+        .select("gram", "by")
         .collect()
     )
     languages = sorted({lang for row in counted for lang, _ in row["by"]})
     place = {lang: i for i, lang in enumerate(languages)}
-    table = np.full((len(counted), len(languages)), 0.5)
-    for i, row in enumerate(counted):
+    # Half an occurrence is added to each count.
+    totals = np.zeros((max(GRAM_SIZES) + 1, len(languages)))
+    kept = Counter(int(row["gram"][0]) for row in counted)
+    for size, n in kept.items():
+        totals[size] = n / 2
+    for row in counted:
         for lang, n in row["by"]:
-            table[i, place[lang]] += n
-    sizes = np.array([int(row["gram"][0]) for row in counted], dtype=np.int64)
-    for size in np.unique(sizes):
-        table[sizes == size] /= table[sizes == size].sum(axis=0)
-    logs = np.log(table)
-    logs -= logs.mean(axis=1, keepdims=True) if languages else 0
-    return LanguageModel(languages, dict(zip((row["gram"] for row in counted), logs.round(4).tolist())))
+            totals[int(row["gram"][0]), place[lang]] += n
+    # What a language doesn't have is as rare in each, or languages with few texts would attract rare words.
+    least = {size: 0.5 / totals[size].max() for size in kept}
+    frequencies = {}
+    for row in counted:
+        size = int(row["gram"][0])
+        places = [place[lang] for lang, _ in row["by"]]
+        shares = np.array([n for _, n in row["by"]]) / totals[size, places]
+        frequencies[row["gram"]] = places, np.log1p(shares / least[size]).round(4).tolist()
+    return LanguageModel(languages, frequencies)
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -110,7 +125,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_column: str = "do
     Texts without a letter, and all texts if no language is known, get ``und`` and 0. Repeated rows
     get a row each; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most VOCABULARY entries
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most VOCABULARY entries a language
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = _Scorer(shared.value)
@@ -143,7 +158,7 @@ class _Scorer(dict):
         # Numerals such as one half make words, but aren't letters.
         if not self.model.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
-        if len(self) > REMEMBERED_WORDS:
+        if len(self) * len(self.model.languages) > REMEMBERED_SCORES:
             self.clear()
         rows = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
         total = self.table[rows].sum(axis=0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.operators.joins import lookup_join
 from skein.session import run_dir
 
 
@@ -29,15 +30,20 @@ def id_hash(column: str) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary"))
 
 
-def labelled_sample(rows: DataFrame, id_column: str, max_rows: int) -> DataFrame:
+def labelled_sample(rows: DataFrame, id_column: str, max_rows: int, label_column: str | None = None) -> DataFrame:
     """About ``max_rows`` of the rows at most, chosen by a hash of their id; all of them when there are fewer.
 
-    Models are fitted on such a sample, so what a training task holds does not grow with the corpus.
+    With a ``label_column``, that holds for the rows of each label. Models are fitted on such a sample,
+    so what a training task holds does not grow with the corpus.
     """
+    share = F.xxhash64(F.lit("sample"), F.col(id_column)).bitwiseAND(F.lit((1 << 40) - 1))
+    if label_column:
+        totals = rows.groupBy(label_column).agg(F.count(F.lit(1)).alias("label_rows"))
+        wanted = (F.lit(max_rows) / F.col("label_rows") * (1 << 40)).cast("long")
+        return lookup_join(rows, totals, label_column).where(share < wanted).drop("label_rows")
     total = rows.count()
     if total <= max_rows:
         return rows
-    share = F.xxhash64(F.lit("sample"), F.col(id_column)).bitwiseAND(F.lit((1 << 40) - 1))
     return rows.where(share < int(max_rows / total * (1 << 40)))
 
 

@@ -67,6 +67,19 @@ def test_language_of_known_and_unseen_words(spark):
     assert all(r["lang"] in {*ends, "und"} and 0 <= r["score"] <= 1 for r in odd)
 
 
+def test_rare_languages_are_learned_beside_common_ones(spark):
+    def made(i):
+        lang = "rare" if i % 300 == 11 else "common"
+        draw = random.Random(i)
+        letters = "abcdefgh" if lang == "rare" else "ghijklmnopqrstuvwxyz"
+        return " ".join("".join(draw.choices(letters, k=4)) for _ in range(20)), lang
+
+    model = language.fit_language(rows(spark, 3000, made, "lang string"), training_rows=20, vocabulary=30)
+    held = [made(i) for i in (3011, 3311, 3611, *range(4000, 4040))]
+    found = language.predict_language(documents(spark, [t for t, _ in held]), model)
+    assert accuracy(found, {i: y for i, (_, y) in enumerate(held, 1)}, lambda r: r["lang"]) == 1
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["some text", None])
     none = spark.createDataFrame([], "id long, text string, label int, grade int, lang string")
