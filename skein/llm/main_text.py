@@ -3,8 +3,9 @@
 A page is parsed as a stream of events into lines, one for each block of text, while menus,
 adverts, forms and the like are passed over by their tags and class names. Each line has so many
 characters to a tag; the ratios are smoothed with a Gaussian, and lines at or above the threshold
-are content. What shares an article, or else the innermost division, with a content line belongs
-to it: that keeps short paragraphs and headings.
+are content. The text goes from the first of them to the last, and takes in what lies beside their
+divisions in the same parent: that keeps short paragraphs, headings and sections. On pages with
+article elements, the text is all that these hold.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ _SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 class Line:
     text: str
     tags: int
-    division: int
+    divisions: tuple[int, ...]  # that it lies in, the innermost last
     in_article: bool
 
 
@@ -112,9 +113,8 @@ class _Lines(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                article = next((n for name, n in self.open if name == "article"), None)
-                division = article or (self.open[-1][1] if self.open else 0)
-                self.lines.append(Line(text, self.tags, division, article is not None))
+                divisions = tuple(n for _, n in self.open if n)
+                self.lines.append(Line(text, self.tags, divisions, any(name == "article" for name, _ in self.open)))
                 self.tags = 0
             self.parts = []
 
@@ -125,13 +125,23 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = [line for line in page.lines if line.in_article] or page.lines
+    lines = [line for line in page.lines if line.in_article] or _content(page.lines)
+    return "\n\n".join(line.text for line in lines)
+
+
+def _content(lines: list[Line]) -> list[Line]:
+    """The lines of the main text on a page without an article element."""
     if not lines:
-        return ""
+        return []
     ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
     smooth = np.convolve(ratios, _SMOOTHING / _SMOOTHING.sum())[2:-2]
-    content = {line.division for line, ratio in zip(lines, smooth) if ratio >= min(smooth.std() or smooth.max(), smooth.max())}
-    return "\n\n".join(line.text for line in lines if line.division in content)
+    content = np.flatnonzero(smooth >= min(smooth.std() or smooth.max(), smooth.max()))
+    parents = {(0, *lines[i].divisions)[-2:][0] for i in content}  # 0 is the page
+    return [
+        line
+        for i, line in enumerate(lines)
+        if content[0] <= i <= content[-1] or 0 in parents or not parents.isdisjoint(line.divisions)
+    ]
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "main_text") -> DataFrame:
