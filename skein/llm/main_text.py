@@ -40,6 +40,18 @@ _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote body div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
 _DIVISIONS = frozenset("article body div main section td".split())
+_IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
+# End tags that HTML lets be left out: what ends where an element begins, and what it must be searched within.
+_LISTS, _TABLE = frozenset("dl menu ol table td th ul".split()), frozenset(["table"])
+_ENDS = {
+    "li": (frozenset(["li"]), _LISTS),
+    **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), _LISTS)),
+    **dict.fromkeys(("td", "th"), (frozenset(["td", "th"]), _TABLE)),
+    "tr": (frozenset(["caption", "tr"]), _TABLE),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (frozenset(["caption", "tbody", "tfoot", "thead", "tr"]), _TABLE)),
+}
+_PARAGRAPH, _CELLS = frozenset(["p"]), frozenset("caption table td th".split())
+_TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
 _SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
@@ -59,16 +71,20 @@ class _Lines(HTMLParser):
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.passing: str | None = None  # the element that is passed over, and how often it is open
-        self.depth = 0
-        self.open: list[tuple[str, int]] = []  # divisions
+        self.open: list[tuple[str, int]] = []  # elements but for inline ones, with the number of each division
+        self.passing: int | None = None  # place in ``open`` of the element that is passed over
         self.divisions = 0
 
     def handle_starttag(self, tag, attrs):
-        if self.passing == "p" and tag in _ENDS_PARAGRAPH:
-            self.passing = None
-        if self.passing:
-            self.depth += tag == self.passing
+        if tag not in _IN_HEAD:
+            self.end_head()
+        if tag in _ENDS_PARAGRAPH:
+            self.close_nearest(_PARAGRAPH, _CELLS)
+        if tag in _ENDS:
+            self.close_nearest(*_ENDS[tag])
+        if self.passing is not None:
+            if tag not in _NEVER_CLOSED and (tag not in _INLINE or tag == self.open[self.passing][0]):
+                self.open.append((tag, 0))
             return
         named = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
         hidden = any(name == "hidden" for name, _ in attrs)
@@ -76,39 +92,53 @@ class _Lines(HTMLParser):
         if tag not in _NEVER_CLOSED and tag not in ("html", "body", "article", "main"):
             if tag in PASSED_OVER or header or hidden or (named and _OTHER.search(named)):
                 self.end_line()
-                self.passing, self.depth = tag, 1
+                self.passing = len(self.open)
+                self.open.append((tag, 0))
                 return
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
         if tag not in _INLINE:
             self.end_line()
-        if tag in _DIVISIONS:
-            self.divisions += 1
-            self.open.append((tag, self.divisions))
+            if tag not in _NEVER_CLOSED:
+                self.divisions += tag in _DIVISIONS
+                self.open.append((tag, self.divisions if tag in _DIVISIONS else 0))
 
     def handle_startendtag(self, tag, attrs):
         if tag in _NEVER_CLOSED:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self.passing == "p" and tag in _ENDS_PARAGRAPH - {"p"}:
-            self.passing = None
-        if self.passing:
-            self.depth -= tag == self.passing
-            if not self.depth:
-                self.passing = None
-            return
-        if tag not in _INLINE:
+        if self.passing is None and tag not in _INLINE:
             self.end_line()
-        if tag in _DIVISIONS and any(name == tag for name, _ in self.open):
-            while self.open.pop()[0] != tag:
-                pass
+        if tag not in ("body", "html"):  # what follows these still belongs to the open elements
+            self.close_nearest((tag,), _TABLE if tag in _TABLE_PARTS else _CELLS)
 
     def handle_data(self, data):
-        if not self.passing:
+        if self.passing is not None and not data.isspace():
+            self.end_head()
+        if self.passing is None:
             self.parts.append(data)
 
+    def end_head(self):
+        """End a head without an end tag, unless one of its elements is open."""
+        if self.open and self.open[-1][0] == "head":
+            self.close_nearest(("head",), ())
+
+    def close_nearest(self, tags, bounds):
+        """End the innermost open element of these, and all in it, unless one of the bounds lies between."""
+        for place in range(len(self.open) - 1, -1, -1):
+            name = self.open[place][0]
+            if name in tags:
+                if self.passing is None:
+                    self.end_line()
+                elif place <= self.passing:
+                    self.passing = None
+                del self.open[place:]
+                return
+            if name in bounds:
+                return
+
     def end_line(self):
         if self.parts:
             text = " ".join("".join(self.parts).split())
