@@ -31,7 +31,9 @@ SOUND = {
 }
 VOTED = {
     "number": r"(?<![0-9+-])\(?[0-9]{3}\)?[\x20-][0-9]{2,3}-[0-9]{4}(?![0-9-])",
-    "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}\b",
+    # Groups of four and at last a shorter one, which has a digit if it stands apart: a word may follow.
+    "account": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2}"
+    r"(?:(?:\x20?[A-Z0-9]{4}){1,5}(?:(?:\x20(?=[A-Z]{0,2}[0-9]))?[A-Z0-9]{1,3})?|(?:\x20(?=[A-Z]{0,2}[0-9]))?[A-Z0-9]{3})\b",
     "name": r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sra?)\.?\x20[A-Z][a-z]{2,20}\b",
 }
 KINDS = [*SOUND, *VOTED]
