@@ -14,6 +14,10 @@ from skein.operators.joins import lookup_join
 from skein.session import table
 
 
+# Documents count as near duplicates from this similarity on.
+NEAR_DUPLICATE_PERCENT = 80
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return lookup_join(docs, rejected.select("doc_id"), "doc_id", "left_anti")
 
@@ -26,7 +30,7 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicate_groups(docs).where("not kept"))
+    return _without(docs, near_duplicates.near_duplicate_groups(docs, min_similarity_percent=NEAR_DUPLICATE_PERCENT).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

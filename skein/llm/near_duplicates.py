@@ -1,10 +1,10 @@
 """Near-duplicate documents by a Hamming join of b-bit MinHash signatures.
 
 A signature has 40 symbols of 11 bits, in 8 chunks of 5. Two texts whose sets of word shingles
-have a similarity of s differ in a symbol with a chance of 1 - s. Pairs within a distance of 14
-symbols are wanted; of the pairs at a similarity of 0.85, all but about 5 in 10,000 are. Such a
-pair has at most one different symbol in one of its chunks (8 chunks with two each make 16), so
-it shares that chunk with one symbol left out. Those 40 keys of each text find every such pair.
+have a similarity of s differ in a symbol with a chance of 1 - s. The wanted similarity gives the
+distance in symbols within which all but 5 in 10,000 of the pairs at that similarity are: 14 at
+0.85, 17 at 0.80. It also gives how many symbols of a chunk are left out of the keys, so that all
+but 5 in 10,000 of these pairs share a key: one at 0.85 and 0.80, which makes 40 keys for each text.
 
 Texts with equal shingle sets are one class from the start. Classes that share keys form clusters;
 inside a cluster, blocks of classes meet each other, and each pair within the signature distance
@@ -15,6 +15,8 @@ something leave a task, so neither copies nor near copies expand into all their
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,8 @@ from skein.operators.joins import fits_broadcast
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
 CHUNKS, SYMBOLS, SYMBOL_BITS = 8, 5, 11
-MAX_DISTANCE = 14
+# Share of the pairs at the wanted similarity that the distance, and that the keys, may miss.
+MISSED = 0.0005
 # Shingles of the classes that one block of a cluster holds, about.
 BLOCK_SHINGLES = 1 << 15
 
@@ -82,6 +85,17 @@ def near_duplicate_groups(
     )
 
 
+def _distance(symbols: int, percent: int, missed: float) -> int:
+    """In how many of its symbols a pair at the similarity differs at most, but for a share ``missed`` of such pairs."""
+    same = percent / 100
+    found = 0.0
+    for differ in range(symbols):
+        found += comb(symbols, differ) * (1 - same) ** differ * same ** (symbols - differ)
+        if 1 - found <= missed:
+            return differ
+    return symbols
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
@@ -123,13 +137,16 @@ def _similar_classes(
     texts: DataFrame, classes: DataFrame, workspace: Workspace, size: int, percent: int
 ) -> DataFrame:
     """Links (a, b) between classes that join all classes whose shingle sets are similar."""
-    left_out = [_FULL ^ (((1 << SYMBOL_BITS) - 1) << (_LANE * i)) for i in range(SYMBOLS)]
+    n_left_out = _distance(SYMBOLS, percent, MISSED ** (1 / CHUNKS))  # a pair is missed if all its chunks differ in more
+    left_out = [
+        _FULL ^ sum(((1 << SYMBOL_BITS) - 1) << (_LANE * i) for i in places) for places in combinations(range(SYMBOLS), n_left_out)
+    ]
     keys = classes.select(
         "rep",
         F.explode(
             F.array(
                 *(
-                    F.xxhash64(F.lit(c * SYMBOLS + i), F.col("chunks")[c].bitwiseAND(F.lit(mask)))
+                    F.xxhash64(F.lit(c * len(left_out) + i), F.col("chunks")[c].bitwiseAND(F.lit(mask)))
                     for c in range(CHUNKS)
                     for i, mask in enumerate(left_out)
                 )
@@ -193,11 +210,12 @@ def _links(left: _Block, right: _Block, same: bool, percent: int) -> list[tuple[
     """Links between classes of two blocks that join what no earlier link has joined."""
     group = np.arange(len(right.ids)) + len(left.ids)  # of the right block's classes, then of the left one's
     own = group.copy() if same else np.arange(len(left.ids))
+    max_distance = _distance(CHUNKS * SYMBOLS, percent, MISSED)
     links = []
     for i in range(len(left.ids)):
         differ = ((right.signatures ^ left.signatures[i]) + np.uint64(_FULL)) & np.uint64(_FLAGS)
         distance = np.bitwise_count(differ).sum(axis=1)
-        near = np.flatnonzero(distance <= MAX_DISTANCE)
+        near = np.flatnonzero(distance <= max_distance)
         near = near[near > i] if same else near
         near = near[np.argsort(distance[near], kind="stable")]
         take = 4

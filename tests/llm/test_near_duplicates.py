@@ -16,19 +16,19 @@ def shingles(text):
     return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def expected(texts):
+def expected(texts, percent=85):
     sets = {i: shingles(t) for i, t in enumerate(texts, 1)}
     group = {i: i for i in sets}
     for a in sets:
         for b in range(1, a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = {i: new if g == old else g for i, g in group.items()}
     return {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
-def result(spark, texts):
-    rows = near_duplicate_groups(documents(spark, texts)).collect()
+def result(spark, texts, **settings):
+    rows = near_duplicate_groups(documents(spark, texts), **settings).collect()
     assert len(rows) == len(texts)
     return {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in rows}
 
@@ -47,6 +47,15 @@ def test_edited_copies_form_the_groups_that_comparing_all_pairs_gives(spark):
     assert result(spark, texts) == expected(texts)
 
 
+def test_pairs_just_above_a_low_similarity_are_found(spark):
+    texts = []
+    for seed in range(60):
+        original = words(seed, 61, 10**6)
+        texts += [" ".join(original), " ".join([*original[:20], "new", *original[21:40], "new", *original[41:]])]
+    found = result(spark, texts, min_similarity_percent=70)
+    assert found == expected(texts, 70) and sum(kept for *_, kept in found.values()) == 60
+
+
 def test_odd_texts(spark):
     texts = [*ODD_TEXTS, "ONE", "a b c d", "A b  c\nd", "a b c e"]
     assert result(spark, texts) == expected(texts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from skein.session import table
+from tests.llm.rows import documents, words
 
 
 def test_each_stage_keeps_columns_and_takes_effect(spark, small):
@@ -15,3 +16,12 @@ def test_each_stage_keeps_columns_and_takes_effect(spark, small):
         docs = left
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, small)
     assert pieces.select("doc_id").distinct().count() == docs.count()
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark, small):
+    texts = []
+    for seed in range(20):
+        original = words(seed, 55, 10**6)
+        texts += [" ".join(original), " ".join([*original[:25], "new", *original[26:]])]  # 46 of 56 shingles are shared
+    left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts), small)
+    assert sorted(r["doc_id"] for r in left.collect()) == list(range(1, 41, 2))
