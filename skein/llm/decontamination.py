@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.llm.words import ALPHANUMERIC, chunks, hashed_words, runs, text_bytes
+from skein.llm.words import ALPHANUMERIC, Lookup, chunks, hashed_words, runs, text_bytes
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -96,7 +96,7 @@ class _Index:
             windows = np.flatnonzero(np.minimum(self.lengths, SHINGLE_WORDS) == size)
             hashed = runs(self.words, size)
             inside = [hashed[s : s + n - size + 1] for s, n in zip(self.starts[windows], self.lengths[windows])]
-            self.by_size[size] = (windows, inside, _Lookup(np.concatenate(inside)))
+            self.by_size[size] = (windows, inside, Lookup(np.concatenate(inside)))
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +115,7 @@ class _Index:
             place = np.array([np.argmin(counts[np.searchsorted(lookup.keys, own)]) for own in inside], dtype=np.int64)
             rarest = np.array([own[p] for own, p in zip(inside, place)], dtype=np.uint64)
             order = np.argsort(rarest, kind="stable")
-            chosen = _Lookup(rarest)
+            chosen = Lookup(rarest)
             first = np.searchsorted(rarest[order], chosen.keys)
             self.by_size[size] = (windows[order], place[order], chosen, np.append(first, len(order)))
 
@@ -168,21 +168,3 @@ class _Index:
             all_windows.append(window)
         empty = np.zeros(0, dtype=np.int64)
         return np.concatenate([empty, *all_starts]), np.concatenate([empty, *all_windows])
-
-
-class _Lookup:
-    """Finds which hashes are among some keys; a bitmap rules most of them out."""
-
-    def __init__(self, hashes: np.ndarray):
-        self.keys = np.unique(hashes)
-        self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[self.keys >> np.uint64(44)] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of known hashes, and the number of the key at each."""
-        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-        if not len(self.keys):
-            return at, at
-        which = np.minimum(np.searchsorted(self.keys, hashes[at]), len(self.keys) - 1)
-        same = self.keys[which] == hashes[at]
-        return at[same], which[same]

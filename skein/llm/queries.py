@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import decontamination, language, main_text, near_duplicates, packing, personal_data, quality, secret_scan, top_k, toxicity
+from skein.llm import decontamination, language, lexical_search, main_text, near_duplicates, packing, personal_data, phrases, quality, secret_scan
+from skein.llm import top_k, toxicity
 from skein.llm.shared import id_hash
 from skein.session import table
 
@@ -112,3 +113,13 @@ def documents_with_personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(_joined(F.filter("spans", lambda s: s["sound"])), 256).alias("base_sha256"),
         _joined("spans").alias("spans"),
     )
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The best collocations of each language in the documents."""
+    return phrases.collocations(table(spark, root, "documents"))
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))

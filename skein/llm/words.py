@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bytes hashed at a time; a longer text is taken alone.
-CHUNK_BYTES = 4 << 20
+# Bytes hashed at a time; a longer text is taken alone. Working arrays take some 80 times as much memory.
+CHUNK_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -28,16 +28,19 @@ ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]
 SYMBOLS = ~ALPHANUMERIC & SPACED
 SYMBOLS[[*range(33), 127]] = False
 
-_powers = np.ones((2, 1), dtype=np.uint64)
+_kept_powers: list[np.ndarray] = []
 
 
-def _power_table(n: int) -> np.ndarray:
-    global _powers
-    if _powers.shape[1] < n:
-        steps = np.ones((2, max(n, CHUNK_BYTES + 1)), dtype=np.uint64)
-        steps[0, 1:], steps[1, 1:] = _BASE, _INVERSE
-        _powers = np.cumprod(steps, axis=1, dtype=np.uint64)
-    return _powers
+def _powers(n: int) -> np.ndarray:
+    """Powers of the base and of its inverse. Those for a chunk of usual size are kept, longer tables aren't."""
+    if _kept_powers and n <= _kept_powers[0].shape[1]:
+        return _kept_powers[0]
+    steps = np.ones((2, max(n, CHUNK_BYTES + 1)), dtype=np.uint64)
+    steps[0, 1:], steps[1, 1:] = _BASE, _INVERSE
+    powers = np.cumprod(steps, axis=1, dtype=np.uint64)
+    if n <= CHUNK_BYTES + 1:
+        _kept_powers[:] = [powers]
+    return powers
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -69,10 +72,16 @@ def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word of the texts, and how many words come before each text (one more for all)."""
+    words, begins, _ = placed_words(data, offsets, word_bytes)
+    return words, np.searchsorted(begins, offsets - offsets[0])
+
+
+def placed_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word of the texts, and where it begins and ends, counted from the first text's begin."""
     data, offsets = data[offsets[0] : offsets[-1]], offsets - offsets[0]
     n = len(data)
     if n == 0:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     inside = word_bytes[data]
     fresh = np.zeros(n + 1, dtype=bool)  # a text begins here, so no word goes on
     fresh[offsets] = True
@@ -82,10 +91,10 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray)
     goes_on = np.zeros(n, dtype=bool)
     goes_on[:-1] = inside[1:] & ~fresh[1:n]
     ends = np.flatnonzero(inside & ~goes_on) + 1
-    powers = _power_table(n + 1)
+    powers = _powers(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_CODES[data] * powers[0, :n], out=sums[1:])
-    return mix((sums[ends] - sums[begins]) * powers[1, begins]), np.searchsorted(begins, offsets)
+    return mix((sums[ends] - sums[begins]) * powers[1, begins]), begins, ends
 
 
 def runs(words: np.ndarray, size: int) -> np.ndarray:
@@ -111,3 +120,21 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     ]
     sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
     return np.concatenate(parts) if parts else hashed[:0], np.concatenate([[0], np.cumsum(sizes)])
+
+
+class Lookup:
+    """Finds which hashes are among some keys; a bitmap rules most of them out."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.keys = np.unique(hashes)
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[self.keys >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of known hashes, and the number of the key at each."""
+        at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+        if not len(self.keys):
+            return at, at
+        which = np.minimum(np.searchsorted(self.keys, hashes[at]), len(self.keys) - 1)
+        same = self.keys[which] == hashes[at]
+        return at[same], which[same]
