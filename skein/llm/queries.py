@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import decontamination, language, lexical_search, main_text, near_duplicates, packing, personal_data, phrases, quality, secret_scan
-from skein.llm import top_k, toxicity
+from skein.llm import decontamination, language, lexical_search, main_text, near_duplicates, neighbours, packing, personal_data, phrases
+from skein.llm import quality, secret_scan, top_k, toxicity
 from skein.llm.shared import id_hash
 from skein.session import table
 
@@ -123,3 +123,9 @@ def language_collocations(spark: SparkSession, root: str) -> DataFrame:
 def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """The 10 documents that match each benchmark item best."""
     return lexical_search.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def neighbouring_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 nearest embeddings found for every hundredth one among all others."""
+    vectors = table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
