@@ -1,8 +1,8 @@
 """Collocations of each language: frequent phrases whose parts rarely occur without each other.
 
 Frequent phrases are mined by partitioning. Each shard of the corpus reports the phrases it holds
-more often than its share of half the support; what all shards together keep back stays below that
-half, so a phrase with the full support shows at least half of it in the reports. All reported
+more often than its share of a tenth of the support. What all shards together keep back stays below
+that tenth, so a phrase with the full support shows the other nine in the reports. All reported
 phrases that do are candidates, and are then counted exactly in the whole corpus. Longer phrases
 are mined after shorter ones, and only where all their pairs are candidates.
 
@@ -29,9 +29,10 @@ PER_LANGUAGE = 2000
 # A phrase is part of a longer one that occurs at least so often, compared with it.
 PART_PERCENT = 80
 UNKNOWN_LANGUAGE = "und"
-# Different phrases that a task counts before it reports them as a shard, and names it keeps.
+# Part of the support that shards may keep back. With more, they report less, but there are more false candidates.
+KEPT_BACK_PERCENT = 10
+# Different phrases that a task counts before it reports them as a shard.
 SHARD_PHRASES = 2_000_000
-NAMED_PHRASES = 200_000
 
 _MAP_BITS, _PIECE_BITS = 27, 19  # candidates: 16 MB in 256 pieces
 
@@ -118,7 +119,7 @@ def _phrase_counts(texts: DataFrame, min_count: int) -> DataFrame:
     miner = _Miner(size, min_count)
     for sizes in ((1,), (2,), range(3, MAX_WORDS + 1)):
         reports = texts.mapInArrow(miner.reporting(sizes), "phrase long, n long")
-        possible = reports.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count / 2)
+        possible = reports.groupBy("phrase").agg(F.sum("n").alias("n")).where(100 * F.col("n") >= (100 - KEPT_BACK_PERCENT) * min_count)
         miner.allow(possible.select("phrase"))
     counted = texts.mapInArrow(miner.count, "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where((F.col("size") == 0) | (F.col("a") >= min_count))
@@ -149,7 +150,7 @@ class _Miner:
             for chunk in _chunks(batches):
                 shard.bytes += len(chunk.data)
                 shard.add(*np.unique(np.concatenate([self._mined(chunk, size) for size in sizes]), return_counts=True))
-                if shard.waiting > SHARD_PHRASES and len(shard.merged()[0]) > SHARD_PHRASES // 2:
+                if shard.full():
                     yield self._report(shard)
                     shard = _Counts()
             yield self._report(shard)
@@ -158,7 +159,7 @@ class _Miner:
 
     def _report(self, shard: _Counts) -> pa.RecordBatch:
         phrases, n = shard.merged()
-        own = n > self.min_count * shard.bytes // (2 * self.corpus_bytes)
+        own = n > KEPT_BACK_PERCENT * self.min_count * shard.bytes // (100 * self.corpus_bytes)
         return pa.RecordBatch.from_arrays([pa.array(phrases[own].view(np.int64)), pa.array(n[own])], ["phrase", "n"])
 
     def _mined(self, chunk: _Chunk, size: int) -> np.ndarray:
@@ -172,7 +173,7 @@ class _Miner:
         return phrases[inside]
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[int, tuple[str, str, int]] = {}
+        """All candidates by name, and the number of words of each language."""
         counts, words = _Counts(), {}
         for chunk in _chunks(batches):
             for language, n in zip(*np.unique(chunk.language, return_counts=True)):
@@ -181,28 +182,21 @@ class _Miner:
                 phrases, inside = chunk.phrases(size)
                 at = np.flatnonzero(inside & self._allowed(phrases))
                 found, first, n = np.unique(phrases[at], return_index=True, return_counts=True)
-                counts.add(found, n)
-                for phrase, place in zip(found.tolist(), at[first].tolist()):
-                    if phrase not in names:
-                        names[phrase] = chunk.name(place, size)
-            if len(names) > NAMED_PHRASES:
-                yield _named(counts, names)
-                names, counts = {}, _Counts()
-        yield _named(counts, names)
-        yield _rows([(language, "", 0) for language in words], list(words.values()))
-
-
-def _named(counts: _Counts, names: dict[int, tuple[str, str, int]]) -> pa.RecordBatch:
-    phrases, n = counts.merged()
-    return _rows([names[phrase] for phrase in phrases.tolist()], n)
-
-
-def _rows(names: list[tuple[str, str, int]], n: np.ndarray | list[int]) -> pa.RecordBatch:
-    language, phrase, size = zip(*names) if names else ((), (), ())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(language, pa.string()), pa.array(phrase, pa.string()), pa.array(size, pa.int32()), pa.array(n, pa.int64())],
-        ["lang", "phrase", "size", "n"],
-    )
+                counts.add(found, n, chunk.names(at[first], size))
+            if counts.full():
+                yield _named(counts)
+                counts = _Counts()
+        yield _named(counts)
+        yield pa.RecordBatch.from_pylist([{"lang": language, "phrase": "", "size": 0, "n": n} for language, n in words.items()], _NAMED)
+
+
+_NAMED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
+
+
+def _named(counts: _Counts) -> pa.RecordBatch:
+    _, n = counts.merged()
+    names = counts.names[0].combine_chunks().to_batches() if counts.names else []
+    return pa.RecordBatch.from_arrays([*names[0].columns, pa.array(n)], schema=_NAMED) if names else pa.RecordBatch.from_pylist([], _NAMED)
 
 
 def _map_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,16 +209,21 @@ def _map_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Counts:
-    """Counts of hashed phrases, merged now and then."""
+    """Counts of hashed phrases, merged now and then; with their names, if these are given."""
 
     def __init__(self):
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.names: list[pa.Table] = []
         self.waiting = self.bytes = 0
 
-    def add(self, phrases: np.ndarray, n: np.ndarray) -> None:
+    def add(self, phrases: np.ndarray, n: np.ndarray, names: pa.Table | None = None) -> None:
         self.parts.append((phrases, n))
+        self.names += [] if names is None else [names]
         self.waiting += len(phrases)
 
+    def full(self) -> bool:
+        return self.waiting > SHARD_PHRASES and len(self.merged()[0]) > SHARD_PHRASES // 2
+
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
         if len(self.parts) != 1:
             phrases = np.concatenate([np.zeros(0, dtype=np.uint64), *(p for p, _ in self.parts)])
@@ -233,6 +232,7 @@ class _Counts:
             phrases, n = phrases[order], n[order]
             first = np.flatnonzero(np.diff(phrases, prepend=~phrases[:1]))
             self.parts = [(phrases[first], np.add.reduceat(n, first) if len(first) else n)]
+            self.names = [pa.concat_tables(self.names).take(order[first])] if self.names else []
             self.waiting = len(first)
         return self.parts[0]
 
@@ -249,6 +249,7 @@ class _Chunk:
         seeds = placed_words(*text_bytes(pa.array(["x" + name for name in languages], pa.string())), np.ones(256, dtype=bool))[0]
         self.seeds = seeds[self.language]
         self.known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.spaced = None
 
     def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Hash of the phrase that begins at each word, language included, and whether it lies within one piece."""
@@ -258,9 +259,25 @@ class _Chunk:
             self.known[size] = mix(phrases + self.seeds[:n]), self.piece[:n] == self.piece[size - 1 : size - 1 + n]
         return self.known[size]
 
-    def name(self, at: int, size: int) -> tuple[str, str, int]:
-        words = (self.data[b:e].tobytes() for b, e in zip(self.begins[at : at + size].tolist(), self.ends[at : at + size].tolist()))
-        return self.languages[self.language[at]], b" ".join(words).decode(), size
+    def names(self, at: np.ndarray, size: int) -> pa.Table:
+        """Language, words and size of the phrases that begin at some words."""
+        if self.spaced is None:  # all words, with one space after each
+            lengths = self.ends - self.begins
+            self.spaced_at = np.cumsum(lengths + 1) - lengths - 1
+            self.spaced = np.full(int((lengths + 1).sum()), 32, dtype=np.uint8)
+            self.spaced[_slices(self.spaced_at, lengths)] = self.data[_slices(self.begins, lengths)]
+        last = at + size - 1
+        lengths = self.spaced_at[last] + self.ends[last] - self.begins[last] - self.spaced_at[at]
+        letters = self.spaced[_slices(self.spaced_at[at], lengths)]
+        ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+        phrases = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(letters))
+        languages = pa.array(self.languages, pa.string()).take(pa.array(self.language[at]))
+        return pa.table([languages, phrases, pa.array(np.full(len(at), size, dtype=np.int32))], ["lang", "phrase", "size"])
+
+
+def _slices(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of several slices, one after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:

@@ -39,10 +39,10 @@ def plain(rows, min_count, per_language):
     return sorted(result)
 
 
-@pytest.mark.parametrize("shard_phrases, named_phrases", [(phrases.SHARD_PHRASES, phrases.NAMED_PHRASES), (300, 50)])
-def test_collocations_are_those_of_a_full_count(spark, monkeypatch, shard_phrases, named_phrases):
+@pytest.mark.parametrize("shard_phrases, kept_back", [(phrases.SHARD_PHRASES, phrases.KEPT_BACK_PERCENT), (300, 60)])
+def test_collocations_are_those_of_a_full_count(spark, monkeypatch, shard_phrases, kept_back):
     monkeypatch.setattr(phrases, "SHARD_PHRASES", shard_phrases)
-    monkeypatch.setattr(phrases, "NAMED_PHRASES", named_phrases)
+    monkeypatch.setattr(phrases, "KEPT_BACK_PERCENT", kept_back)
     marks = [" ", "  ", "\t", ", ", ". ", "\n", " ", " "]
     texts = []
     for i in range(120):
