@@ -1,37 +1 @@
-"""Column-level functions: text cleanup, parsing, scrubbing and derivations."""
-
-from skein.functions.text import (
-    classify_protocol,
-    composite_key,
-    first_field,
-    is_blank,
-    join_fields,
-    parse_decimal,
-    parse_int32,
-    parse_ymd_date,
-    scrub_special_chars,
-    split_fields,
-    strip_trailing_cr,
-    tokenize,
-    utc_date,
-    utc_hour,
-    utc_window_start,
-)
-
-__all__ = [
-    "classify_protocol",
-    "composite_key",
-    "first_field",
-    "is_blank",
-    "join_fields",
-    "parse_decimal",
-    "parse_int32",
-    "parse_ymd_date",
-    "scrub_special_chars",
-    "split_fields",
-    "strip_trailing_cr",
-    "tokenize",
-    "utc_date",
-    "utc_hour",
-    "utc_window_start",
-]
+"""Column expressions for delimited text, numbers, dates and words."""

@@ -167,6 +167,8 @@ SELECT * FROM t WHERE est_count >= 0.01 * (SELECT sum(est_count) FROM t)
 
 CHAT_TOKEN_HISTORY_SQL = CHAT_CTE + "SELECT id, chat_splits FROM tok"
 
+CHAT_HISTORY_BY_DAY_SQL = CHAT_CTE + "SELECT CAST(produced_at AT TIME ZONE 'UTC' AS DATE) AS day, id, chat_splits FROM tok"
+
 CHAT_RAW_LANDING_SQL = "SELECT DISTINCT kafka_partition, kafka_offset, msg_key, value, produced_at FROM chat_messages"
 
 STREAM_STOP_WORD_FILTER_SQL = CHAT_CTE + """

@@ -13,7 +13,7 @@ one row per physical line with ``source_file``, ``line_no`` and ``line``.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.text import first_field, join_fields, parse_int32, parse_ymd_date
@@ -286,8 +286,8 @@ def cleanse_files(
     Writes under ``out_dir``: ``merged`` (kept records, repeats included, as
     comma-joined lines), ``by_date/BusinessDate=<d>`` (distinct records of
     each listed date) and ``rejects/source=<file>`` (wrong field counts, only
-    for files that have some). Checks that per-file kept counts add up to
-    the merged count and returns the distinct records. Every output is
+    for files that have some). Checks that as many records and rejects are written
+    as were counted on the way, without another scan, and returns the distinct records. Every output is
     overwritten, so a rerun gives the same files. Records have ``fields``,
     which include BusinessDate and the ``keys``.
     """
@@ -295,23 +295,20 @@ def cleanse_files(
         raise ValueError(f"no such fields: {sorted(missing)}")
     dates = dates or DEFAULT_DATES
     split = records_of(lines, len(fields)).persist(StorageLevel.MEMORY_AND_DISK)
-    merged = merged_of(split, keys, fields)
-    write_lines(merged, fields, f"{out_dir}/merged")
-    write_json(rejects_of(split), f"{out_dir}/rejects", partition_by="source")
-
     kept = F.col("is_record")
     for key in keys:
         kept = kept & (F.get(F.col("fields"), fields.index(key)) != "")
-    check = (
-        split.groupBy("source_file")
-        .agg(F.count_if(kept).alias("kept"))
-        .agg(F.coalesce(F.sum("kept"), F.lit(0)).alias("expected"))
-        .first()
-    )
-    actual = merged.count()
-    if int(check["expected"]) != actual:
-        raise AssertionError(f"per-file kept records {check['expected']} do not add up to merged {actual}")
+    read, written, rejected = Observation(), Observation(), Observation()
+    counted = split.observe(read, F.count_if(kept).alias("kept"), F.count_if(~F.col("is_record")).alias("rejects"))
+    merged = merged_of(counted, keys, fields)
+    write_lines(merged.observe(written, F.count(F.lit(1)).alias("rows")), fields, f"{out_dir}/merged")
+    rejects = rejects_of(split).observe(rejected, F.count(F.lit(1)).alias("rows"))
+    write_json(rejects, f"{out_dir}/rejects", partition_by="source")
+    expected, actual = read.get, {"kept": written.get["rows"], "rejects": rejected.get["rows"]}
+    if expected != actual:
+        raise AssertionError(f"lines counted as {expected}, but written as {actual}")
 
+    merged = merged_of(split, keys, fields)
     distinct = merged.select(*fields).distinct()
     write_lines(distinct.where(F.col("BusinessDate").isin(dates)), fields, f"{out_dir}/by_date", partition_by="BusinessDate")
     return distinct

@@ -27,6 +27,7 @@ from skein.plans.cleansing import records_of, rejects_of
 from skein.plans.members import customers_of, states_of
 from skein.session import run_dir, table
 from skein.sinks.files import (
+    compacted,
     create_external_table,
     overwrite_table,
     save_managed_table,
@@ -34,16 +35,13 @@ from skein.sinks.files import (
     write_jdbc,
     write_json,
     write_parquet,
-    write_single_parquet,
 )
 from skein.sources.text_files import read_lines
 from skein.sources.csv_lines import (
     CORRUPT,
     csv_fields,
-    most_fields,
     non_blank_lines,
     parsed_once,
-    spread_for_cpu,
     validate_typed,
 )
 
@@ -86,10 +84,13 @@ def _as_of(as_of: dt.datetime | None) -> dt.datetime:
 # ---------------------------------------------------------------- typed read
 
 
-def parse_plan_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank plan lines (one trailing CR dropped) with string fields and the first failed check."""
-    nb = spread_for_cpu(non_blank_lines(lines, strip_cr=True))
-    parsed = parsed_once(nb, csv_fields("line", PLAN_FIELDS, flag_width=True, most=most_fields(lines)), "source_file", "line_no", "line")
+def parse_plan_lines(lines: DataFrame, spread: int | None = None) -> DataFrame:
+    """Non-blank plan lines (one trailing CR dropped) with string fields and the first failed check.
+
+    ``spread`` deals the lines over so many tasks first, for a small table that arrives as one split.
+    """
+    nb = non_blank_lines(lines.repartition(spread) if spread else lines, strip_cr=True)
+    parsed = parsed_once(nb, csv_fields("line", PLAN_FIELDS, flag_width=True), "source_file", "line_no", "line")
     return parsed.withColumn("reason", validate_typed(parsed, INT_FIELDS, DATE_FIELDS))
 
 
@@ -147,7 +148,7 @@ def recover_rejects(rejects: DataFrame, out_dir: str) -> DataFrame:
     empty text. The other rejects are written to ``lost`` under ``out_dir``, those recovered to
     ``recovered``; both are replaced.
     """
-    fields = csv_fields("line", PLAN_FIELDS, flag_width=True, most=most_fields(rejects, "raw_line"))
+    fields = csv_fields("line", PLAN_FIELDS, flag_width=True)
     parsed = parsed_once(rejects.withColumn("line", without_surplus_fields("raw_line", len(PLAN_FIELDS))), fields, *rejects.columns)
     whole = validate_typed(parsed, INT_FIELDS, DATE_FIELDS).isNull() & F.col("IssuerId").isNotNull() & F.col("IssuerId2").isNotNull()
     judged = cache_shared(parsed.withColumn("whole", whole))
@@ -257,7 +258,7 @@ def enrich(curated: DataFrame, states: DataFrame, customers: DataFrame) -> DataF
     """
     st = states.select(F.col("stated").alias("stcd"), "stated", "statedesc").where(F.col("stcd").isNotNull())
     cu = customers.select(
-        F.col("custid").try_cast("int").alias("custnum"), "custid", "age", "profession"
+        parse_int32("custid").alias("custnum"), "custid", "age", "profession"
     ).where(F.col("custnum").isNotNull())
     joined = lookup_join(curated, st, "stcd", "inner")
     joined = lookup_join(joined, cu, "custnum", "inner")
@@ -282,15 +283,10 @@ def enriched_of(spark: SparkSession, root: str, as_of: dt.datetime | None = None
 
 
 def enrich_plans(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched plans, also published as exactly one Parquet file.
-
-    The rows are written in parallel first; the one file is a copy of them, so no reader waits on its single writer.
-    """
+    """Enriched plans, as published in Parquet files of a good size: a single one while they are few."""
     out = run_dir(spark, "enrich_plans")
-    write_parquet(enriched_of(spark, root), f"{out}/rows")
-    enriched = spark.read.parquet(f"{out}/rows")
-    write_single_parquet(enriched, f"{out}/published")
-    return enriched
+    write_parquet(compacted(enriched_of(spark, root)), out)
+    return spark.read.parquet(out)
 
 
 def kpi_of(enriched: DataFrame, keys: list[str] = KPI_KEYS) -> DataFrame:
@@ -342,7 +338,7 @@ def orphan_plan_references(spark: SparkSession, root: str) -> DataFrame:
     )
     cust_keys = (
         customers_of(members)
-        .select(F.col("custid").try_cast("int").alias("custnum"))
+        .select(parse_int32("custid").alias("custnum"))
         .where(F.col("custnum").isNotNull())
         .distinct()
         .withColumn("__customer", F.lit(True))
@@ -411,7 +407,7 @@ def curate_and_report(
     and as '~'-delimited text with a header (``curated_csv``); a delimited
     external table ``<database>.curated_plans`` (created if absent, then
     overwritten) and a managed table ``<database>.curated_plans_managed``
-    (replaced); the enriched rows as one Parquet file (``enriched``). The KPI
+    (replaced); the enriched rows in few Parquet files (``enriched``). The KPI
     rows are appended to ``jdbc_table`` at ``jdbc_url``; without a URL they
     are appended to Parquet under ``kpi_export``, so a rerun appends again in
     both cases. One ``as_of`` stamps every output. Returns the KPI.
@@ -443,8 +439,7 @@ def curate_and_report(
         write_jdbc(kpi, jdbc_url, jdbc_table, jdbc_properties)
     else:
         kpi.write.mode("append").parquet(f"{out_dir}/kpi_export")
-    # One file means one writer, so nothing waits for it.
-    write_single_parquet(enriched, f"{out_dir}/enriched")
+    write_parquet(compacted(enriched), f"{out_dir}/enriched")
     unscrubbed.unpersist()
     return kpi
 

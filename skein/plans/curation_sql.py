@@ -48,7 +48,7 @@ TYPED_CTE = r"""
          NetworkURL, custnum, MarketCoverage, issueridcomposite
   FROM curated_raw
 ), cust_keyed AS (
-  SELECT *, CASE WHEN regexp_full_match(custid, '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(trim(custid) AS INTEGER) END
+  SELECT *, CASE WHEN regexp_full_match(custid, '[+-]?[0-9]+') THEN TRY_CAST(custid AS INTEGER) END
             AS custid_int
   FROM customers
 ), enriched AS (

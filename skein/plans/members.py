@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import is_blank, parse_decimal, split_fields
 from skein.session import table
-from skein.sources.csv_lines import csv_fields, most_fields, parsed_once
+from skein.sources.csv_lines import csv_fields, parsed_once
 
 CUSTOMER_FIELDS = ["custid", "fname", "lname", "age", "profession"]
 STATE_FIELDS = ["stated", "statedesc"]
@@ -30,7 +30,7 @@ def classify(lines: DataFrame, *keep: str) -> DataFrame:
     all five fields are set, 'state' when the last three are NULL, and NULL
     (neither) otherwise.
     """
-    p = parsed_once(lines, csv_fields("line", [f"c{i}" for i in range(5)], most=most_fields(lines)), "source_file", "line_no", "line", *keep)
+    p = parsed_once(lines, csv_fields("line", [f"c{i}" for i in range(5)]), "source_file", "line_no", "line", *keep)
     c = [F.col(f"c{i}") for i in range(5)]
     is_customer = c[0].isNotNull() & c[1].isNotNull() & c[2].isNotNull() & c[3].isNotNull() & c[4].isNotNull()
     is_state = c[2].isNull() & c[3].isNull() & c[4].isNull()

@@ -22,7 +22,7 @@ SELECT p.BusinessDate, year(p.BusinessDate) AS yr, dayofmonth(p.BusinessDate) AS
        CASE WHEN startswith(p.NetworkURL, 'https') THEN 'secured' WHEN startswith(p.NetworkURL, 'http') THEN 'non secured'
             ELSE 'no protocol' END AS protocol,
        p.custnum, p.MarketCoverage, p.issueridcomposite, p.sysdt, p.systs, s.statedesc, c.age, c.profession
-FROM insureview p JOIN statesview s ON s.stated = p.stcd JOIN custview c ON try_cast(c.custid AS INT) = p.custnum"""
+FROM insureview p JOIN statesview s ON s.stated = p.stcd JOIN custview c ON c.custid RLIKE '^[+-]?[0-9]+$' AND try_cast(c.custid AS INT) = p.custnum"""
 
 
 def query_plan_views(

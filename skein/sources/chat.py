@@ -52,17 +52,20 @@ def parsed_values(records: DataFrame) -> DataFrame:
     or NULL for valid JSON that is neither an object nor an array.
     """
     # The parser stops after the first value, so what follows it shows only inside another object.
+    wrapped = F.concat(F.lit('{"v":'), "value", F.lit(',"end_of_value":0}'))
+    members = F.try_variant_get(F.try_parse_json(wrapped), "$", "map<string,variant>")
     # It also refuses objects that repeat a name; of those the declared members are read, the last one of each.
-    whole = F.json_object_keys(F.concat(F.lit('{"v":'), "value", F.lit(',"end_of_value":0}')))
-    valid = whole == F.array(F.lit("v"), F.lit("end_of_value"))
+    valid = F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end_of_value"))
     repeated = F.when(
         F.col("value").rlike(r"\A[ \t\r\n]*\["), F.to_variant_object(F.from_json("value", f"array<{MESSAGE}>"))
     ).otherwise(F.to_variant_object(F.from_json("value", MESSAGE)))
-    doc = F.when(valid, F.coalesce(F.try_parse_json("value"), repeated))
+    found = F.when(F.array_sort(F.map_keys("members")) == F.array(F.lit("end_of_value"), F.lit("v")), F.col("members")["v"])
+    doc = F.when(F.col("members").isNotNull(), found).when(valid, repeated)
     # A valid JSON document is an object or an array exactly when its first
     # non-whitespace character is '{' or '['.
     first = F.regexp_extract("value", r"\A[ \t\r\n]*([\[{])", 1)
-    with_doc = records.withColumn("doc", doc).withColumn("__first", first)
+    once = records.select("*", F.explode(F.array(members)).alias("members"))  # filters aren't pushed below it
+    with_doc = once.withColumn("doc", doc).withColumn("__first", first).drop("members")
     elements = (
         F.when(F.col("doc").isNull(), F.lit(None))
         .when(F.col("__first") == "{", F.array(F.col("doc")))

@@ -16,26 +16,26 @@ from skein.functions.text import is_blank, parse_int32, parse_ymd_date, strip_tr
 CORRUPT = "_corrupt"
 
 
-def most_fields(lines: DataFrame, line: str = "line") -> int:
-    """The largest number of fields that any line can have, by its commas; the parser needs room for them."""
-    commas = F.length(line) - F.length(F.replace(F.col(line), F.lit(",")))
-    return int(lines.agg(F.coalesce(F.max(commas), F.lit(0))).first()[0]) + 1
+# Fields that the usual parser has room for, and the one that only longer lines are given to.
+USUAL_FIELDS, MOST_FIELDS = 20_480, 1 << 22
 
 
-def csv_fields(line: Column | str, names: list[str], flag_width: bool = False, most: int = 0) -> Column:
+def csv_fields(line: Column | str, names: list[str], flag_width: bool = False) -> Column:
     """Parse a line into a struct of string fields named ``names``.
 
     Missing fields are NULL and fields past the last name are ignored. With
     ``flag_width`` the struct also holds ``_corrupt``, the raw line whenever
-    the line does not have exactly ``len(names)`` fields. A line of more than
-    20,480 fields fails unless ``most`` says how many there can be.
+    the line does not have exactly ``len(names)`` fields. A line may have up to
+    ``MOST_FIELDS`` fields.
     """
     ddl = ", ".join(f"`{n}` STRING" for n in names)
-    options = {"mode": "PERMISSIVE", "maxColumns": str(max(20480, most))}
+    options = {"mode": "PERMISSIVE", "maxColumns": str(USUAL_FIELDS)}
     if flag_width:
         ddl += f", `{CORRUPT}` STRING"
         options["columnNameOfCorruptRecord"] = CORRUPT
-    return F.from_csv(F.col(line) if isinstance(line, str) else line, ddl, options)
+    text = F.col(line) if isinstance(line, str) else line
+    roomy = F.from_csv(text, ddl, {**options, "maxColumns": str(MOST_FIELDS)})
+    return F.when(F.length(text) >= USUAL_FIELDS, roomy).otherwise(F.from_csv(text, ddl, options))
 
 
 def parsed_once(df: DataFrame, parsed: Column, *keep: str) -> DataFrame:
@@ -48,16 +48,6 @@ def parsed_once(df: DataFrame, parsed: Column, *keep: str) -> DataFrame:
     return df.select(*keep, F.inline(F.array(parsed)))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin rows over all cores when the scan yields fewer splits than cores.
-
-    Large inputs already arrive as many splits and pass through unchanged;
-    a small table stored as one row group would otherwise be parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def non_blank_lines(lines: DataFrame, strip_cr: bool = False) -> DataFrame:
     """``source_file, line_no, line`` for lines holding a character above U+0020."""
     line = strip_trailing_cr("line") if strip_cr else F.col("line")
@@ -82,6 +72,10 @@ def validate_typed(
 
 
 def read_positional_csv(spark, paths: str | list[str], width: int) -> DataFrame:
-    """Headerless CSV files as ``width`` string columns ``_c0..``; short rows are padded with NULL."""
-    schema = ", ".join(f"_c{i} STRING" for i in range(width))
-    return spark.read.schema(schema).option("header", False).option("lineSep", "\n").csv(paths)
+    """Headerless CSV files as ``width`` string columns ``_c0..``.
+
+    Short rows are padded with NULL, fields past the last column are ignored however many there are, and
+    blank lines are left out.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).where(~is_blank("value"))
+    return parsed_once(lines, csv_fields("value", [f"_c{i}" for i in range(width)]))

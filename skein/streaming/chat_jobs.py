@@ -3,7 +3,7 @@
 Every job checkpoints its source offsets and operator state, so a restart
 resumes where it stopped, and every sink is idempotent per micro-batch:
 batch outputs go to a ``batch_id=<n>`` partition that a replay overwrites,
-and keyed results are upserted as absolute values with the batch id as
+and keyed results are appended as absolute values with the batch id as
 version. Batch ids start anew with a new checkpoint, so a job refuses one when
 its target already holds output.
 
@@ -18,6 +18,7 @@ count state live on local disk with incremental checkpoints.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -40,9 +41,8 @@ from skein.sources.chat import (
 from skein.sources.text_files import number_lines
 from skein.operators.joins import measured_lookup
 from skein.plans.chat import as_sessions, session_pieces, stitch_sessions
-from skein.streaming.keyed_store import current_store, last_version, upsert_by_key
-
-HISTORY_DDL = "kafka_partition INT, kafka_offset BIGINT, pos INT, token_no INT, id INT, chat_splits STRING"
+from skein.streaming.keyed_store import append_version, newest_rows
+from skein.streaming.token_history import append_tokens, create_history_table, fold_days
 
 
 @dataclass
@@ -106,13 +106,6 @@ def await_queries(queries: list[StreamingQuery], run_seconds: float | None) -> N
             raise q.exception()
 
 
-def create_history_table(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({HISTORY_DDL}, batch_id BIGINT) USING parquet "
-        f"PARTITIONED BY (batch_id) LOCATION '{location}'"
-    )
-
-
 def run_chat_word_counts(
     spark: SparkSession,
     records: DataFrame,
@@ -125,21 +118,26 @@ def run_chat_word_counts(
     counts_table: str = "chat_word_counts_store",
     copies: bool = True,
     publish: Callable[[DataFrame, int], None] | None = None,
+    open_days: int = 2,
+    fold_every: int = 100,
 ) -> None:
     """The whole streaming chat job.
 
     Consumes ``records`` (a record stream from the topic or from files),
     keeps customer tokens without the stop words of ``stop_words`` (loaded
     once and reused by every batch), appends each batch's tokens to the
-    ``history_table`` catalog table (one ``batch_id`` partition per batch,
-    overwritten on replay), and keeps all-time counts per (id, word) in
-    checkpointed aggregation state, upserting the changed absolute counts
-    into the keyed store ``counts_table``. History and counts are separate
+    ``history_table`` catalog table, and keeps all-time counts per (id, word) in
+    checkpointed aggregation state, appending the changed absolute counts as
+    versions to ``counts_table``. History and counts are separate
     queries with separate checkpoints. Runs until the source is drained
     (``Trigger(available_now=True)``) or for ``run_seconds``.
 
+    Every ``fold_every`` batches the history's closed days are folded into one
+    partition each: those ``open_days`` or more before the latest day of the
+    batch. Tokens may still arrive for them.
+
     ``publish``, a function of the changed counts and the batch id, takes the
-    place of the keyed store, such as ``skein.sinks.files.upsert_documents``
+    place of the version table, such as ``skein.sinks.files.upsert_documents``
     for a search index.
     """
     trigger = trigger or Trigger()
@@ -149,19 +147,14 @@ def run_chat_word_counts(
     create_history_table(spark, history_table, f"{out_dir}/history")
 
     def append_history(batch: DataFrame, batch_id: int) -> None:
-        view = f"skein_history_batch_{batch_id}"
-        batch.select("kafka_partition", "kafka_offset", "pos", "token_no", "id", "chat_splits").createOrReplaceTempView(
-            view
-        )
-        batch.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE {history_table} PARTITION (batch_id = {batch_id}) "
-            f"SELECT kafka_partition, kafka_offset, pos, token_no, id, chat_splits FROM {view}"
-        )
-        batch.sparkSession.catalog.dropTempView(view)
-        batch.sparkSession.catalog.refreshTable(history_table)
+        append_tokens(batch, history_table, batch_id)
+        if batch_id % fold_every == fold_every - 1:
+            latest = batch.agg(F.max(utc_date("produced_at"))).first()[0]
+            if latest is not None:
+                fold_days(batch.sparkSession, history_table, f"{out_dir}/history", latest - dt.timedelta(days=open_days - 1))
 
-    def upsert_counts(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, counts_table, ["id", "chat_splits"], f"{out_dir}/counts", batch_id, increasing=True)
+    def append_counts(batch: DataFrame, batch_id: int) -> None:
+        append_version(batch, counts_table, f"{out_dir}/counts", batch_id)
 
     history = trigger.apply(
         tokens.writeStream.foreachBatch(append_history).option("checkpointLocation", f"{checkpoint_dir}/history")
@@ -169,7 +162,7 @@ def run_chat_word_counts(
     counts = tokens.groupBy("id", "chat_splits").agg(F.count(F.lit(1)).alias("cnt"))
     counter = trigger.apply(
         counts.writeStream.outputMode("update")
-        .foreachBatch(publish or upsert_counts)
+        .foreachBatch(publish or append_counts)
         .option("checkpointLocation", f"{checkpoint_dir}/counts")
     ).start()
     await_queries([history, counter], run_seconds)
@@ -231,7 +224,7 @@ def run_windowed_word_counts(
     """Customer word counts per event-time window, accepting late records.
 
     No watermark is set, so a record is never dropped for lateness: its
-    window's state stays open and the updated count is upserted again.
+    window's state stays open and the updated count is appended again.
     """
     trigger = trigger or Trigger(available_now=True)
     refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
@@ -243,11 +236,11 @@ def run_windowed_word_counts(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "chat_splits", "cnt"
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, store_table, ["window_start", "chat_splits"], out_dir, batch_id, increasing=True)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_version(batch, store_table, out_dir, batch_id)
 
     query = trigger.apply(
-        rows.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+        rows.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     ).start()
     await_queries([query], run_seconds)
 
@@ -299,7 +292,7 @@ def run_daily_active_chats(
 
     Each day's count and HyperLogLog sketch live in checkpointed state with
     no watermark, so a late record updates its own day and the new absolute
-    values are upserted into ``store_table``.
+    values are appended to ``store_table``, whose newest row for each day counts.
     """
     trigger = trigger or Trigger(available_now=True)
     refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
@@ -308,11 +301,11 @@ def run_daily_active_chats(
         F.count(F.lit(1)).alias("messages"), F.approx_count_distinct("id", rsd).alias("approx_chats")
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, store_table, ["day"], out_dir, batch_id, increasing=True)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_version(batch, store_table, out_dir, batch_id)
 
     query = trigger.apply(
-        daily.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_dir)
+        daily.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_dir)
     ).start()
     await_queries([query], run_seconds)
 
@@ -332,10 +325,9 @@ def run_chat_sessions(
     Each micro-batch cuts its messages into session pieces, takes the stored
     sessions of only the chats it touches, and stitches both again with the
     same gap rule: stored sessions are already maximal, so the result equals
-    sessionizing all messages of those chats. The touched chats' sessions
-    are then replaced in ``store_table``. A batch whose version is already
-    in the store (a replay after a failure) is skipped, so no message counts
-    twice.
+    sessionizing all messages of those chats. ``store_table`` keeps the sessions of a chat
+    in one row; ``stored_sessions`` reads them. A batch that is run again after a failure starts from what was
+    stored before it, so no message counts twice.
     """
     trigger = trigger or Trigger(available_now=True)
     refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
@@ -343,17 +335,12 @@ def run_chat_sessions(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        applied = last_version(spark, store_table)
-        if applied is not None and applied > batch_id:
-            raise ValueError(f"{store_table} holds batch {applied}, but batch {batch_id} comes: it belongs to another checkpoint")
-        if applied == batch_id:
-            return
         batch = batch.persist()
         pieces = session_pieces(batch, gap_seconds)
         touched = None
         if spark.catalog.tableExists(store_table):
             touched, small = measured_lookup(batch.select(F.col("id").alias("__t")).distinct())
-            stored = current_store(spark, store_table).join(
+            stored = stored_sessions(spark, store_table, before=batch_id).join(
                 F.broadcast(touched) if small else touched, F.col("id") == F.col("__t"), "left_semi"
             )
             pieces = pieces.unionByName(
@@ -367,10 +354,16 @@ def run_chat_sessions(
             )
         sessions = as_sessions(stitch_sessions(pieces, gap_seconds))
         if not batch.isEmpty():
-            upsert_by_key(sessions, store_table, ["id"], out_dir, batch_id)
+            own = F.struct(*[c for c in sessions.columns if c != "id"])
+            append_version(sessions.groupBy("id").agg(F.collect_list(own).alias("sessions")), store_table, out_dir, batch_id)
         if touched is not None:
             touched.unpersist()
         batch.unpersist()
 
     query = trigger.apply(msgs.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)).start()
     await_queries([query], run_seconds)
+
+
+def stored_sessions(spark: SparkSession, store_table: str, before: int | None = None) -> DataFrame:
+    """All sessions kept by ``run_chat_sessions``; with ``before``, as they were before that micro-batch."""
+    return newest_rows(spark, store_table, ["id"], before).select("id", F.inline("sessions"))

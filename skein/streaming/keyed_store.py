@@ -1,112 +1,36 @@
-"""A keyed document store on Parquet that takes upserts without rewriting what it holds.
+"""Keyed results of a stream, kept as an ordinary table of versions.
 
-The store is a catalog table with one partition per upsert. An upsert writes
-only its own rows to a new folder and then names that folder in the catalog,
-a single update, so readers see all of an upsert or nothing of it. Of each
-key, readers take the rows of the highest version. An older upsert may
-therefore arrive late, and one that is repeated replaces itself.
+Every micro-batch appends its changed rows with the batch id as version, and
+readers take the newest row of each key. A batch that is written again adds
+the same rows under the same version, and an older version that comes late is
+never the newest, so neither changes what readers see.
 
-Every so many upserts the partitions are folded into one. The folded rows
-keep their versions and are named before the old partitions go, so readers
-see the same rows throughout. Folders that were folded are deleted at the
-next fold, which leaves running reads time to end, and only if this process
-wrote them; those of an earlier process stay for whoever owns the storage.
+The table holds every version. To shorten it, write ``newest_rows`` to a new
+table from time to time with an ordinary batch job, or publish to a search
+index or database that keeps one document per key.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "_version"
-PART = "_part"
-KEYS = "store.keys"
-
-FOLD_AFTER = 50
-
-# Folders written by this process, by table and partition, and those that the last fold replaced.
-_written: dict[str, dict[str, str]] = {}
-_replaced: dict[str, list[str]] = {}
-
-
-def upsert_by_key(
-    updates: DataFrame,
-    table: str,
-    keys: list[str],
-    root: str,
-    version: int,
-    increasing: bool = False,
-    fold_after: int = FOLD_AFTER,
-) -> None:
-    """Replace the rows of every key in ``updates`` in the store ``table`` under ``root``.
-
-    Keys compare with NULL equal to NULL; a key may have several rows, which
-    are replaced together. Creates the table if absent. With ``increasing``
-    (micro-batch ids, which only grow; a replay repeats the same id) an
-    older version than the store's is refused: it comes from a query with a
-    new checkpoint, whose counts start anew.
-    """
-    spark = updates.sparkSession
-    newest = last_version(spark, table)
-    if increasing and newest is not None and newest > version:
-        raise ValueError(f"{table} holds version {newest}, but {version} comes: it belongs to another checkpoint")
-    rows = updates.withColumn(VERSION, F.lit(version).cast("bigint"))
-    if not spark.catalog.tableExists(table):
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-        spark.sql(
-            f"CREATE TABLE {table} ({columns}, {PART} STRING) USING parquet PARTITIONED BY ({PART}) "
-            f"LOCATION '{root.rstrip('/')}' TBLPROPERTIES ('{KEYS}' = '{','.join(keys)}')"
-        )
-    _publish(rows, table, root, str(version))
-    if len(_parts(spark, table)) > fold_after:
-        fold(spark, table, root)
-
-
-def fold(spark: SparkSession, table: str, root: str) -> None:
-    """Write the store's current rows as one partition, which takes the place of all others."""
-    old = _parts(spark, table)
-    _publish(_current(spark, table), table, root, f"{last_version(spark, table)}-{uuid.uuid4().hex}")
-    spark.sql(f"ALTER TABLE {table} DROP " + ", ".join(f"PARTITION ({PART} = '{p}')" for p in old))
-    for folder in _replaced.pop(table, []):
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
-    mine = _written[table]
-    _replaced[table] = [mine.pop(p) for p in old if p in mine]
-
-
-def current_store(spark: SparkSession, table: str) -> DataFrame:
-    """The store's rows as last published, seen from any session."""
-    return _current(spark, table).drop(VERSION)
-
-
-def last_version(spark: SparkSession, table: str) -> int | None:
-    """The newest version written to the store, or None when it does not exist yet."""
-    if not spark.catalog.tableExists(table):
-        return None
-    return max((int(p.split("-")[0]) for p in _parts(spark, table)), default=None)
-
-
-def _parts(spark: SparkSession, table: str) -> list[str]:
-    return [row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
 
 
-def _publish(rows: DataFrame, table: str, root: str, part: str) -> None:
-    """Write ``rows`` to a new folder, then make it the partition ``part`` in one catalog update."""
-    spark = rows.sparkSession
-    folder = f"{root.rstrip('/')}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    if part in _parts(spark, table):
-        spark.sql(f"ALTER TABLE {table} PARTITION ({PART} = '{part}') SET LOCATION '{folder}'")
-    else:
-        spark.sql(f"ALTER TABLE {table} ADD PARTITION ({PART} = '{part}') LOCATION '{folder}'")
-    _written.setdefault(table, {})[part] = folder
+def append_version(rows: DataFrame, table: str, location: str, version: int) -> None:
+    """Append ``rows``, at most one for each key, as a version of their keys. Creates the table if it is absent."""
+    versioned = rows.withColumn(VERSION, F.lit(version).cast("bigint"))
+    versioned.write.format("parquet").mode("append").option("path", location).saveAsTable(table)
 
 
-def _current(spark: SparkSession, table: str) -> DataFrame:
-    # Streaming batches publish from the query's own session, so this one may hold an older state.
-    spark.catalog.refreshTable(table)
-    keys = spark.sql(f"SHOW TBLPROPERTIES {table} ('{KEYS}')").first()["value"].split(",")
-    newest_first = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc(), F.col(PART).desc())
-    return spark.table(table).withColumn("__age", F.rank().over(newest_first)).where("__age = 1").drop("__age", PART)
+def newest_rows(spark: SparkSession, table: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The newest row of each key, NULL being a key like any other; with ``before``, as it was before that version."""
+    spark.catalog.refreshTable(table)  # batches are appended from the stream's own session
+    versions = spark.table(table)
+    if before is not None:
+        versions = versions.where(F.col(VERSION) < before)
+    values = [c for c in versions.columns if c not in (*keys, VERSION)]
+    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("newest"))
+    columns = [F.col(c) if c in keys else F.col(f"newest.{c}") for c in versions.columns if c != VERSION]
+    return newest.select(*columns)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import time
 
 import pytest
 
 from skein.plans import cleansing, curation, members
 from skein.sources.chat import parse_messages
-from skein.streaming.chat_jobs import await_queries
-from skein.streaming.keyed_store import upsert_by_key
+from skein.sources.csv_lines import read_positional_csv
+from skein.streaming.chat_jobs import await_queries, run_daily_active_chats
+from skein.streaming.sources import file_records
 
 RECORDS = "kafka_partition int, kafka_offset long, msg_key string, value string, produced_at timestamp"
 LINES = "source_file string, line_no long, line string"
@@ -52,12 +54,33 @@ def test_two_curation_runs_keep_their_own_tables(spark, scratch):
 
 
 def test_a_new_checkpoint_over_an_existing_store_is_refused(spark, scratch):
-    counts = spark.createDataFrame([(1, 5)], "id int, cnt int")
-    upsert_by_key(counts, "store_of_old_checkpoint", ["id"], scratch, 7, increasing=True)
-    upsert_by_key(counts, "store_of_old_checkpoint", ["id"], scratch, 7, increasing=True)
+    rows = [(0, 0, None, '{"id": 1, "chattext": "made up", "agentcustind": "c"}', dt.datetime(2021, 6, 1))]
+    spark.createDataFrame(rows, RECORDS).write.parquet(f"{scratch}/landing")
+
+    def run(checkpoint):
+        run_daily_active_chats(file_records(spark, f"{scratch}/landing"), f"{scratch}/store", f"{scratch}/{checkpoint}", "old_store")
+
+    run("first")
+    run("first")
     with pytest.raises(ValueError, match="another checkpoint"):
-        upsert_by_key(counts, "store_of_old_checkpoint", ["id"], scratch, 0, increasing=True)
-    assert spark.table("store_of_old_checkpoint").count() == 1
+        run("second")
+    assert spark.table("old_store").count() == 1
+
+
+def test_member_files_with_very_wide_lines(spark, scratch):
+    os.makedirs(f"{scratch}/members")
+    with open(f"{scratch}/members/m.csv", "w", encoding="utf-8", newline="") as file:
+        file.write("7,A,B,30,Pilot" + ",x" * 30_000 + "\nTX,Texas\n \t\n8,\"A, B\",,41,\n")
+    rows = read_positional_csv(spark, f"{scratch}/members", 5).collect()
+    assert [tuple(r) for r in rows] == [("7", "A", "B", "30", "Pilot"), ("TX", "Texas", None, None, None), ("8", "A, B", None, "41", None)]
+
+
+def test_padded_customer_ids_are_no_integers(spark):
+    members_of = spark.createDataFrame([("m.csv", 0, " 13,A,B,30,Pilot"), ("m.csv", 1, "14,A,B,30,Pilot"), ("m.csv", 2, "TX,Texas")], LINES)
+    plans = spark.createDataFrame([("f.csv", i, RECORD.format(i)) for i in (13, 14)], LINES)
+    curated = curation.curate(curation.typed_of(plans), dt.datetime(2021, 6, 1), scrub=False)
+    found = curation.enrich(curated, members.states_of(members_of), members.customers_of(members_of))
+    assert [r["custid"] for r in found.collect()] == ["14"]
 
 
 def test_a_failed_stream_ends_the_others(spark):

@@ -27,6 +27,8 @@ def test_curate_and_report_publishes_each_output(spark, small, scratch):
 
     first_line = open(sorted(glob.glob(f"{out}/curated_csv/part-*"))[0], encoding="utf-8").readline()
     assert first_line.rstrip("\n").split("~") == curated.columns
+    delimited = spark.read.schema(curated.schema).csv(f"{out}/curated_csv", sep="~", header=True)
+    assert sorted(map(tuple, delimited.collect()), key=str) == expected
 
     external = spark.table("publication_test.curated_plans").select(*curated.columns)
     assert sorted(map(tuple, external.collect()), key=str) == expected
