@@ -1,15 +1,16 @@
 """Near-duplicate documents by a Hamming join of b-bit MinHash signatures.
 
-A signature has 40 symbols of 11 bits, in 8 chunks of 5. Two texts whose sets of word shingles
+A signature has 60 symbols of 11 bits, in 12 chunks of 5. Two texts whose sets of word shingles
 have a similarity of s differ in a symbol with a chance of 1 - s. The wanted similarity gives the
-distance in symbols within which all but 5 in 10,000 of the pairs at that similarity are: 14 at
-0.85, 17 at 0.80. It also gives how many symbols of a chunk are left out of the keys, so that all
-but 5 in 10,000 of these pairs share a key: one at 0.85 and 0.80, which makes 40 keys for each text.
-
-Texts with equal shingle sets are one class from the start. Classes that share keys form clusters;
-inside a cluster, blocks of classes meet each other, and each pair within the signature distance
-is held against the full shingle sets unless the two are already linked. Only the links that join
-something leave a task, so neither copies nor near copies expand into all their pairs.
+distance in symbols within which all but 5 in 10,000 of the pairs at that similarity are: 23 at
+0.80. By the pigeonhole principle such a pair differs in one symbol at most in some chunk, so keys that
+leave out each symbol of a chunk in turn bring all pairs within the distance together.
+
+Texts with equal shingle sets are one class from the start. Classes that share keys form clusters.
+In a cluster, each class is first held against the class that most others share keys with. Those that are
+similar to it are joined, and need no comparison among each other; only the rest meet
+the cluster, in blocks. There each pair within the signature distance is held against the full shingle sets
+unless the two are already linked. So neither copies nor near copies expand into all their pairs.
 """
 
 from __future__ import annotations
@@ -20,17 +21,17 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.shared import Workspace, connected_components
 from skein.llm.words import SPACED, chunks, hashed_words, mix, shingles, text_bytes
-from skein.operators.joins import fits_broadcast
+from skein.operators.joins import fits_broadcast, lookup_join
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 85
-CHUNKS, SYMBOLS, SYMBOL_BITS = 8, 5, 11
-# Share of the pairs at the wanted similarity that the distance, and that the keys, may miss.
+CHUNKS, SYMBOLS, SYMBOL_BITS = 12, 5, 11
+# Share of the pairs at the wanted similarity that the distance may miss.
 MISSED = 0.0005
 # Shingles of the classes that one block of a cluster holds, about.
 BLOCK_SHINGLES = 1 << 15
@@ -96,6 +97,11 @@ def _distance(symbols: int, percent: int, missed: float) -> int:
     return symbols
 
 
+def _left_out(percent: int) -> int:
+    """Symbols of a chunk that keys leave out: some chunk of any pair within the distance differs in no more."""
+    return _distance(CHUNKS * SYMBOLS, percent, MISSED) // CHUNKS
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
@@ -137,7 +143,7 @@ def _similar_classes(
     texts: DataFrame, classes: DataFrame, workspace: Workspace, size: int, percent: int
 ) -> DataFrame:
     """Links (a, b) between classes that join all classes whose shingle sets are similar."""
-    n_left_out = _distance(SYMBOLS, percent, MISSED ** (1 / CHUNKS))  # a pair is missed if all its chunks differ in more
+    n_left_out = _left_out(percent)
     left_out = [
         _FULL ^ sum(((1 << SYMBOL_BITS) - 1) << (_LANE * i) for i in places) for places in combinations(range(SYMBOLS), n_left_out)
     ]
@@ -161,25 +167,63 @@ def _similar_classes(
     members = workspace.save(
         clusters.join(classes, clusters["node"] == classes["rep"]).select("component", "rep", "n", "chunks")
     )
+    def sets_of(ids: DataFrame) -> DataFrame:
+        wanted = ids.select(F.col("rep").alias("id"))
+        held = texts.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "id", "left_semi")
+        return held.mapInArrow(lambda batches: _shingle_sets(batches, size), "rep long, shingles array<long>")
+
+    shares = near.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("shares"))
+    hubs = workspace.save(clusters.join(shares, "node").groupBy("component").agg(F.max_by("node", F.struct("shares", -F.col("node"))).alias("rep")))
+    hub_sets = hubs.join(sets_of(hubs), "rep").select("component", F.col("rep").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    lookups: list[DataFrame] = []
+    beside_hub = lookup_join(members.join(sets_of(members), "rep"), hub_sets, "component", held=lookups)
+    judged = workspace.save(
+        beside_hub.select("component", "rep", "n", "chunks", "shingles", "hub", "hub_shingles").mapInArrow(
+            lambda batches: _beside_hub(batches, percent),
+            "component long, rep long, n long, chunks array<long>, shingles array<long>, hub long, joined boolean",
+        )
+    )
+    for lookup in lookups:
+        lookup.unpersist()
+    # Joined classes and the others are dealt to blocks apart. Blocks of the others meet all blocks, but each pair once.
     blocks = workspace.save(
-        members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        judged.groupBy("component")
+        .agg(
+            F.ceil(F.sum(F.when(F.col("joined"), 0).otherwise(F.col("n"))) / BLOCK_SHINGLES).cast("int").alias("others"),
+            F.ceil(F.sum(F.when(F.col("joined"), F.col("n")).otherwise(0)) / BLOCK_SHINGLES).cast("int").alias("linked"),
+        )
+        .where("others > 0")
     )
-    wanted = members.select(F.col("rep").alias("id"))
-    held = texts.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "id", "left_semi")
-    sets = held.mapInArrow(lambda batches: _shingle_sets(batches, size), "rep long, shingles array<long>")
     packs = workspace.save(
-        members.join(blocks, "component")
-        .join(sets, "rep")
-        .withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
-        .groupBy("component", "blocks", "block")
+        judged.join(blocks, "component")
+        .withColumn("block", F.pmod(F.xxhash64("rep"), F.when(F.col("joined"), F.col("linked")).otherwise(F.col("others"))).cast("int"))
+        .groupBy("component", "others", "linked", "joined", "block")
         .agg(F.collect_list(F.struct("rep", "chunks", "shingles")).alias("classes"))
     )
-    ours = packs.select(
-        "component", "block", F.explode(F.sequence("block", F.col("blocks") - 1)).alias("other"), F.col("classes").alias("left")
+
+    def numbered(joined: bool, first: Column, last: str) -> Column:
+        met = F.when(F.col(last) > first, F.sequence(first, F.col(last) - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(met, lambda i: F.struct(F.lit(joined).alias("joined"), i.alias("other")))
+
+    meets = F.concat(numbered(False, F.col("block"), "others"), numbered(True, F.lit(0), "linked"))
+    ours = packs.where("not joined").select("component", "block", F.inline(meets), F.col("classes").alias("left"))
+    theirs = packs.select("component", "joined", F.col("block").alias("other"), F.col("classes").alias("right"))
+    pairs = ours.join(theirs, ["component", "joined", "other"]).select(
+        (~F.col("joined") & (F.col("block") == F.col("other"))).alias("same"), "joined", "left", "right"
     )
-    theirs = packs.select("component", F.col("block").alias("other"), F.col("classes").alias("right"))
-    pairs = ours.join(theirs, ["component", "other"]).select((F.col("block") == F.col("other")).alias("same"), "left", "right")
-    return workspace.save(pairs.mapInArrow(lambda batches: _block_links(batches, percent), "a long, b long"))
+    found = workspace.save(pairs.mapInArrow(lambda batches: _block_links(batches, percent), "a long, b long"))
+    return judged.where("joined and rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).unionByName(found)
+
+
+def _beside_hub(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Whether each class is similar to its cluster's hub; the hub is to itself."""
+    for batch in batches:
+        joined = []
+        for own, hub in zip(batch.column(4), batch.column(6)):
+            own, hub = own.values.to_numpy().view(np.uint64), hub.values.to_numpy().view(np.uint64)
+            common = int((hub[np.minimum(np.searchsorted(hub, own), len(hub) - 1)] == own).sum())
+            joined.append(100 * common >= percent * (len(own) + len(hub) - common))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(joined, pa.bool_())], [*batch.schema.names[:6], "joined"])
 
 
 class _Block:
@@ -197,18 +241,18 @@ class _Block:
 def _block_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            left = _Block(batch.column(1).slice(i, 1).flatten())
-            same = batch.column(0)[i].as_py()
-            right = left if same else _Block(batch.column(2).slice(i, 1).flatten())
-            links = _links(left, right, same, percent)
+            left = _Block(batch.column(2).slice(i, 1).flatten())
+            same, joined = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
+            right = left if same else _Block(batch.column(3).slice(i, 1).flatten())
+            links = _links(left, right, same, joined, percent)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[0] for x in links], pa.int64()), pa.array([x[1] for x in links], pa.int64())], ["a", "b"]
             )
 
 
-def _links(left: _Block, right: _Block, same: bool, percent: int) -> list[tuple[int, int]]:
-    """Links between classes of two blocks that join what no earlier link has joined."""
-    group = np.arange(len(right.ids)) + len(left.ids)  # of the right block's classes, then of the left one's
+def _links(left: _Block, right: _Block, same: bool, joined: bool, percent: int) -> list[tuple[int, int]]:
+    """Links between classes of two blocks that join what no earlier link has joined; all on the right may be already."""
+    group = np.arange(len(right.ids)) * (not joined) + len(left.ids)  # of the right block's classes, then of the left one's
     own = group.copy() if same else np.arange(len(left.ids))
     max_distance = _distance(CHUNKS * SYMBOLS, percent, MISSED)
     links = []

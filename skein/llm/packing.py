@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 WINDOWS = (4096, 2048, 1024, 512)
 STEP_TOKENS = 16 * 4096
 # Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 _ROWS = 512
 _MARKS = string.punctuation.replace("'", "")
 

@@ -24,6 +24,8 @@ SCALE = 1024
 LEVELS = 16
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 2048
+# Tasks that search; with more pairs of shards and query blocks, each takes several.
+MAX_TASKS = 100_000
 # Segments processed between two looks at the bounds.
 _STRIDE = 96
 
@@ -42,17 +44,19 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
 
     Both frames have ``vec_id`` (long) and ``vector`` (array of long; a shorter one is taken to end in
     zeros). Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; equal scores go by the
-    smaller id. A query gets fewer rows if there are fewer vectors, and none if there are none.
+    smaller id. A query gets fewer rows if there are fewer vectors, and none if there are none. Rows of
+    an equal id are one vector, or one query: the smallest of them.
     """
     workspace = Workspace(vectors.sparkSession, "top_k")
-    vectors, queries = workspace.save(vectors), workspace.save(queries)
+    vectors = workspace.save(vectors)
+    queries = workspace.save(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     shards, blocks = -(-vectors.count() // SHARD_VECTORS) or 1, -(-queries.count() // QUERY_BLOCK) or 1
     packed = workspace.save(_packed(vectors, shards).select(F.col("part").alias("shard"), F.col("rows").alias("vectors")))
     asked = _packed(queries, blocks).select(F.col("part").alias("block"), F.col("rows").alias("queries"))
     # Blocks of queries meet shards of vectors; each is a single row.
     pairs = packed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(workspace.save(asked), "block")
     found = (
-        pairs.repartition(max(shards * blocks, 1), "shard", "block")
+        pairs.repartition(min(max(shards * blocks, 1), MAX_TASKS), "shard", "block")
         .select("vectors", "queries")
         .mapInArrow(lambda batches: _search(batches, k), "query_id long, vec_id long, score long")
     )
@@ -78,6 +82,9 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
         for i in range(batch.num_rows):
             query_ids, queries = _matrix(batch.column(1).slice(i, 1).flatten())
             ids, vectors = _matrix(batch.column(0).slice(i, 1).flatten(), queries.shape[1])
+            order = np.lexsort((*vectors.T[::-1], ids))  # rows of an equal id are in one shard
+            first = order[np.diff(ids[order], prepend=ids[order[:1]] - 1) != 0]
+            ids, vectors = ids[first], vectors[first]
             shard = Shard(ids, vectors)
             for query_id, query in zip(query_ids.tolist(), queries):
                 found, scores = shard.best(query_id, query, k)

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from skein.llm import near_duplicates
 from skein.llm.near_duplicates import near_duplicate_groups
 from tests.llm.rows import ODD_TEXTS, documents, words
 
@@ -64,3 +65,21 @@ def test_odd_texts(spark):
 @pytest.mark.parametrize("texts", [[], [None], ["only one document of more than five words"]])
 def test_few_documents(spark, texts):
     assert result(spark, texts) == expected(texts)
+
+
+@pytest.mark.parametrize("percent", [70, 80, 85, 90])
+def test_every_pair_within_the_distance_shares_a_key(percent):
+    distance = near_duplicates._distance(near_duplicates.CHUNKS * near_duplicates.SYMBOLS, percent, near_duplicates.MISSED)
+    # Spread as evenly as it can be, the distance still leaves a chunk with no more than is left out of its keys.
+    assert distance // near_duplicates.CHUNKS <= near_duplicates._left_out(percent)
+
+
+def test_a_large_cluster_of_near_copies_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 600)
+    draw, original, texts = random.Random(8), words(1, 120), []
+    for _ in range(150):
+        copy = list(original)
+        for place in draw.sample(range(120), draw.randrange(5)):
+            copy[place] = f"new{draw.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    assert result(spark, texts, min_similarity_percent=80) == expected(texts, 80)
