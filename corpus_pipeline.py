@@ -7,10 +7,11 @@ of the tables. Its result is written and read again, so a stage never repeats an
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skein.llm import decontamination, near_duplicates, packing, quality, queries, secret_scan
 from skein.llm.shared import Workspace
-from skein.operators.joins import lookup_join
+from skein.operators.joins import fits_broadcast
 from skein.session import table
 
 
@@ -19,7 +20,9 @@ NEAR_DUPLICATE_PERCENT = 80
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return lookup_join(docs, rejected.select("doc_id"), "doc_id", "left_anti")
+    """Rows of ``docs`` whose id isn't among the rejected ones, which are written first, so that nothing stays in memory."""
+    ids = Workspace(docs.sparkSession, "rejected").save(rejected.select("doc_id").distinct())
+    return docs.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", "left_anti")
 
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -29,8 +32,13 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicate_groups(docs, min_similarity_percent=NEAR_DUPLICATE_PERCENT).where("not kept"))
+    """Keep one document of each group of near duplicates, and one row of those given several times."""
+    groups = near_duplicates.near_duplicate_groups(docs, min_similarity_percent=NEAR_DUPLICATE_PERCENT)
+    different = _without(docs, groups.where("not kept"))
+    repeated = Workspace(spark, "repeated").save(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return different
+    return _without(different, repeated).unionByName(different.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ def test_scrub_keeps_letters_and_high_punctuation(spark):
 
 def test_scrub_is_callable_from_sql(spark):
     t.register_scrub_function(spark, "scrub_test_fn")
-    assert spark.sql("SELECT scrub_test_fn('test123[]- 1,(1,2)') AS r").first()["r"] == "test"
+    assert spark.sql("SELECT scrub_test_fn('Gold_Plus 7/8 [West]') AS r").first()["r"] == "GoldPlusWest"
 
 
 def test_composite_key_collides_without_separator(spark):
