@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.llm.shared import small_batches
 from skein.llm.words import ALPHANUMERIC, Lookup, chunks, hashed_words, runs, text_bytes
 
 WINDOW_WORDS = 13
@@ -72,7 +73,8 @@ def benchmark_overlap(
 def _occurrences(texts: DataFrame, index: _Index) -> dict[int, int]:
     """How often each shingle of the items occurs in all documents."""
     counted = texts.mapInArrow(index.count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return {row["shingle"]: row["n"] for row in counted.collect()}  # shingles of one block of items only
+    with small_batches(texts.sparkSession):
+        return {row["shingle"]: row["n"] for row in counted.collect()}  # shingles of one block of items only
 
 
 class _Index:

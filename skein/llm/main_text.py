@@ -1,16 +1,19 @@
 """The main text of web pages, by the ratio of text to tags.
 
-A page is parsed as a stream of events into lines, one for each block of text, while menus,
-adverts, forms and the like are passed over by their tags and class names. Each line has so many
-characters to a tag; the ratios are smoothed with a Gaussian, and lines at or above the threshold
-are content. The text goes from the first of them to the last, and takes in what lies beside their
-divisions in the same parent: that keeps short paragraphs, headings and sections. On pages with
-article elements, the text is all that these hold.
+A page is parsed as a stream of events into lines, one for each block of text. Menus, adverts, forms and
+the like are marked by their tags and class names. Each line has so many characters to a tag; the
+ratios are smoothed with a Gaussian, and lines at or above the threshold are content.
+
+Marked elements are left out, but for forms and named elements that the content itself lies in: page
+builders wrap whole pages in forms or in elements named after a sidebar or footer. If the page has article elements, only their lines
+are looked at. The text goes from the first content line to the last, and takes in what
+lies beside their divisions in the same parent: that keeps short paragraphs, headings and sections.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -20,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements that never hold the article's text.
-PASSED_OVER = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea video".split()
-)
+# Elements that hold no text of the page.
+PASSED_OVER = frozenset("audio button canvas datalist head iframe noscript object script select style svg template textarea video".split())
+# Elements that are never part of the article.
+BESIDE = frozenset("aside dialog footer menu nav".split())
 # Parts of class names, ids and roles of what isn't the article.
 _OTHER = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|"
@@ -59,10 +62,28 @@ _SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 class Line:
     text: str
     tags: int
-    divisions: tuple[int, ...]  # that it lies in, the innermost last
+    division: int  # the innermost it lies in
+    mark: int  # the innermost marked element
     in_article: bool
 
 
+@dataclass
+class Part:
+    """An element of the page and the lines in it."""
+
+    parent: int
+    first: int
+    end: int
+    beside: bool = False  # never part of the article
+
+
+@dataclass
+class Element:
+    tag: str
+    division: int
+    mark: int
+
+
 class _Lines(HTMLParser):
     """Gathers a page's lines of text from its events."""
 
@@ -71,9 +92,10 @@ class _Lines(HTMLParser):
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, int]] = []  # elements but for inline ones, with the number of each division
+        self.open: list[Element] = []  # elements but for inline ones
+        self.count: Counter[str] = Counter()  # of the open elements by tag
         self.passing: int | None = None  # place in ``open`` of the element that is passed over
-        self.divisions = 0
+        self.divisions, self.marks = [Part(0, 0, 0)], [Part(0, 0, 0)]  # the first of each is the page
 
     def handle_starttag(self, tag, attrs):
         if tag not in _IN_HEAD:
@@ -83,26 +105,39 @@ class _Lines(HTMLParser):
         if tag in _ENDS:
             self.close_nearest(*_ENDS[tag])
         if self.passing is not None:
-            if tag not in _NEVER_CLOSED and (tag not in _INLINE or tag == self.open[self.passing][0]):
-                self.open.append((tag, 0))
+            if tag not in _NEVER_CLOSED and (tag not in _INLINE or tag == self.open[self.passing].tag):
+                self.begin(tag)
+            return
+        if tag in PASSED_OVER:
+            self.end_line()
+            self.passing = len(self.open)
+            self.begin(tag)
             return
+        beside = tag in BESIDE or (tag == "header" and not self.count["article"]) or any(name == "hidden" for name, _ in attrs)
         named = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        hidden = any(name == "hidden" for name, _ in attrs)
-        header = tag == "header" and not any(name == "article" for name, _ in self.open)
-        if tag not in _NEVER_CLOSED and tag not in ("html", "body", "article", "main"):
-            if tag in PASSED_OVER or header or hidden or (named and _OTHER.search(named)):
-                self.end_line()
-                self.passing = len(self.open)
-                self.open.append((tag, 0))
-                return
+        marked = beside or tag == "form" or bool(named and _OTHER.search(named))
+        marked = marked and tag not in _NEVER_CLOSED and tag not in ("html", "body", "article", "main")
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
-        if tag not in _INLINE:
+        if tag not in _INLINE or marked:
             self.end_line()
             if tag not in _NEVER_CLOSED:
-                self.divisions += tag in _DIVISIONS
-                self.open.append((tag, self.divisions if tag in _DIVISIONS else 0))
+                self.begin(tag, tag in _DIVISIONS, marked, beside)
+        elif self.count[tag]:  # an inline element within a marked one of its kind
+            self.begin(tag)
+
+    def begin(self, tag: str, division: bool = False, marked: bool = False, beside: bool = False):
+        inside = self.open[-1] if self.open else Element("", 0, 0)
+        element = Element(tag, inside.division, inside.mark)
+        if division:
+            self.divisions.append(Part(inside.division, len(self.lines), 0))
+            element.division = len(self.divisions) - 1
+        if marked:
+            self.marks.append(Part(inside.mark, len(self.lines), 0, beside))
+            element.mark = len(self.marks) - 1
+        self.open.append(element)
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in _NEVER_CLOSED:
@@ -122,60 +157,108 @@ class _Lines(HTMLParser):
 
     def end_head(self):
         """End a head without an end tag, unless one of its elements is open."""
-        if self.open and self.open[-1][0] == "head":
+        if self.open and self.open[-1].tag == "head":
             self.close_nearest(("head",), ())
 
     def close_nearest(self, tags, bounds):
         """End the innermost open element of these, and all in it, unless one of the bounds lies between."""
+        if not any(self.count[tag] for tag in tags):
+            return
         for place in range(len(self.open) - 1, -1, -1):
-            name = self.open[place][0]
+            name = self.open[place].tag
             if name in tags:
                 if self.passing is None:
                     self.end_line()
                 elif place <= self.passing:
                     self.passing = None
-                del self.open[place:]
+                self.close_from(place)
                 return
             if name in bounds:
                 return
 
+    def close_from(self, place: int):
+        for element in self.open[place:]:
+            self.count[element.tag] -= 1
+            for parts, number in ((self.divisions, element.division), (self.marks, element.mark)):
+                parts[number].end = len(self.lines)  # of an outer part, too early: it is set again when that ends
+        del self.open[place:]
+
     def end_line(self):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                divisions = tuple(n for _, n in self.open if n)
-                self.lines.append(Line(text, self.tags, divisions, any(name == "article" for name, _ in self.open)))
+                inside = self.open[-1] if self.open else Element("", 0, 0)
+                self.lines.append(Line(text, self.tags, inside.division, inside.mark, self.count["article"] > 0))
                 self.tags = 0
             self.parts = []
 
+    def finish(self):
+        self.close()
+        self.end_line()
+        self.close_from(0)
+        self.divisions[0].end = self.marks[0].end = len(self.lines)
+
 
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks apart by an empty line; empty if there is none."""
     page = _Lines()
     page.feed(html or "")
-    page.close()
-    page.end_line()
-    lines = [line for line in page.lines if line.in_article] or _content(page.lines)
-    return "\n\n".join(line.text for line in lines)
-
-
-def _content(lines: list[Line]) -> list[Line]:
-    """The lines of the main text on a page without an article element."""
-    if not lines:
-        return []
-    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines])
-    smooth = np.convolve(ratios, _SMOOTHING / _SMOOTHING.sum())[2:-2]
-    content = np.flatnonzero(smooth >= min(smooth.std() or smooth.max(), smooth.max()))
-    parents = {(0, *lines[i].divisions)[-2:][0] for i in content}  # 0 is the page
-    return [
-        line
-        for i, line in enumerate(lines)
-        if content[0] <= i <= content[-1] or 0 in parents or not parents.isdisjoint(line.divisions)
-    ]
+    page.finish()
+    lines = page.lines
+    wanted = np.array([line.in_article for line in lines], dtype=bool)
+    wanted = wanted if wanted.any() else ~wanted
+    wanted &= _unmarked(page, wanted & _content(lines, wanted))
+    content = np.flatnonzero(wanted & _content(lines, wanted))
+    if not len(content):
+        return ""
+    taken = np.zeros(len(lines), dtype=bool)
+    taken[content[0] : content[-1] + 1] = True
+    for parent in {page.divisions[lines[i].division].parent for i in content}:
+        taken[page.divisions[parent].first : page.divisions[parent].end] = True
+    return "\n\n".join(lines[i].text for i in np.flatnonzero(taken & wanted))
+
+
+def _content(lines: list[Line], wanted: np.ndarray) -> np.ndarray:
+    """Which of the wanted lines are content, by their smoothed ratios of text to tags."""
+    found = np.zeros(len(lines), dtype=bool)
+    at = np.flatnonzero(wanted)
+    if len(at):
+        ratios = np.array([len(lines[i].text) / max(lines[i].tags, 1) for i in at])
+        smooth = np.convolve(ratios, _SMOOTHING / _SMOOTHING.sum())[2:-2]
+        found[at] = smooth >= min(smooth.std() or smooth.max(), smooth.max())
+    return found
+
+
+def _unmarked(page: _Lines, content: np.ndarray) -> np.ndarray:
+    """Which lines lie in no marked element, but for those elements that all content lies in.
+
+    Beginning with the whole page, the search goes into the marked element with most content for as long
+    as there is no content outside of such elements.
+    """
+    own, marks = [0] * len(page.marks), [line.mark for line in page.lines]
+    for i in np.flatnonzero(content):
+        own[marks[i]] += len(page.lines[i].text)
+    whole = own.copy()
+    best = [0] * len(own)
+    for mark in range(len(own) - 1, 0, -1):  # inner elements come after outer ones
+        if page.marks[mark].beside:
+            continue
+        parent = page.marks[mark].parent
+        whole[parent] += whole[mark]
+        if whole[mark] and (not best[parent] or whole[mark] >= whole[best[parent]]):
+            best[parent] = mark
+    ignored, mark = {0}, 0
+    while not own[mark] and best[mark]:
+        mark = best[mark]
+        ignored.add(mark)
+    return np.array([mark in ignored for mark in marks], dtype=bool)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "main_text") -> DataFrame:
-    """The pages with their main text in ``text_column`` instead of the html; null and empty pages have an empty one."""
+    """The pages with their main text in ``text_column`` instead of the html; null and empty pages have an empty one.
+
+    Repeated rows get a text each.
+    """
     kept = [name for name in pages.columns if name not in (html_column, text_column)]
     picked = pages.select(*kept, F.col(html_column).alias(text_column))
 

@@ -43,6 +43,8 @@ DOMAINS = "com org net edu gov de fr es uk eu io".split()
 _NEAR = r"(?i)\b(?:phone|tel|call|fax|mobile|mail|contact|card|visa|iban|account|ssn|name|address|born|from|dear)\b"
 _FAR = r"(?i)\b(?:version|release|order|invoice|isbn|issn|figure|table|chapter|article|section|page|model)\b"
 CONTEXT_CHARS = 40
+# Matches of a text whose places are summed up at a time.
+BLOCK_MATCHES = 400
 LABELERS = ("form", "gazetteer", "context", "edges")
 
 
@@ -87,23 +89,50 @@ def _proposed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             for kind, pattern in {**SOUND, **VOTED}.items()
         ),
     )
-    empty = F.array().cast("array<struct<start: int, value: string>>")
+    empty = F.array().cast("array<struct<start: int, value: string, before: string, after: string>>")
     each = [F.transform(F.coalesce(F.col(kind), empty), partial(_voted, kind)) for kind in KINDS]
     return placed.select("id", F.concat(*each).alias("spans"))
 
 
 def _places(kind: str, between: Column) -> Column:
-    """Start and value of each match, from the matches and the texts between them."""
-    gaps = F.transform(between, lambda part: F.char_length(part))
-    pairs = F.zip_with(F.col(kind), F.slice(gaps, 1, F.size(kind)), lambda m, g: F.struct(m.alias("m"), g.alias("g")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, value: string>>").alias("found"))
+    """Start and value of each match with the text around it, from the matches and the texts between them."""
+    n = F.size(kind)
+    found = F.arrays_zip(
+        F.col(kind).alias("value"),
+        F.slice(between, 1, n).alias("gap"),
+        F.slice(between, 2, n).alias("next_gap"),
+        F.concat(F.array(F.lit("")), F.slice(kind, 1, n - 1)).alias("last"),
+        F.concat(F.slice(kind, 2, n), F.array(F.lit(""))).alias("next"),
+        _before(F.transform(F.arrays_zip(F.col(kind).alias("m"), F.slice(between, 1, n).alias("g")), lambda p: F.char_length(p["m"]) + F.char_length(p["g"]))).alias("at"),
+    )
+    return F.transform(
+        found,
+        lambda p: F.struct(
+            (p["at"] + F.char_length(p["gap"])).alias("start"),
+            p["value"].alias("value"),
+            F.right(F.concat(p["last"], p["gap"]), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(F.concat(p["next_gap"], p["next"]), F.lit(1)).alias("after"),
+        ),
+    )
+
+
+def _before(lengths: Column) -> Column:
+    """For each length, the sum of those before it.
+
+    A list that grows by one is copied each time, so sums are made for blocks first and then within each block.
+    """
+    firsts = F.sequence(F.lit(0), F.size(lengths) - 1, F.lit(BLOCK_MATCHES))
+    blocks = F.transform(firsts, lambda i: F.slice(lengths, i + 1, BLOCK_MATCHES))
+    totals = _running(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b)))
+    return F.flatten(F.zip_with(blocks, totals, lambda block, before: F.transform(_running(block), lambda x: x + before)))
+
+
+def _running(numbers: Column) -> Column:
+    start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("found"))
     return F.aggregate(
-        pairs,
+        numbers,
         start,
-        lambda done, p: F.struct(
-            (done["at"] + p["g"] + F.char_length(p["m"])).alias("at"),
-            F.concat(done["found"], F.array(F.struct((done["at"] + p["g"]).alias("start"), p["m"].alias("value")))).alias("found"),
-        ),
+        lambda done, x: F.struct((done["sum"] + x).alias("sum"), F.concat(done["found"], F.array(done["sum"])).alias("found")),
         lambda done: done["found"],
     )
 
@@ -112,8 +141,7 @@ def _voted(kind: str, span: Column) -> Column:
     """A span with each labeler's vote: 1 for personal data, -1 against, 0 for neither."""
     value, start = span["value"], span["start"]
     end = start + F.char_length(value)
-    before = F.substring(F.col("text"), F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-    after = F.substring(F.col("text"), end + 1, F.lit(1))
+    before, after = span["before"], span["after"]
     sound = _sound(kind, value) if kind in SOUND else F.lit(False)
     listed = {
         "email": F.lower(F.substring_index(value, ".", -1)).isin(*DOMAINS),

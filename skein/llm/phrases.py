@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.llm.shared import Workspace
+from skein.llm.shared import Workspace, small_batches
 from skein.llm.words import chunks, mix, placed_words, runs, text_bytes
 from skein.operators.joins import lookup_join
 
@@ -136,7 +136,9 @@ class _Miner:
         """Mark candidates in the map. A piece of the map has 2^19 places, so no group grows beyond that."""
         place = F.shiftrightunsigned("phrase", 64 - _MAP_BITS).cast("int").alias("place")
         pieces = phrases.select(place).distinct().groupBy(F.shiftright("place", _PIECE_BITS).alias("piece")).agg(F.collect_list("place").alias("places"))
-        for row in pieces.mapInArrow(_map_pieces, "piece int, bits binary").toLocalIterator():
+        with small_batches(phrases.sparkSession):
+            found = pieces.mapInArrow(_map_pieces, "piece int, bits binary").collect()  # 16 MB at most
+        for row in found:
             bits = np.frombuffer(row["bits"], dtype=np.uint8)
             self.map[row["piece"] * len(bits) : (row["piece"] + 1) * len(bits)] |= bits
 

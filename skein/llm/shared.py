@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,22 @@ from skein.operators.joins import lookup_join
 from skein.session import run_dir
 
 
+# Rows that tasks exchange with Python at a time. Texts are long, so Spark's usual 10,000 take a lot of memory.
+BATCH_ROWS = 500
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """While jobs run in this block, Python gets few rows at a time. Results are the same."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 class Workspace:
     """Intermediate tables of one run, written to the shared folder so that a lost executor loses nothing."""
 
@@ -21,7 +40,8 @@ class Workspace:
         """Write ``df`` as Parquet and read it back: its lineage ends here and its size is known to the planner."""
         self.tables += 1
         path = f"{self.root}/{self.tables}"
-        df.write.parquet(path)
+        with small_batches(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
