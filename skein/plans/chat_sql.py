@@ -205,3 +205,19 @@ WITH words AS (
 )
 SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY score DESC, chat_splits) AS INTEGER) AS rank, chat_splits, cnt, score
 FROM scored QUALIFY rank <= 10"""
+
+TRENDING_CHAT_WORDS_SQL = CHAT_CTE + """
+, daily AS (
+  SELECT CAST(produced_at AT TIME ZONE 'UTC' AS DATE) AS day, chat_splits, count(*) AS cnt FROM tok WHERE chat_splits <> '' GROUP BY ALL
+), total AS (SELECT day, sum(cnt) AS all_cnt FROM daily GROUP BY day
+), past AS (
+  SELECT t.day, sum(d.cnt) AS all_used FROM total t JOIN daily d ON d.day BETWEEN t.day - 7 AND t.day - 1 GROUP BY t.day
+), used AS (
+  SELECT t.day, d.chat_splits, sum(d.cnt) AS used FROM total t JOIN daily d ON d.day BETWEEN t.day - 7 AND t.day - 1 GROUP BY ALL
+), expected AS (
+  SELECT day, chat_splits, cnt, CAST(all_cnt * coalesce(used, 0) AS DOUBLE) / CAST(all_used AS DOUBLE) AS expected
+  FROM daily JOIN total USING (day) JOIN past USING (day) LEFT JOIN used USING (day, chat_splits)
+), scored AS (SELECT *, round((cnt - expected) / sqrt(expected + 1), 6) AS score FROM expected)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, chat_splits) AS INTEGER) AS rank, chat_splits, cnt, expected, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

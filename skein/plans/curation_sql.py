@@ -4,7 +4,7 @@ The load stamp depends on the run, so queries returning ``sysdt``/``systs``
 take it from a ``{as_of}`` placeholder that tests fill with a fixed time.
 """
 
-from skein.plans.cleansing_sql import PLAN_FRAME_CTE
+from skein.plans.cleansing_sql import MERGED_PLAN_RECORDS_SQL, PLAN_FRAME_CTE
 from skein.plans.members_sql import DECIMAL_AGE, MEMBER_CTE
 
 # Plan lines parsed as CSV, with the first failed check of each non-blank line.
@@ -155,3 +155,21 @@ WHERE len(f) >= 10 AND len(list_filter(f[11:], lambda x: x <> '')) = 0
   AND (f[8] = '' OR (regexp_full_match(f[8], '[+-]?[0-9]+') AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL))
   AND (f[3] = '' OR (regexp_full_match(f[3], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND try_strptime(f[3], '%Y-%m-%d') IS NOT NULL))
 """
+
+_INTEGER = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS INTEGER) END"
+
+MIGRATE_PLAN_SCHEMA_SQL = f"""
+WITH fitted AS (
+  SELECT *, {_INTEGER.format("IssuerId")} AS i1, {_INTEGER.format("IssuerId2")} AS i2, {_INTEGER.format("custnum")} AS c,
+         CASE WHEN regexp_full_match(BusinessDate, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+              THEN CAST(try_strptime(BusinessDate, '%Y-%m-%d') AS DATE) END AS d
+  FROM ({MERGED_PLAN_RECORDS_SQL})
+)
+SELECT source_file, line_no, i1 AS IssuerId, i2 AS IssuerId2, d AS BusinessDate, nullif(StateCode, '') AS StateCode,
+       nullif(SourceName, '') AS SourceName, nullif(NetworkName, '') AS NetworkName, nullif(NetworkURL, '') AS NetworkURL,
+       c AS custnum, nullif(MarketCoverage, '') AS MarketCoverage, nullif(DentalOnlyPlan, '') AS DentalOnlyPlan,
+       list_filter([CASE WHEN IssuerId <> '' AND i1 IS NULL THEN 'IssuerId' END, CASE WHEN IssuerId2 <> '' AND i2 IS NULL THEN 'IssuerId2' END,
+                    CASE WHEN BusinessDate <> '' AND d IS NULL THEN 'BusinessDate' END,
+                    CASE WHEN custnum <> '' AND c IS NULL THEN 'custnum' END], lambda f: f IS NOT NULL) AS unfit
+FROM fitted
+"""

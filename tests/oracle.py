@@ -11,6 +11,7 @@ import duckdb
 
 # Spark's names of DuckDB's column types.
 TYPES = {
+    "VARCHAR[]": "array<string>",
     "VARCHAR": "string",
     "BIGINT": "bigint",
     "INTEGER": "int",
