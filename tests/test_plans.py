@@ -77,7 +77,9 @@ def test_chat_dedup_is_a_hash_aggregate(spark, small):
 
 def test_typed_read_parses_each_line_once(spark, small):
     text = plan_text(curation.read_plans_typed(spark, small))
-    assert text.count("from_csv(") == 1
+    # One step holds the usual parser and the one for very long lines; each line goes to either.
+    parsing = [line for line in text.splitlines() if "from_csv(" in line]
+    assert len(parsing) == 1 and parsing[0].count("from_csv(") == 2 and "CASE WHEN (length(" in parsing[0]
 
 
 def test_message_texts_stay_out_of_the_shuffle_when_unused(spark, small):
