@@ -22,8 +22,8 @@ WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 # A document is contaminated when one in so many of its words lies in benchmark passages.
 CONTAMINATED_ONE_IN = 20
-# Benchmark text that tasks hold at a time; a larger benchmark is searched for in several blocks.
-BLOCK_BYTES = 32 << 20
+# Benchmark text that tasks search for at a time, in ten times as much memory; a larger benchmark takes several blocks.
+BLOCK_BYTES = 16 << 20
 
 
 def benchmark_overlap(
@@ -70,56 +70,76 @@ def benchmark_overlap(
     )
 
 
-def _occurrences(texts: DataFrame, index: _Index) -> dict[int, int]:
-    """How often each shingle of the items occurs in all documents."""
-    counted = texts.mapInArrow(index.count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+def _occurrences(texts: DataFrame, index: _Index) -> pa.Table:
+    """How often each shingle of the items occurs in all documents; those of one block of items only."""
+    lookups = index.shingles
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(0))
+            for first, last in chunks(offsets):
+                words, _ = hashed_words(data, offsets[first : last + 1], ALPHANUMERIC)
+                for size, lookup in lookups.items():
+                    _, which = lookup.find(runs(words, size))
+                    shingle, n = np.unique(lookup.keys[which], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
     with small_batches(texts.sparkSession):
-        return {row["shingle"]: row["n"] for row in counted.collect()}  # shingles of one block of items only
+        return texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).toArrow()
 
 
 class _Index:
-    """Windows of some items, found by one shingle each."""
+    """Windows of some items, found by one shingle each.
+
+    All items' words lie in one array and a window is a place in it, so the index takes some ten
+    times as much memory as the items' text.
+    """
 
     def __init__(self, items: pa.Table, window_words: int):
         texts = items.column("text").combine_chunks() if items.num_rows else pa.array([], pa.string())
-        self.words, bounds = hashed_words(*text_bytes(texts), ALPHANUMERIC)
-        starts, lengths, owners = [], [], []
-        for item, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-            n = min(window_words, b - a)
-            if n:
-                starts.append(np.arange(a, b - n + 1))
-                lengths.append(np.full(b - a - n + 1, n))
-                owners.append(np.full(b - a - n + 1, item))
-        none = np.zeros(0, dtype=np.int64)
-        self.starts, self.lengths, self.owners = (np.concatenate([none, *x]) for x in (starts, lengths, owners))
         self.items = items.column("item").to_pylist()
+        data, offsets = text_bytes(texts)
+        parts = [hashed_words(data, offsets[a : b + 1], ALPHANUMERIC) for a, b in chunks(offsets)]
+        self.words = np.concatenate([np.zeros(0, dtype=np.uint64), *[words for words, _ in parts]])
+        counts = np.concatenate([np.zeros(0, dtype=np.int64), *[np.diff(bounds) for _, bounds in parts]])
+        begins = np.cumsum(counts) - counts
+        length = np.minimum(window_words, counts)
+        n = np.where(length > 0, counts - length + 1, 0)
+        self.owners = np.repeat(np.arange(len(counts), dtype=np.int32), n)
+        self.starts = (np.arange(n.sum()) + np.repeat(begins - np.cumsum(n) + n, n)).astype(np.int32)
+        self.lengths = np.repeat(length.astype(np.int32), n)
+        # Items of fewer words than a shingle are found by all their words.
+        size_of = np.minimum(length, SHINGLE_WORDS)
+        last = np.repeat(begins + counts - size_of, counts)  # where the last shingle of each word's item begins
+        size_of = np.repeat(size_of, counts)
+        self.shingles = {}
+        for size in np.unique(size_of).tolist():
+            whole = np.flatnonzero((size_of == size) & (np.arange(len(self.words)) <= last))
+            self.shingles[size] = Lookup(runs(self.words, size)[whole])
         self.by_size = {}
-        for size in np.unique(np.minimum(self.lengths, SHINGLE_WORDS)).tolist():
-            windows = np.flatnonzero(np.minimum(self.lengths, SHINGLE_WORDS) == size)
-            hashed = runs(self.words, size)
-            inside = [hashed[s : s + n - size + 1] for s, n in zip(self.starts[windows], self.lengths[windows])]
-            self.by_size[size] = (windows, inside, Lookup(np.concatenate(inside)))
-
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(0))
-            for first, last in chunks(offsets):
-                words, _ = hashed_words(data, offsets[first : last + 1], ALPHANUMERIC)
-                for size, (_, _, lookup) in self.by_size.items():
-                    _, which = lookup.find(runs(words, size))
-                    shingle, n = np.unique(lookup.keys[which], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
-    def order(self, occurrences: dict[int, int]) -> None:
-        """Choose the rarest shingle of each window."""
-        for size, (windows, inside, lookup) in self.by_size.items():
-            counts = np.array([occurrences.get(k, 0) for k in lookup.keys.view(np.int64).tolist()], dtype=np.int64)
-            place = np.array([np.argmin(counts[np.searchsorted(lookup.keys, own)]) for own in inside], dtype=np.int64)
-            rarest = np.array([own[p] for own, p in zip(inside, place)], dtype=np.uint64)
+    def order(self, occurrences: pa.Table) -> None:
+        """Choose the rarest shingle of each window, the first of equally rare ones."""
+        shingles = occurrences.column("shingle").to_numpy().view(np.uint64)
+        for size, lookup in self.shingles.items():
+            at, which = lookup.find(shingles)
+            counts = np.zeros(len(lookup.keys), dtype=np.int64)
+            counts[which] = occurrences.column("n").to_numpy()[at]
+            hashed = runs(self.words, size)
+            counts = counts[np.minimum(np.searchsorted(lookup.keys, hashed), len(counts) - 1)]
+            windows = np.flatnonzero(np.minimum(self.lengths, SHINGLE_WORDS) == size).astype(np.int32)
+            starts, lengths = self.starts[windows], self.lengths[windows]
+            place, fewest = np.zeros(len(windows), dtype=np.int32), counts[starts]
+            for i in range(1, int(lengths.max()) - size + 1):
+                found = counts[starts + np.minimum(i, lengths - size)]
+                rarer = found < fewest
+                place[rarer], fewest[rarer] = i, found[rarer]
+            rarest = hashed[starts + place]
             order = np.argsort(rarest, kind="stable")
             chosen = Lookup(rarest)
             first = np.searchsorted(rarest[order], chosen.keys)
             self.by_size[size] = (windows[order], place[order], chosen, np.append(first, len(order)))
+        self.shingles = {}
 
     def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
