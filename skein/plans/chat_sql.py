@@ -221,3 +221,43 @@ TRENDING_CHAT_WORDS_SQL = CHAT_CTE + """
 SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, chat_splits) AS INTEGER) AS rank, chat_splits, cnt, expected, score
 FROM scored WHERE score > 0 QUALIFY rank <= 10
 """
+
+# Waits of more than 15 minutes.
+WAITING_CUSTOMER_ALERTS_SQL = CHAT_CTE + """
+, turn AS (
+  SELECT *, count(*) FILTER (agentcustind = 'a') OVER (
+    PARTITION BY id ORDER BY produced_at, kafka_partition, kafka_offset, pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+  ) AS answers
+  FROM msg WHERE id IS NOT NULL AND agentcustind IN ('a', 'c')
+), wait AS (
+  SELECT id, min(produced_at) FILTER (agentcustind = 'c') AS waiting_since,
+         count(*) FILTER (agentcustind = 'c') AS customer_messages, min(produced_at) FILTER (agentcustind = 'a') AS answered_at
+  FROM turn GROUP BY id, answers
+), timed AS (
+  SELECT *, epoch_us(coalesce(answered_at, (SELECT max(produced_at) FROM chat_messages))) - epoch_us(waiting_since) AS waited
+  FROM wait WHERE customer_messages > 0
+)
+SELECT id, waiting_since, customer_messages, answered_at, waited // 1000000 AS wait_seconds FROM timed WHERE waited > 900000000
+"""
+
+SUGGEST_CHAT_REPLIES_SQL = CHAT_CTE + """
+, said AS (
+  SELECT *, row_number() OVER (ORDER BY produced_at, kafka_partition, kafka_offset, pos) AS place FROM msg WHERE id IS NOT NULL
+), answer AS (
+  SELECT id, place, chattext FROM said WHERE agentcustind = 'a' AND regexp_matches(chattext, '[^\\x00-\\x20]')
+), bag AS (
+  SELECT kafka_partition, kafka_offset, pos, list(DISTINCT chat_splits) AS words FROM tok WHERE chat_splits <> '' GROUP BY ALL
+), question AS (
+  SELECT q.*, words, a.chattext AS reply
+  FROM said q JOIN bag USING (kafka_partition, kafka_offset, pos) ASOF LEFT JOIN answer a ON a.id = q.id AND a.place > q.place
+), pair AS (
+  SELECT o.place, r.reply, r.place AS other, len(list_intersect(o.words, r.words)) AS shared,
+         shared / (len(o.words) + len(r.words) - shared) AS similarity
+  FROM question o, question r WHERE o.reply IS NULL AND r.reply IS NOT NULL
+), best AS (
+  SELECT * FROM pair WHERE similarity >= 0.5
+  QUALIFY row_number() OVER (PARTITION BY place ORDER BY similarity DESC, other DESC) = 1
+)
+SELECT kafka_partition, kafka_offset, pos, id, chattext, best.reply AS reply, similarity
+FROM question LEFT JOIN best USING (place) WHERE question.reply IS NULL
+"""
