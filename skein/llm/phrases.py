@@ -33,7 +33,8 @@ UNKNOWN_LANGUAGE = "und"
 KEPT_BACK_PERCENT = 10
 # Different phrases that a task counts before it reports them as a shard.
 SHARD_PHRASES = 2_000_000
-# Bytes of text for a task, if there are enough for all cores. Each task reports the frequent phrases it meets, so fewer tasks exchange fewer rows.
+# Bytes of text for a task of the exact count, if there is enough for all cores. Each gives a row for every
+# frequent phrase it meets, so fewer tasks exchange fewer rows.
 TASK_BYTES = 64 << 20
 
 _MAP_BITS, _PIECE_BITS = 27, 19  # candidates: 16 MB in 256 pieces
@@ -119,12 +120,12 @@ def _phrase_counts(texts: DataFrame, min_count: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` in words and count ``a`` of all frequent phrases; size 0 counts all words."""
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     miner = _Miner(size, min_count)
-    texts = texts.coalesce(max(texts.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES)))
     for sizes in ((1,), (2,), range(3, MAX_WORDS + 1)):
         reports = texts.mapInArrow(miner.reporting(sizes), "phrase long, n long")
         possible = reports.groupBy("phrase").agg(F.sum("n").alias("n")).where(100 * F.col("n") >= (100 - KEPT_BACK_PERCENT) * min_count)
         miner.allow(possible.select("phrase"))
-    counted = texts.mapInArrow(miner.count, "lang string, phrase string, size int, n long")
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    counted = texts.coalesce(tasks).mapInArrow(miner.count, "lang string, phrase string, size int, n long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a")).where((F.col("size") == 0) | (F.col("a") >= min_count))
 
 
