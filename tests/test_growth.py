@@ -29,6 +29,14 @@ def _name() -> str:
     return f"growth_{uuid.uuid4().hex[:10]}"
 
 
+def test_chats_of_few_words_have_small_sketches(spark, tmp_path):
+    _records(spark, [(n, "my  bill", "c") for n in range(40)]).write.parquet(f"{tmp_path}/chat_messages.parquet")
+    spark.createDataFrame([("my",)], "stopword string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    words = chat.approx_distinct_words_per_chat(spark, str(tmp_path))
+    assert {(r["id"], r["approx_words"]) for r in words.collect()} == {(n, 2) for n in range(40)}  # "" is a word, too
+    assert "hll_sketch_agg" in words._jdf.queryExecution().optimizedPlan().toString().lower().replace("hllsketchagg", "hll_sketch_agg")
+
+
 def test_a_frequent_word_alone_brings_no_messages_together(spark):
     def sets(prefix):
         return [(sorted(["bill", "late", *[f"{prefix}{n}_{k}" for k in range(2)]]),) for n in range(60)]
