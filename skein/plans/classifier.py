@@ -43,17 +43,20 @@ def _bucket() -> Column:
     return F.pmod(F.xxhash64("kafka_partition", "kafka_offset", "pos"), F.lit(BUCKETS))
 
 
-def pipeline(reg_param: float, features: int = 1 << 16) -> Pipeline:
+def text_features(features: int = 1 << 16) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="chattext", outputCol="words", pattern=r"\s+", toLowercase=True),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=reg_param),
         ]
     )
 
 
+def regression(reg_param: float) -> LogisticRegression:
+    return LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=reg_param)
+
+
 @dataclass
 class SpeakerModel:
     """A fitted text pipeline, or the constant answer ``majority`` when ``pipeline`` is None."""
@@ -88,19 +91,24 @@ def accuracy(model: SpeakerModel, rows: DataFrame) -> float:
 
 
 def fit(msgs: DataFrame) -> SpeakerModel:
-    """Pick the best of the regularized pipelines and the constant model on the validation part."""
+    """Pick the best of the regularized pipelines and the constant model on the validation part.
+
+    All of them learn from the same features, which are made once.
+    """
     rows = training_rows(msgs)
-    train = rows.where(F.col("bucket") >= 2).persist()
-    valid = rows.where(F.col("bucket") == 1)
+    text = text_features().fit(rows.where(F.col("bucket") >= 2))
+    prepared = text.transform(rows.where(F.col("bucket") >= 1)).select("bucket", "label", "features").persist()
+    train = prepared.where(F.col("bucket") >= 2)
+    valid = prepared.where(F.col("bucket") == 1)
     rate = float(train.agg(F.avg("label")).first()[0] or 0.0)
     best = SpeakerModel(None, 1.0 if rate >= 0.5 else 0.0, rate)
     best_acc = accuracy(best, valid)
     for reg in REG_PARAMS:
-        candidate = SpeakerModel(pipeline(reg).fit(train), best.majority, rate)
-        acc = accuracy(candidate, valid)
+        fitted = regression(reg).fit(train)
+        acc = accuracy(SpeakerModel(PipelineModel([fitted]), best.majority, rate), valid)
         if acc > best_acc:
-            best, best_acc = candidate, acc
-    train.unpersist()
+            best, best_acc = SpeakerModel(PipelineModel([*text.stages, fitted]), best.majority, rate), acc
+    prepared.unpersist()
     return best
 
 

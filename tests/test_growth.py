@@ -29,6 +29,16 @@ def _name() -> str:
     return f"growth_{uuid.uuid4().hex[:10]}"
 
 
+def test_text_features_are_made_once(spark, monkeypatch):
+    fits = []
+    fit = IDF._fit
+    monkeypatch.setattr(IDF, "_fit", lambda self, rows: fits.append(1) or fit(self, rows))
+    columns = "kafka_partition int, kafka_offset long, pos int, id int, chattext string, agentcustind string"
+    rows = [(0, n, 0, 1, "my bill" if n % 2 else "your bill", "c" if n % 2 else "a") for n in range(60)]  # made up for the test
+    classifier.fit(spark.createDataFrame(rows, columns))
+    assert len(fits) == 1
+
+
 def test_chats_of_few_words_have_small_sketches(spark, tmp_path):
     _records(spark, [(n, "my  bill", "c") for n in range(40)]).write.parquet(f"{tmp_path}/chat_messages.parquet")
     spark.createDataFrame([("my",)], "stopword string").write.parquet(f"{tmp_path}/stop_words.parquet")
