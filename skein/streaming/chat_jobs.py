@@ -31,6 +31,7 @@ from skein.functions.text import utc_date
 from skein.operators.frame import PLAN_FIELDS
 from skein.plans.cleansing import merged_of, records_of, rejects_of
 from skein.sources.chat import (
+    CUSTOMER,
     RECORD_KEY,
     all_customer_tokens,
     messages_of_parsed,
@@ -76,9 +77,12 @@ def refuse_new_checkpoint(spark: SparkSession, checkpoint_dir: str, target: str)
 
 
 def token_stream(records: DataFrame, stops: DataFrame, copies: bool = True) -> DataFrame:
-    """Kept customer tokens of a record stream, against a static stop list."""
-    msgs = messages_of_parsed(parsed_values(unique_records(records, copies)))
-    return remove_stop_words(all_customer_tokens(msgs), stops)
+    """Kept customer tokens of a record stream, against a static stop list.
+
+    Copies are dropped after parsing, so only customer messages with text are shuffled and remembered.
+    """
+    msgs = messages_of_parsed(parsed_values(records)).where((F.col("agentcustind") == CUSTOMER) & F.col("chattext").isNotNull())
+    return remove_stop_words(all_customer_tokens(msgs.dropDuplicates([*RECORD_KEY, "pos"]) if copies else msgs), stops)
 
 
 def write_batch_partition(df: DataFrame, root: str, batch_id: int) -> None:

@@ -29,6 +29,21 @@ def _name() -> str:
     return f"growth_{uuid.uuid4().hex[:10]}"
 
 
+def test_only_customer_messages_are_remembered(spark, tmp_path):
+    messages = [(1, "my bill", "c"), (1, "which bill", "a"), (2, None, "c"), (2, "late again", "c")]
+    _records(spark, messages).write.parquet(f"{tmp_path}/records")
+    stops = spark.createDataFrame([("my",)], "stopword string")
+    name = _name()
+    query = (
+        token_stream(file_records(spark, f"{tmp_path}/records"), stops)
+        .writeStream.format("memory").queryName(name).trigger(availableNow=True)
+        .option("checkpointLocation", f"{tmp_path}/checkpoint").start()
+    )
+    query.awaitTermination()
+    assert {r["chat_splits"] for r in spark.table(name).collect()} == {"bill", "late", "again"}
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 2
+
+
 def test_text_features_are_made_once(spark, monkeypatch):
     fits = []
     fit = IDF._fit
