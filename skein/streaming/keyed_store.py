@@ -31,6 +31,6 @@ def newest_rows(spark: SparkSession, table: str, keys: list[str], before: int |
     if before is not None:
         versions = versions.where(F.col(VERSION) < before)
     values = [c for c in versions.columns if c not in (*keys, VERSION)]
-    newest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("newest"))
-    columns = [F.col(c) if c in keys else F.col(f"newest.{c}") for c in versions.columns if c != VERSION]
-    return newest.select(*columns)
+    # One value at a time: numbers and times are then aggregated by hash, while a struct of them needs a sort.
+    newest = versions.groupBy(*keys).agg(*[F.max_by(c, VERSION).alias(c) for c in values])
+    return newest.select(*[c for c in versions.columns if c != VERSION])

@@ -29,6 +29,16 @@ def _name() -> str:
     return f"growth_{uuid.uuid4().hex[:10]}"
 
 
+def test_newest_counts_need_no_sort(spark, tmp_path):
+    name = _name()
+    for version, cnt in ((1, 2), (2, 5)):
+        rows = spark.createDataFrame([(1, "bill", cnt), (None, "late", cnt)], "id int, word string, cnt long")
+        append_version(rows, name, f"{tmp_path}/store", version)
+    newest = newest_rows(spark, name, ["id", "word"])
+    assert {tuple(r) for r in newest.collect()} == {(1, "bill", 5), (None, "late", 5)}
+    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_customer_messages_are_remembered(spark, tmp_path):
     messages = [(1, "my bill", "c"), (1, "which bill", "a"), (2, None, "c"), (2, "late again", "c")]
     _records(spark, messages).write.parquet(f"{tmp_path}/records")
