@@ -55,27 +55,32 @@ def append_tokens(tokens: DataFrame, name: str, batch_id: int) -> None:
 def fold_days(spark: SparkSession, name: str, location: str, before: dt.date | None = None) -> int:
     """Fold each day earlier than ``before`` (all days without it) into one partition; returns how many were folded.
 
-    A folded day is written to a new folder under ``location`` and then named in the catalog. Run it between
+    The folded days are written to a new folder under ``location`` and then named in the catalog. Run it between
     micro-batches or beside the stream, as often as wanted.
     """
-    spark.catalog.refreshTable(name)
-    done = 0
-    for day, batches in sorted(_partitions(spark, name).items()):
-        current = _current(batches)
-        if before is not None and day >= before:
-            continue
-        if len(current) > 1 or min(current) >= 0:
-            newest = max(max(current), _folded_until(batches))
-            rows = spark.table(name).where((F.col("day") == F.lit(day)) & F.col("batch_id").isin(current))
-            folder = f"{location.rstrip('/')}/folded-{uuid.uuid4().hex}"
-            rows.select(*TOKEN_COLUMNS).hint("rebalance").write.parquet(folder)
-            spark.sql(f"ALTER TABLE {name} ADD PARTITION (batch_id = {-1 - newest}, day = DATE '{day}') LOCATION '{folder}'")
-            current = [-1 - newest]
-            done += 1
-        if old := [b for b in batches if b not in current]:
-            drops = ", ".join(f"PARTITION (batch_id = {b}, day = DATE '{day}')" for b in old)
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {drops}")
-    return done
+    closed = {day: b for day, b in sorted(_partitions(spark, name).items()) if before is None or day < before}
+    current = {day: _current(batches) for day, batches in closed.items()}
+    folds = {day: -1 - max(*held, _folded_until(closed[day])) for day, held in current.items() if len(held) > 1 or min(held) >= 0}
+    if folds:
+        folder = f"{location.rstrip('/')}/folded-{uuid.uuid4().hex}"
+        rows = read_history(spark, name).where(F.col("day").isin(list(folds)))
+        rows.hint("rebalance", "day").write.partitionBy("day").parquet(folder)  # all days in one job
+        added = " ".join(
+            f"PARTITION (batch_id = {number}, day = DATE '{day}') LOCATION '{folder}/day={day}'" for day, number in folds.items()
+        )
+        spark.sql(f"ALTER TABLE {name} ADD {added}")
+        current |= {day: [number] for day, number in folds.items()}
+    drops = [
+        f"PARTITION (batch_id = {b}, day = DATE '{day}')" for day, batches in closed.items() for b in batches if b not in current[day]
+    ]
+    if drops:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(drops)}")
+    return len(folds)
+
+
+def latest_day(spark: SparkSession, name: str, batch_id: int) -> dt.date | None:
+    """The latest day that a batch added tokens for, as the catalog names it."""
+    return max((day for day, batches in _partitions(spark, name).items() if batch_id in batches), default=None)
 
 
 def read_history(spark: SparkSession, name: str) -> DataFrame:

@@ -39,6 +39,19 @@ def test_newest_counts_need_no_sort(spark, tmp_path):
     assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
 
 
+def test_days_are_folded_together(spark, tmp_path):
+    name, folder = _name(), f"{tmp_path}/history"
+    create_history_table(spark, name, folder)
+    days = [NOON + dt.timedelta(days=n) for n in range(3)]
+    tokens = [(0, n, 0, 0, 1, f"word{n}", day) for n, day in enumerate(days)]
+    columns = "kafka_partition int, kafka_offset long, pos int, token_no int, id int, chat_splits string, produced_at timestamp"
+    for batch in (0, 1):
+        append_tokens(spark.createDataFrame(tokens, columns), name, batch)
+    assert fold_days(spark, name, folder) == 3
+    assert read_history(spark, name).count() == 6
+    assert len([*(tmp_path / "history").glob("folded-*")]) == 1
+
+
 def test_only_customer_messages_are_remembered(spark, tmp_path):
     messages = [(1, "my bill", "c"), (1, "which bill", "a"), (2, None, "c"), (2, "late again", "c")]
     _records(spark, messages).write.parquet(f"{tmp_path}/records")
