@@ -43,7 +43,7 @@ from skein.sources.text_files import number_lines
 from skein.operators.joins import measured_lookup
 from skein.plans.chat import as_sessions, session_pieces, stitch_sessions
 from skein.streaming.keyed_store import append_version, newest_rows
-from skein.streaming.token_history import append_tokens, create_history_table, fold_days
+from skein.streaming.token_history import append_tokens, create_history_table, fold_days, latest_day
 
 
 @dataclass
@@ -153,7 +153,7 @@ def run_chat_word_counts(
     def append_history(batch: DataFrame, batch_id: int) -> None:
         append_tokens(batch, history_table, batch_id)
         if batch_id % fold_every == fold_every - 1:
-            latest = batch.agg(F.max(utc_date("produced_at"))).first()[0]
+            latest = latest_day(batch.sparkSession, history_table, batch_id)  # the batch itself would be computed again
             if latest is not None:
                 fold_days(batch.sparkSession, history_table, f"{out_dir}/history", latest - dt.timedelta(days=open_days - 1))
 
