@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
 from skein.plans import chat_sql
 from skein.session import table
 from skein.streaming.sources import RECORD_SCHEMA, file_records
-from skein.streaming.waiting import alerts_raised, run_waiting_alerts
+from skein.streaming.waiting import MARKS, alerts_raised, run_waiting_alerts, waits_of
 from tests.oracle import assert_same
 
 T0 = dt.datetime(2021, 6, 1, tzinfo=dt.timezone.utc)
@@ -50,3 +51,15 @@ def test_alerts_equal_the_sql(spark, place, request, scratch):
         spark, file_records(spark, f"{scratch}/landing", files_per_trigger=1), f"{scratch}/out", f"{scratch}/checkpoint", f"waits_{place}"
     )
     assert_same(alerts_raised(spark, f"{scratch}/out"), root, chat_sql.WAITING_CUSTOMER_ALERTS_SQL)
+
+
+def test_a_batch_reads_its_messages_once_and_keeps_no_texts(spark, scratch):
+    records = spark.createDataFrame([record(0, 1, "c", 0), record(1, 1, "a", 20), record(0, 1, "c", 0)], RECORD_SCHEMA)
+    records.write.parquet(f"{scratch}/landing")
+    run_waiting_alerts(spark, file_records(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/checkpoint", "waits_once")
+    assert [r["customer_messages"] for r in alerts_raised(spark, f"{scratch}/out").collect()] == [1]
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
+
+    marks = spark.read.schema(MARKS).parquet(f"{scratch}/out/marks")
+    plan = waits_of(marks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "SortAggregate" not in plan
