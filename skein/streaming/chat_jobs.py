@@ -42,7 +42,7 @@ from skein.sources.chat import (
 from skein.sources.text_files import number_lines
 from skein.operators.joins import measured_lookup
 from skein.plans.chat import as_sessions, session_pieces, stitch_sessions
-from skein.streaming.keyed_store import append_version, newest_rows
+from skein.streaming.keyed_store import VERSION, append_version, newest_rows
 from skein.streaming.token_history import append_tokens, create_history_table, fold_days, latest_day
 
 
@@ -227,28 +227,43 @@ def run_windowed_word_counts(
 ) -> None:
     """Customer word counts per event-time window, accepting late records.
 
-    No watermark is set, so a record is never dropped for lateness: its
-    window's state stays open and the updated count is appended again.
+    No record is dropped for lateness: each micro-batch adds its own counts of the windows it touches, under its batch
+    id, so a batch that is run again replaces what it added. ``store_table`` is a view that sums them up, one
+    row for each window and word. No counts are held in state, so a batch costs as much as its own records however many
+    windows and words there are.
     """
     trigger = trigger or Trigger(available_now=True)
-    refuse_new_checkpoint(records.sparkSession, checkpoint_dir, out_dir)
-    tokens = token_stream(records, stop_list(stop_words), copies)
-    counts = tokens.groupBy(F.window("produced_at", window).alias("w"), "chat_splits").agg(
-        F.count(F.lit(1)).alias("cnt")
+    spark = records.sparkSession
+    refuse_new_checkpoint(spark, checkpoint_dir, out_dir)
+    added = f"{store_table}_added"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {added} (window_start TIMESTAMP, window_end TIMESTAMP, chat_splits STRING, cnt BIGINT, "
+        f"batch_id BIGINT) USING parquet PARTITIONED BY (batch_id) LOCATION '{out_dir}'"
     )
-    rows = counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "chat_splits", "cnt"
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {store_table} AS SELECT window_start, max(window_end) AS window_end, chat_splits, "
+        f"sum(cnt) AS cnt, max(batch_id) AS {VERSION} FROM {added} GROUP BY window_start, chat_splits"
     )
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        append_version(batch, store_table, out_dir, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("produced_at", window).alias("w"), "chat_splits").agg(F.count(F.lit(1)).alias("cnt"))
+        batch.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE {added} PARTITION (batch_id = {batch_id}) "
+            "SELECT w.start, w.end, chat_splits, cnt FROM {counts}",
+            counts=counts,
+        )
 
-    query = trigger.apply(
-        rows.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint_dir)
-    ).start()
+    tokens = token_stream(records, stop_list(stop_words), copies).select("produced_at", "chat_splits")
+    query = trigger.apply(tokens.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)).start()
     await_queries([query], run_seconds)
 
 
+def window_counts(spark: SparkSession, store_table: str) -> DataFrame:
+    """The counts kept by ``run_windowed_word_counts``, one row for each window and word."""
+    spark.catalog.refreshTable(f"{store_table}_added")  # batches are added from the stream's own session
+    return spark.table(store_table).drop(VERSION)
+
+
 def run_plan_file_ingest(
     lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: Trigger | None = None, run_seconds: float | None = None
 ) -> None:

@@ -9,7 +9,7 @@ import uuid
 from pyspark.ml.feature import IDF
 
 from skein.plans import chat, classifier, replies
-from skein.streaming.chat_jobs import token_stream
+from skein.streaming.chat_jobs import run_windowed_word_counts, token_stream, window_counts
 from skein.streaming.keyed_store import append_version, newest_rows
 from skein.streaming.sources import RECORD_SCHEMA, file_records
 from skein.streaming.token_history import append_tokens, create_history_table, fold_days, read_history
@@ -52,6 +52,28 @@ def test_days_are_folded_together(spark, tmp_path):
     assert len([*(tmp_path / "history").glob("folded-*")]) == 1
 
 
+def test_window_counts_add_up_without_state(spark, tmp_path):
+    stops = spark.createDataFrame([("my",)], "stopword string")
+    landing, checkpoint, name = f"{tmp_path}/landing", tmp_path / "checkpoint", _name()
+
+    def run():
+        records = file_records(spark, landing)
+        run_windowed_word_counts(records, stops, f"{tmp_path}/out", str(checkpoint), store_table=name, copies=False)
+        newest = sorted(tuple(r) for r in newest_rows(spark, name, ["window_start", "chat_splits"]).collect())
+        assert newest == sorted(tuple(r) for r in window_counts(spark, name).collect())
+        return newest
+
+    for text in ("my bill bill", "late bill"):  # made up; the second comes late for the same window
+        _records(spark, [(1, text, "c")]).write.mode("append").parquet(landing)
+        counts = run()
+    end = NOON + dt.timedelta(minutes=10)
+    assert counts == [(NOON, end, "bill", 3), (NOON, end, "late", 1)]
+    for commit in (checkpoint / "commits").glob("*1*"):  # as if the job had failed before the end of its second batch
+        commit.unlink()
+    assert run() == counts
+    assert not (checkpoint / "state").exists()
+
+
 def test_only_customer_messages_are_remembered(spark, tmp_path):
     messages = [(1, "my bill", "c"), (1, "which bill", "a"), (2, None, "c"), (2, "late again", "c")]
     _records(spark, messages).write.parquet(f"{tmp_path}/records")
